@@ -268,3 +268,228 @@ def report_city_route_rank_merge(spark: SparkSession, source_dir: str) -> DataFr
 def report_city_route_rank_intended(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _marts(spark, source_dir)
     return reports.city_route_rank_intended(m.table("l0_route_fact"), m.clean.airports)
+
+
+# -- audits and cascading clean ----------------------------------------------------
+
+def audit_source_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    from aerostar.plans.audits import source_key_audit
+    return source_key_audit(load_raw_tables(spark, source_dir))
+
+
+def audit_repeated_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    from aerostar.plans.audits import repeated_row_audit
+    return repeated_row_audit(load_raw_tables(spark, source_dir))
+
+
+def audit_orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    from aerostar.plans.audits import orphan_reference_audit
+    return orphan_reference_audit(load_raw_tables(spark, source_dir))
+
+
+def clean_cascade(spark: SparkSession, source_dir: str) -> DataFrame:
+    from aerostar.plans.quality import clean_cascade as cascade
+    return cascade(load_raw_tables(spark, source_dir)).summary
+
+
+# -- headline measures -----------------------------------------------------------
+
+def kpi_avg_total_paid(spark: SparkSession, source_dir: str) -> DataFrame:
+    from aerostar.plans import kpis
+    return kpis.avg_total_paid(_marts(spark, source_dir).table("transaction_fact"))
+
+
+def kpi_avg_agent_profit(spark: SparkSession, source_dir: str) -> DataFrame:
+    from aerostar.plans import kpis
+    return kpis.avg_agent_profit(_marts(spark, source_dir).table("transaction_fact"))
+
+
+def kpi_avg_passenger_age(spark: SparkSession, source_dir: str) -> DataFrame:
+    from aerostar.plans import kpis
+    return kpis.avg_passenger_age(_marts(spark, source_dir).table("transaction_fact"))
+
+
+def kpi_total_routes(spark: SparkSession, source_dir: str) -> DataFrame:
+    from aerostar.plans import kpis
+    return kpis.total_routes(_marts(spark, source_dir).table("route_fact"))
+
+
+def kpi_avg_route_distance(spark: SparkSession, source_dir: str) -> DataFrame:
+    from aerostar.plans import kpis
+    return kpis.avg_route_distance(_marts(spark, source_dir).table("route_fact"))
+
+
+def kpi_total_service_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    from aerostar.plans import kpis
+    return kpis.total_service_cost(_marts(spark, source_dir).table("route_fact"))
+
+
+def kpi_avg_membership_sale(spark: SparkSession, source_dir: str) -> DataFrame:
+    from aerostar.plans import kpis
+    return kpis.avg_membership_sale(_marts(spark, source_dir).table("membership_sales_fact"))
+
+
+def kpi_headline(spark: SparkSession, source_dir: str) -> DataFrame:
+    from aerostar.plans import kpis
+    m = _marts(spark, source_dir)
+    return kpis.headline(m.table("transaction_fact"), m.table("route_fact"), m.table("membership_sales_fact"))
+
+
+def kpi_monthly_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    from aerostar.plans import kpis
+    m = _marts(spark, source_dir)
+    return kpis.monthly_dashboard(m.table("l0_transaction_fact"), m.table("l0_flight_date_dim"))
+
+
+# -- analyses ------------------------------------------------------------------------
+
+def discount_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    from aerostar.plans import analytics
+    m = _marts(spark, source_dir)
+    return analytics.discount_as_of(m.raw.memberships, m.table("membership_discount_dim"))
+
+
+def allocate_by_service(spark: SparkSession, source_dir: str) -> DataFrame:
+    from aerostar.plans import analytics
+    m = _marts(spark, source_dir)
+    return analytics.allocate_by_service(m.table("transaction_fact"), m.table("airline_dim"),
+                                         m.table("airline_service_bridge"))
+
+
+def airline_monthly_profit_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    from aerostar.plans import analytics
+    m = _marts(spark, source_dir)
+    return analytics.airline_monthly_profit_trend(m.table("l0_transaction_fact"), m.table("l0_flight_date_dim"))
+
+
+def top_city_pairs_by_profit(spark: SparkSession, source_dir: str) -> DataFrame:
+    from aerostar.plans import analytics
+    m = _marts(spark, source_dir)
+    return analytics.top_city_pairs_by_profit(m.table("l0_transaction_fact"), m.table("l0_flight_date_dim"),
+                                              m.clean.airports)
+
+
+def membership_net_sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    from aerostar.plans import analytics
+    m = _marts(spark, source_dir)
+    return analytics.membership_net_sales_cube(m.table("l0_membership_sales_fact"),
+                                               m.table("l0_membership_join_date_dim"),
+                                               m.table("l0_membership_type_dim"), m.table("l0_passenger_dim"))
+
+
+def distinct_passengers_by_airline_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    from aerostar.plans import analytics
+    m = _marts(spark, source_dir)
+    return analytics.distinct_passengers_by_airline_month(m.table("l0_transaction_fact"),
+                                                          m.table("l0_flight_date_dim"))
+
+
+def approx_distinct_passengers_by_airline_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    from aerostar.plans import analytics
+    m = _marts(spark, source_dir)
+    return analytics.approx_distinct_passengers_by_airline_month(m.table("l0_transaction_fact"),
+                                                                 m.table("l0_flight_date_dim"))
+
+
+def route_totals_by_country_pair(spark: SparkSession, source_dir: str) -> DataFrame:
+    from aerostar.plans import analytics
+    m = _marts(spark, source_dir)
+    return analytics.route_totals_by_country_pair(m.table("l0_route_fact"), m.clean.airports)
+
+
+def passenger_band_ticket_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    from aerostar.plans import analytics
+    return analytics.passenger_band_ticket_profile(_marts(spark, source_dir).staged_transactions)
+
+
+def service_airline_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    from aerostar.plans import analytics
+    m = _marts(spark, source_dir)
+    return analytics.service_airline_counts(m.table("service_dim"), m.table("airline_dim"),
+                                            m.table("airline_service_bridge"))
+
+
+def reconcile_l0_l1_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    from aerostar.plans import analytics
+    m = _marts(spark, source_dir)
+    return analytics.reconcile_l0_l1_transactions(m.table("l0_transaction_fact"),
+                                                  facts.transaction_fact(m.staged_transactions))
+
+
+# -- batch runs ----------------------------------------------------------------------
+
+def build_warehouse(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    from aerostar.plans.warehouse import build_warehouse as build
+    from aerostar.session import shared_dir
+    return build(load_raw_tables(spark, source_dir), target_dir or shared_dir(spark, "warehouse"))
+
+
+def run_reports(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    from aerostar.plans.warehouse import run_reports as run
+    from aerostar.session import shared_dir
+    return run(spark, warehouse_dir or shared_dir(spark, "warehouse"), raw=load_raw_tables(spark, source_dir))
+
+
+def warehouse_rebuild_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    from aerostar.plans.warehouse import rebuild_check
+    from aerostar.session import shared_dir
+    return rebuild_check(load_raw_tables(spark, source_dir), shared_dir(spark, "rebuild-a"),
+                         shared_dir(spark, "rebuild-b"))
+
+
+def report_plan_timings(spark: SparkSession, source_dir: str) -> DataFrame:
+    from aerostar.plans.warehouse import plan_timings
+    return plan_timings(_marts(spark, source_dir))
+
+
+# -- streams -------------------------------------------------------------------------
+
+def _stream_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    from aerostar.streaming.jobs import read_stream
+    base = source_dir.rstrip("/")
+    return read_stream(spark, table, f"{base}/{table}.parquet*", base_path=base)
+
+
+def _stream_paths(spark: SparkSession, name: str):
+    from aerostar.session import shared_dir
+    from aerostar.streaming.jobs import StreamPaths
+    root = shared_dir(spark, name)
+    return StreamPaths(checkpoint=f"{root}/checkpoint", target=f"{root}/table")
+
+
+def stream_clean_flights(spark: SparkSession, source_dir: str) -> DataFrame:
+    from aerostar.streaming import jobs
+    paths = _stream_paths(spark, "stream-clean-flights")
+    raw = load_raw_tables(spark, source_dir)
+    jobs.stream_clean_flights(_stream_source(spark, source_dir, "flights"), raw.aircrafts, paths).awaitTermination()
+    return jobs.read_clean_flights(spark, paths.target)
+
+
+def stream_transaction_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    from aerostar.streaming import jobs
+    from aerostar.streaming.versioned import VersionedTable
+    paths = _stream_paths(spark, "stream-transaction-fact")
+    raw = load_raw_tables(spark, source_dir)
+    query = jobs.stream_transaction_fact(_stream_source(spark, source_dir, "tickets"), raw, paths)
+    query.awaitTermination()
+    schema = facts.transaction_fact(_marts(spark, source_dir).staged_transactions).schema
+    return VersionedTable(spark, paths.target, schema).read()
+
+
+def stream_l0_transaction_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    from aerostar.streaming import jobs
+    paths = _stream_paths(spark, "stream-l0-transaction-fact")
+    raw = load_raw_tables(spark, source_dir)
+    jobs.stream_l0_transaction_fact(_stream_source(spark, source_dir, "tickets"), raw, paths).awaitTermination()
+    return spark.read.parquet(paths.target)
+
+
+def stream_membership_sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    from aerostar.streaming import jobs
+    from aerostar.streaming.versioned import VersionedTable
+    paths = _stream_paths(spark, "stream-membership-sales-fact")
+    raw = load_raw_tables(spark, source_dir)
+    query = jobs.stream_membership_sales_fact(_stream_source(spark, source_dir, "memberships"), raw, paths)
+    query.awaitTermination()
+    schema = _marts(spark, source_dir).table("membership_sales_fact").schema
+    return VersionedTable(spark, paths.target, schema).read()

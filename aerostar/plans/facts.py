@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerostar.functions import age_band, day_key, fare_class, flight_type, month_key
+from aerostar.plans.quality import CLEANED_TABLES_SQL as _CLEAN
 
 TRANSACTION_KEYS = ["flightdateid", "class_id", "flighttype_id", "sourceairportid", "destairportid", "airlineid"]
 MEMBERSHIP_KEYS = ["joindateid", "passenger_type_id", "membershiptypeid"]
@@ -50,6 +51,11 @@ def stage_transactions(tickets: DataFrame, flights: DataFrame, routes: DataFrame
     day key, fare class and flight type added. Repeated rows on either side
     multiply; NULL keys never match."""
     legs = flight_legs(flights, routes, airports, airlines)
+    return stage_transactions_from_legs(tickets, legs, passengers)
+
+
+def stage_transactions_from_legs(tickets: DataFrame, legs: DataFrame, passengers: DataFrame) -> DataFrame:
+    """Ticket staging from prepared flight legs (see ``flight_legs``)."""
     joined = (tickets.select("flightid", "passid", "totalpaid")
                      .join(legs, "flightid", "inner")
                      .join(passengers.select("passid", "age"), "passid", "inner"))
@@ -157,3 +163,85 @@ def l0_membership_sales_fact(staged_l0: DataFrame) -> DataFrame:
     one = F.lit(Decimal("1.0000"))
     return staged_l0.select("passid", "joindateid", "passenger_type_id", "membershiptypeid", "promotionid",
                             (F.col("membershipfee") * (one - F.col("discount"))).alias("membership_sale"))
+
+
+# -- SQL statements of staging and facts, for checking in another engine ----------------
+
+# Common table expressions: cleaned tables, staged tickets and sign-ups, and the facts.
+STAGING_SQL = _CLEAN + """,
+staged_tickets AS (
+    SELECT r.sourceairportid, r.destairportid, strftime(f.flightdate, '%d%m%y') AS flightdateid,
+           t.totalpaid, f.fare, s.country AS sourcecountry, d.country AS destcountry, al.airlineid,
+           t.passid, t.flightid, p.age,
+           CASE WHEN t.totalpaid < 1.5 * f.fare THEN 'C3'
+                WHEN t.totalpaid < 2 * f.fare THEN 'C2'
+                WHEN t.totalpaid >= 2 * f.fare THEN 'C1' END AS class_id,
+           CASE WHEN s.country = d.country THEN 'F1' WHEN s.country <> d.country THEN 'F2' END AS flighttype_id
+    FROM tickets t
+    JOIN clean_flights f ON t.flightid = f.flightid
+    JOIN clean_routes r ON f.routeid = r.routeid
+    JOIN clean_airports s ON r.sourceairportid = s.airportid
+    JOIN clean_airports d ON r.destairportid = d.airportid
+    JOIN clean_airlines al ON r.airlineid = al.airlineid
+    JOIN clean_passengers p ON t.passid = p.passid
+),
+staged_signups AS (
+    SELECT strftime(m.joindate, '%Y%m') AS joindateid, p.age, m.membershiptypeid, t.membershipfee, m.passid,
+           CASE WHEN p.age < 11 THEN 'P1' WHEN p.age >= 11 AND p.age <= 17 THEN 'P2'
+                WHEN p.age >= 18 AND p.age <= 60 THEN 'P3' WHEN p.age > 60 THEN 'P4' END AS passenger_type_id,
+           m.promotion
+    FROM memberships m
+    JOIN clean_passengers p ON m.passid = p.passid
+    JOIN membership_types t ON m.membershiptypeid = t.membershiptypeid
+),
+staged_l0_signups AS (
+    SELECT s.joindateid, s.age, s.membershiptypeid, pr.promotionid, s.membershipfee, s.passid, pr.discount,
+           s.passenger_type_id
+    FROM staged_signups s JOIN promotions pr ON s.promotion = pr.promotionid
+),
+transaction_fact AS (
+    SELECT flightdateid, class_id, flighttype_id, sourceairportid, destairportid, airlineid,
+           count(passid) AS total_number_of_transactions, count(passid) AS number_of_passengers,
+           CAST(sum(totalpaid) AS DECIMAL(22,2)) AS total_paid, CAST(sum(age) AS BIGINT) AS total_passenger_age,
+           CAST(sum(totalpaid - fare) AS DECIMAL(23,2)) AS agent_profit
+    FROM staged_tickets GROUP BY ALL
+),
+l0_transaction_fact AS (
+    SELECT passid, flightdateid, class_id, flighttype_id, sourceairportid, destairportid, airlineid, totalpaid, age,
+           CAST(totalpaid - fare AS DECIMAL(13,2)) AS agent_profit
+    FROM staged_tickets
+),
+membership_sales_fact AS (
+    SELECT joindateid, passenger_type_id, membershiptypeid,
+           CAST(sum(membershipfee) AS DECIMAL(22,2)) AS total_membership_sale, count(passid) AS total_number_of_members
+    FROM staged_signups GROUP BY ALL
+),
+l0_membership_sales_fact AS (
+    SELECT passid, joindateid, passenger_type_id, membershiptypeid, promotionid,
+           CAST(membershipfee * (1 - discount) AS DECIMAL(19,6)) AS membership_sale
+    FROM staged_l0_signups
+),
+route_fact AS (
+    SELECT s.city AS source_cityid, d.city AS dest_cityid, r.airlineid,
+           count(r.routeid) AS total_number_of_routes, CAST(sum(r.distance) AS BIGINT) AS total_route_distance,
+           CAST(sum(r.servicecost) AS DECIMAL(22,2)) AS total_service_cost
+    FROM clean_routes r
+    JOIN clean_airports s ON r.sourceairportid = s.airportid
+    JOIN clean_airports d ON r.destairportid = d.airportid
+    GROUP BY ALL
+),
+l0_route_fact AS (
+    SELECT sourceairportid, destairportid, airlineid, distance AS route_distance, servicecost AS service_cost
+    FROM clean_routes
+)"""
+
+STAGED_TICKETS_SQL = f"WITH {STAGING_SQL} SELECT * FROM staged_tickets"
+STAGED_SIGNUPS_SQL = (f"WITH {STAGING_SQL} SELECT joindateid, age, membershiptypeid, membershipfee, passid, "
+                      "passenger_type_id FROM staged_signups")
+STAGED_L0_SIGNUPS_SQL = f"WITH {STAGING_SQL} SELECT * FROM staged_l0_signups"
+TRANSACTION_FACT_SQL = f"WITH {STAGING_SQL} SELECT * FROM transaction_fact"
+L0_TRANSACTION_FACT_SQL = f"WITH {STAGING_SQL} SELECT * FROM l0_transaction_fact"
+MEMBERSHIP_SALES_FACT_SQL = f"WITH {STAGING_SQL} SELECT * FROM membership_sales_fact"
+L0_MEMBERSHIP_SALES_FACT_SQL = f"WITH {STAGING_SQL} SELECT * FROM l0_membership_sales_fact"
+ROUTE_FACT_SQL = f"WITH {STAGING_SQL} SELECT * FROM route_fact"
+L0_ROUTE_FACT_SQL = f"WITH {STAGING_SQL} SELECT * FROM l0_route_fact"

@@ -244,3 +244,77 @@ def clean_cascade(raw: RawTables, materialize=None) -> CascadeResult:
         [(t, rows_in[t], counts[t]) for t in CASCADE_TABLES],
         "table_name string, rows_in bigint, rows_kept bigint")
     return CascadeResult(tables=current, passes=passes, summary=summary)
+
+
+# -- SQL statements of the same rules, for checking the jobs in another engine --------
+# Common table expressions naming the six cleaned tables (clean_<table>).
+
+CLEANED_TABLES_SQL = """
+clean_flights AS (
+    SELECT * FROM flights
+    WHERE NOT coalesce(aircraftid NOT IN (SELECT iatacode FROM aircrafts), false)
+),
+clean_routes AS (
+    SELECT * FROM routes
+    WHERE NOT coalesce(airlineid NOT IN (SELECT airlineid FROM airlines), false)
+      AND NOT coalesce(distance <= 0, false)
+),
+clean_passengers AS (
+    SELECT * FROM passengers WHERE NOT coalesce(age < 0, false)
+),
+clean_aircrafts AS (
+    SELECT * FROM aircrafts WHERE NOT coalesce(length(nullif(trim(iatacode), '')) <> 3, false)
+),
+clean_airlines AS (
+    SELECT * FROM airlines
+    WHERE NOT coalesce(length(nullif(trim(iatacode), '')) <> 2, false)
+      AND NOT coalesce(length(nullif(trim(icao), '')) <> 3, false)
+),
+clean_airports AS (
+    SELECT * FROM airports WHERE NOT coalesce(length(nullif(trim(icao), '')) <> 4, false)
+)"""
+
+REJECTED_FLIGHTS_RULE1_SQL = """
+SELECT * FROM flights WHERE coalesce(aircraftid NOT IN (SELECT iatacode FROM aircrafts), false)
+"""
+
+REJECTED_ROUTES_RULE2_SQL = """
+SELECT * FROM routes WHERE coalesce(airlineid NOT IN (SELECT airlineid FROM airlines), false)
+"""
+
+REJECTED_ROUTES_RULE3_SQL = """
+SELECT * FROM routes
+WHERE NOT coalesce(airlineid NOT IN (SELECT airlineid FROM airlines), false) AND distance <= 0
+"""
+
+REJECTED_PASSENGERS_RULE4_SQL = "SELECT * FROM passengers WHERE age < 0"
+
+REJECTED_AIRCRAFTS_RULE5_SQL = "SELECT * FROM aircrafts WHERE length(nullif(trim(iatacode), '')) <> 3"
+
+REJECTED_AIRLINES_RULE6_SQL = "SELECT * FROM airlines WHERE length(nullif(trim(iatacode), '')) <> 2"
+
+REJECTED_AIRLINES_RULE7_SQL = """
+SELECT * FROM airlines
+WHERE NOT coalesce(length(nullif(trim(iatacode), '')) <> 2, false)
+  AND length(nullif(trim(icao), '')) <> 3
+"""
+
+REJECTED_AIRPORTS_RULE8_SQL = "SELECT * FROM airports WHERE length(nullif(trim(icao), '')) <> 4"
+
+RULE_COUNTS_SQL = f"""
+WITH r1 AS ({REJECTED_FLIGHTS_RULE1_SQL}), r2 AS ({REJECTED_ROUTES_RULE2_SQL}),
+     r3 AS ({REJECTED_ROUTES_RULE3_SQL}), r4 AS ({REJECTED_PASSENGERS_RULE4_SQL}),
+     r5 AS ({REJECTED_AIRCRAFTS_RULE5_SQL}), r6 AS ({REJECTED_AIRLINES_RULE6_SQL}),
+     r7 AS ({REJECTED_AIRLINES_RULE7_SQL}), r8 AS ({REJECTED_AIRPORTS_RULE8_SQL})
+SELECT 1 AS rule_order, 'flight_aircraft' AS rule, 'flights' AS table_name,
+       (SELECT count(*) FROM flights) AS rows_in, (SELECT count(*) FROM r1) AS rejected_rows
+UNION ALL SELECT 2, 'route_airline', 'routes', (SELECT count(*) FROM routes), (SELECT count(*) FROM r2)
+UNION ALL SELECT 3, 'route_distance', 'routes', (SELECT count(*) FROM routes) - (SELECT count(*) FROM r2),
+                 (SELECT count(*) FROM r3)
+UNION ALL SELECT 4, 'passenger_age', 'passengers', (SELECT count(*) FROM passengers), (SELECT count(*) FROM r4)
+UNION ALL SELECT 5, 'aircraft_iata', 'aircrafts', (SELECT count(*) FROM aircrafts), (SELECT count(*) FROM r5)
+UNION ALL SELECT 6, 'airline_iata', 'airlines', (SELECT count(*) FROM airlines), (SELECT count(*) FROM r6)
+UNION ALL SELECT 7, 'airline_icao', 'airlines', (SELECT count(*) FROM airlines) - (SELECT count(*) FROM r6),
+                 (SELECT count(*) FROM r7)
+UNION ALL SELECT 8, 'airport_icao', 'airports', (SELECT count(*) FROM airports), (SELECT count(*) FROM r8)
+"""

@@ -1,0 +1,76 @@
+"""A table rewritten per micro-batch, with an append-only commit log.
+
+Each micro-batch writes a complete new version of the table to
+``<path>/version=<batch id>`` and then appends its batch id to
+``<path>/commits``. The current table is the version of the highest
+committed batch id. A batch replayed after a failure either finds its id
+committed (and does nothing) or rewrites its own version from the same
+base, so no change is applied twice or lost.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.parquet(f"{self.path}/commits")
+        except Exception:
+            return None
+
+    def committed(self) -> int | None:
+        """The highest committed batch id, or None before the first commit."""
+        commits = self._commits()
+        if commits is None:
+            return None
+        return commits.agg(F.max("batch_id")).first()[0]
+
+    def version(self, batch_id: int) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/version={batch_id}")
+
+    def read(self) -> DataFrame:
+        """The current table (empty before the first commit)."""
+        latest = self.committed()
+        if latest is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.version(latest)
+
+    def apply(self, batch_id: int, change) -> None:
+        """Write version ``batch_id`` = ``change(current table)`` and commit it.
+
+        Does nothing when ``batch_id`` is already committed.
+        """
+        latest = self.committed()
+        if latest is not None and latest >= batch_id:
+            return
+        base = self.read()
+        new = change(base).select(*self.schema.fieldNames())
+        new.write.mode("overwrite").parquet(f"{self.path}/version={batch_id}")
+        (self.spark.createDataFrame([(batch_id,)], "batch_id bigint")
+             .write.mode("append").parquet(f"{self.path}/commits"))
+
+
+def null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    return cond
+
+
+def upsert(base: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``base`` whose key is not in ``updates``, plus ``updates``.
+
+    Keys compare NULL-safely, so a NULL key value forms its own group.
+    """
+    kept = base.join(updates, null_safe_keys(base, updates, keys), "left_anti")
+    return kept.unionByName(updates)
