@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from aerostar.functions import age_band
 from aerostar.operators.lookup import as_of_lookup
 from aerostar.operators.olap import labelled_cube, moving_avg, rank_by, running_sum
-from aerostar.plans.facts import TRANSACTION_KEYS
+from aerostar.plans.facts import STAGING_SQL, TRANSACTION_KEYS
 
 
 def discount_as_of(memberships: DataFrame, discount_history_dim: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def airline_monthly_profit_trend(l0_transaction_fact: DataFrame, flight_date_dim
     return monthly.select(
         "airlineid", "year_month", "profit",
         running_sum(F.col("profit"), order, ["airlineid"]).cast("decimal(38,2)").alias("running_profit"),
-        moving_avg(F.col("profit"), order, 2, ["airlineid"]).cast("double").alias("moving_avg_profit"))
+        moving_avg(F.col("profit").cast("double"), order, 2, ["airlineid"]).alias("moving_avg_profit"))
 
 
 def top_city_pairs_by_profit(l0_transaction_fact: DataFrame, flight_date_dim: DataFrame, airports: DataFrame,
@@ -189,3 +189,153 @@ def reconcile_l0_l1_transactions(l0_transaction_fact: DataFrame, transaction_fac
     ).select("l0_rows", l1_totals.select("t").scalar().alias("l1_transactions"), "l0_agent_profit",
              l1_totals.select("p").scalar().alias("l1_agent_profit"),
              mismatched.select("m").scalar().alias("mismatched_groups"))
+
+
+# -- SQL statements of the analyses, for checking in another engine ---------------------
+
+_DATES = """,
+dates AS (
+    SELECT strftime(flightdate, '%d%m%y') AS timeid, strftime(flightdate, '%Y') AS flight_year
+    FROM (SELECT DISTINCT flightdate FROM clean_flights)
+),
+history AS (
+    SELECT DISTINCT m.membershiptypeid, p.startdate, p.enddate, p.discount
+    FROM memberships m JOIN promotions p ON m.promotion = p.promotionid
+),
+airline_dim AS (
+    SELECT al.airlineid, al.name,
+           CASE WHEN count(pr.serviceid) = 0 THEN NULL ELSE 1.0::DOUBLE / count(pr.serviceid) END AS service_weight
+    FROM airlines al JOIN provides pr ON al.airlineid = pr.airlineid GROUP BY al.airlineid, al.name
+)"""
+
+DISCOUNT_AS_OF_SQL = f"""
+WITH {STAGING_SQL}{_DATES}
+SELECT m.passid, m.membershiptypeid, m.joindate, m.promotion,
+       (SELECT h.discount FROM history h
+        WHERE h.membershiptypeid = m.membershiptypeid AND h.startdate <= m.joindate AND m.joindate <= h.enddate
+        ORDER BY h.startdate DESC, h.discount DESC NULLS LAST LIMIT 1) AS discount
+FROM memberships m
+"""
+
+ALLOCATE_BY_SERVICE_SQL = f"""
+WITH {STAGING_SQL}{_DATES},
+profit AS (SELECT airlineid, sum(agent_profit) AS p FROM transaction_fact GROUP BY airlineid)
+SELECT b.serviceid, sum(CAST(pr.p AS DOUBLE) * a.service_weight) AS allocated_profit
+FROM provides b JOIN airline_dim a ON a.airlineid = b.airlineid JOIN profit pr ON pr.airlineid = b.airlineid
+WHERE b.serviceid IS NOT NULL AND a.service_weight IS NOT NULL AND pr.p IS NOT NULL
+GROUP BY b.serviceid
+"""
+
+AIRLINE_MONTHLY_PROFIT_TREND_SQL = f"""
+WITH {STAGING_SQL}{_DATES},
+monthly AS (
+    SELECT t.airlineid, d.flight_year || substr(t.flightdateid, 3, 2) AS year_month,
+           CAST(sum(coalesce(t.agent_profit, 0)) AS DECIMAL(38,2)) AS profit
+    FROM l0_transaction_fact t JOIN dates d ON d.timeid = t.flightdateid
+    GROUP BY ALL
+)
+SELECT airlineid, year_month, profit,
+       CAST(sum(profit) OVER (PARTITION BY airlineid ORDER BY year_month ROWS UNBOUNDED PRECEDING)
+            AS DECIMAL(38,2)) AS running_profit,
+       CAST(avg(profit) OVER (PARTITION BY airlineid ORDER BY year_month ROWS 2 PRECEDING) AS DOUBLE)
+           AS moving_avg_profit
+FROM monthly
+"""
+
+TOP_CITY_PAIRS_BY_PROFIT_SQL = f"""
+WITH {STAGING_SQL}{_DATES},
+pairs AS (
+    SELECT d.flight_year, s.country AS source_country, s.city AS source_city, a.country AS dest_country,
+           a.city AS dest_city, CAST(sum(t.agent_profit) AS DECIMAL(38,2)) AS profit, count(*) AS tickets
+    FROM l0_transaction_fact t
+    JOIN dates d ON d.timeid = t.flightdateid
+    JOIN clean_airports s ON s.airportid = t.sourceairportid
+    JOIN clean_airports a ON a.airportid = t.destairportid
+    GROUP BY ALL
+),
+ranked AS (
+    SELECT *, CAST(rank() OVER (PARTITION BY flight_year ORDER BY profit DESC NULLS LAST) AS INTEGER) AS profit_rank
+    FROM pairs
+)
+SELECT * FROM ranked WHERE profit_rank <= 10
+"""
+
+MEMBERSHIP_NET_SALES_CUBE_SQL = f"""
+WITH {STAGING_SQL},
+join_dates AS (SELECT DISTINCT strftime(joindate, '%Y%m') AS joindateid, strftime(joindate, '%Y') AS year
+               FROM memberships),
+tiers AS (SELECT DISTINCT membershiptypeid, membershipname, membershipfee FROM membership_types),
+bands AS (SELECT * FROM (VALUES ('P1', 'Children'), ('P2', 'Teenager'), ('P3', 'Adult'), ('P4', 'Elder'))
+          AS t(pass_type_id, pass_type_desc))
+SELECT CASE WHEN GROUPING(j.year) = 1 THEN 'Any Year' ELSE j.year END AS year,
+       CASE WHEN GROUPING(t.membershipname) = 1 THEN 'Any Tier' ELSE t.membershipname END AS membershipname,
+       CASE WHEN GROUPING(b.pass_type_desc) = 1 THEN 'Any Band' ELSE b.pass_type_desc END AS pass_type_desc,
+       CAST(sum(f.membership_sale) AS DECIMAL(38,6)) AS net_sales, count(*) AS sign_ups
+FROM l0_membership_sales_fact f
+JOIN join_dates j ON j.joindateid = f.joindateid
+JOIN tiers t ON t.membershiptypeid = f.membershiptypeid
+JOIN bands b ON b.pass_type_id = f.passenger_type_id
+GROUP BY CUBE (j.year, t.membershipname, b.pass_type_desc)
+"""
+
+DISTINCT_PASSENGERS_BY_AIRLINE_MONTH_SQL = f"""
+WITH {STAGING_SQL}{_DATES}
+SELECT t.airlineid, d.flight_year || substr(t.flightdateid, 3, 2) AS year_month, count(*) AS tickets,
+       count(DISTINCT t.passid) AS distinct_passengers
+FROM l0_transaction_fact t JOIN dates d ON d.timeid = t.flightdateid
+GROUP BY ALL
+"""
+
+ROUTE_TOTALS_BY_COUNTRY_PAIR_SQL = f"""
+WITH {STAGING_SQL}
+SELECT s.country AS source_country, d.country AS dest_country, count(*) AS routes,
+       CAST(sum(r.route_distance) AS BIGINT) AS total_distance,
+       CAST(sum(r.route_distance) AS DOUBLE) / count(*) AS avg_distance,
+       CAST(sum(r.service_cost) AS DECIMAL(38,2)) AS total_service_cost
+FROM l0_route_fact r
+JOIN clean_airports s ON s.airportid = r.sourceairportid
+JOIN clean_airports d ON d.airportid = r.destairportid
+GROUP BY ALL
+"""
+
+PASSENGER_BAND_TICKET_PROFILE_SQL = f"""
+WITH {STAGING_SQL}
+SELECT CASE WHEN age < 11 THEN 'P1' WHEN age >= 11 AND age <= 17 THEN 'P2'
+            WHEN age >= 18 AND age <= 60 THEN 'P3' WHEN age > 60 THEN 'P4' END AS passenger_type_id,
+       class_id, count(*) AS tickets, CAST(sum(totalpaid) AS DOUBLE) / count(*) AS avg_total_paid,
+       count(DISTINCT passid) AS distinct_passengers
+FROM staged_tickets
+GROUP BY ALL
+"""
+
+SERVICE_AIRLINE_COUNTS_SQL = f"""
+WITH {STAGING_SQL}{_DATES}
+SELECT s.serviceid, s.name,
+       (SELECT count(DISTINCT b.airlineid) FROM provides b
+        WHERE b.serviceid = s.serviceid AND b.airlineid IN (SELECT airlineid FROM airline_dim)) AS airlines
+FROM airline_services s
+"""
+
+RECONCILE_L0_L1_TRANSACTIONS_SQL = f"""
+WITH {STAGING_SQL},
+rolled AS (
+    SELECT flightdateid, class_id, flighttype_id, sourceairportid, destairportid, airlineid,
+           count(*) AS n, sum(totalpaid) AS paid, sum(age) AS age, sum(agent_profit) AS profit
+    FROM l0_transaction_fact GROUP BY ALL
+),
+cmp AS (
+    SELECT a.n AS an, b.total_number_of_transactions AS bn, a.paid AS ap, b.total_paid AS bp,
+           a.age AS aa, b.total_passenger_age AS ba, a.profit AS apr, b.agent_profit AS bpr
+    FROM rolled a FULL OUTER JOIN transaction_fact b
+      ON a.flightdateid IS NOT DISTINCT FROM b.flightdateid AND a.class_id IS NOT DISTINCT FROM b.class_id
+     AND a.flighttype_id IS NOT DISTINCT FROM b.flighttype_id
+     AND a.sourceairportid IS NOT DISTINCT FROM b.sourceairportid
+     AND a.destairportid IS NOT DISTINCT FROM b.destairportid AND a.airlineid IS NOT DISTINCT FROM b.airlineid
+)
+SELECT (SELECT count(*) FROM l0_transaction_fact) AS l0_rows,
+       (SELECT CAST(sum(total_number_of_transactions) AS BIGINT) FROM transaction_fact) AS l1_transactions,
+       (SELECT CAST(sum(agent_profit) AS DECIMAL(38,2)) FROM l0_transaction_fact) AS l0_agent_profit,
+       (SELECT CAST(sum(agent_profit) AS DECIMAL(38,2)) FROM transaction_fact) AS l1_agent_profit,
+       (SELECT count(*) FROM cmp WHERE an IS NULL OR bn IS NULL OR an IS DISTINCT FROM bn
+            OR ap IS DISTINCT FROM bp OR aa IS DISTINCT FROM ba OR apr IS DISTINCT FROM bpr) AS mismatched_groups
+"""

@@ -70,3 +70,39 @@ def orphan_reference_audit(raw: RawTables) -> DataFrame:
             F.lit(parent).alias("parent_table"), F.lit(parent_column).alias("parent_column"),
             "child_rows", "null_refs", "orphan_rows")
         for child, column, parent, parent_column in REFERENCES])
+
+
+# -- SQL statements of the audits, for checking in another engine ------------------------
+
+def _key_audit_sql(table: str, keys: list[str]) -> str:
+    full = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+    any_null = " OR ".join(f"{k} IS NULL" for k in keys)
+    cols = ", ".join(keys)
+    return f"""SELECT '{table}' AS table_name, '{",".join(keys)}' AS key_columns,
+       (SELECT count(*) FROM {table}) AS rows,
+       (SELECT count(*) FROM {table} WHERE {any_null}) AS null_keys,
+       (SELECT count(*) FROM (SELECT {cols} FROM {table} WHERE {full} GROUP BY {cols} HAVING count(*) > 1))
+           AS duplicate_keys,
+       (SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM {table} WHERE {full} GROUP BY {cols}
+                                         HAVING count(*) > 1)) AS duplicate_rows"""
+
+
+SOURCE_KEY_AUDIT_SQL = "\nUNION ALL\n".join(_key_audit_sql(t, k) for t, k in PRESUMED_KEYS.items())
+
+REPEATED_ROW_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS distinct_rows, "
+    f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS repeated_rows"
+    for t in TABLE_NAMES)
+
+ORPHAN_REFERENCE_AUDIT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS child_table, '{col}' AS child_column, '{p}' AS parent_table, '{pcol}' AS parent_column, "
+    f"(SELECT count(*) FROM {c}) AS child_rows, (SELECT count(*) FROM {c} WHERE {col} IS NULL) AS null_refs, "
+    f"(SELECT count(*) FROM {c} WHERE {col} IS NOT NULL AND {col} NOT IN "
+    f"(SELECT {pcol} FROM {p} WHERE {pcol} IS NOT NULL)) AS orphan_rows"
+    for c, col, p, pcol in REFERENCES)
+
+SOURCE_INVENTORY_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS rows, "
+    f"(SELECT CAST(count(*) AS INTEGER) FROM information_schema.columns WHERE table_name = '{t}') AS columns"
+    for t in TABLE_NAMES)

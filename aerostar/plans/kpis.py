@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerostar.plans.facts import STAGING_SQL
+
 
 def _ratio(num: Column, den: Column) -> Column:
     return F.try_divide(num.cast("double"), den.cast("double"))
@@ -92,3 +94,54 @@ def monthly_dashboard(l0_transaction_fact: DataFrame, flight_date_dim: DataFrame
                      _ratio(F.sum("totalpaid"), n).alias("avg_total_paid"),
                      _ratio(F.sum("agent_profit"), n).alias("avg_agent_profit"),
                      _ratio(F.sum("age"), n).alias("avg_passenger_age")))
+
+
+# -- SQL statements of the measures, for checking in another engine ---------------------
+
+def _by_airline(measure: str, fact: str = "transaction_fact", key: str = "airlineid") -> str:
+    return f"WITH {STAGING_SQL} SELECT {key}, {measure} FROM {fact} GROUP BY {key}"
+
+
+AVG_TOTAL_PAID_BY_AIRLINE_SQL = _by_airline(
+    "CAST(sum(total_paid) AS DOUBLE) / sum(total_number_of_transactions) AS avg_total_paid")
+AVG_AGENT_PROFIT_BY_AIRLINE_SQL = _by_airline(
+    "CAST(sum(agent_profit) AS DOUBLE) / sum(total_number_of_transactions) AS avg_agent_profit")
+AVG_PASSENGER_AGE_BY_AIRLINE_SQL = _by_airline(
+    "CAST(sum(total_passenger_age) AS DOUBLE) / sum(number_of_passengers) AS avg_passenger_age")
+TOTAL_ROUTES_BY_AIRLINE_SQL = _by_airline(
+    "CAST(sum(total_number_of_routes) AS BIGINT) AS total_routes", "route_fact")
+AVG_ROUTE_DISTANCE_BY_AIRLINE_SQL = _by_airline(
+    "CAST(sum(total_route_distance) AS DOUBLE) / sum(total_number_of_routes) AS avg_route_distance", "route_fact")
+TOTAL_SERVICE_COST_BY_AIRLINE_SQL = _by_airline(
+    "CAST(sum(total_service_cost) AS DECIMAL(38,2)) AS total_service_cost", "route_fact")
+AVG_MEMBERSHIP_SALE_BY_TIER_SQL = _by_airline(
+    "CAST(sum(total_membership_sale) AS DOUBLE) / sum(total_number_of_members) AS avg_membership_sale",
+    "membership_sales_fact", "membershiptypeid")
+
+HEADLINE_SQL = f"""
+WITH {STAGING_SQL}
+SELECT CAST(sum(total_paid) AS DOUBLE) / sum(total_number_of_transactions) AS avg_total_paid,
+       CAST(sum(agent_profit) AS DOUBLE) / sum(total_number_of_transactions) AS avg_agent_profit,
+       CAST(sum(total_passenger_age) AS DOUBLE) / sum(number_of_passengers) AS avg_passenger_age,
+       (SELECT CAST(sum(total_number_of_routes) AS BIGINT) FROM route_fact) AS total_routes,
+       (SELECT CAST(sum(total_route_distance) AS DOUBLE) / sum(total_number_of_routes) FROM route_fact)
+           AS avg_route_distance,
+       (SELECT CAST(sum(total_service_cost) AS DECIMAL(38,2)) FROM route_fact) AS total_service_cost,
+       (SELECT CAST(sum(total_membership_sale) AS DOUBLE) / sum(total_number_of_members)
+        FROM membership_sales_fact) AS avg_membership_sale
+FROM transaction_fact
+"""
+
+MONTHLY_DASHBOARD_SQL = f"""
+WITH {STAGING_SQL},
+dates AS (
+    SELECT strftime(flightdate, '%d%m%y') AS timeid, strftime(flightdate, '%Y') AS flight_year
+    FROM (SELECT DISTINCT flightdate FROM clean_flights)
+)
+SELECT d.flight_year, substr(t.flightdateid, 3, 2) AS month, count(*) AS tickets,
+       CAST(sum(t.totalpaid) AS DOUBLE) / count(*) AS avg_total_paid,
+       CAST(sum(t.agent_profit) AS DOUBLE) / count(*) AS avg_agent_profit,
+       CAST(sum(t.age) AS DOUBLE) / count(*) AS avg_passenger_age
+FROM l0_transaction_fact t JOIN dates d ON d.timeid = t.flightdateid
+GROUP BY ALL
+"""

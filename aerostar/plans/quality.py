@@ -318,3 +318,35 @@ UNION ALL SELECT 7, 'airline_icao', 'airlines', (SELECT count(*) FROM airlines)
                  (SELECT count(*) FROM r7)
 UNION ALL SELECT 8, 'airport_icao', 'airports', (SELECT count(*) FROM airports), (SELECT count(*) FROM r8)
 """
+
+CASCADE_COUNTS_SQL = f"""
+WITH {CLEANED_TABLES_SQL},
+c_routes AS (
+    SELECT * FROM clean_routes
+    WHERE (airlineid IS NULL OR airlineid IN (SELECT airlineid FROM clean_airlines))
+      AND (sourceairportid IS NULL OR sourceairportid IN (SELECT airportid FROM clean_airports))
+      AND (destairportid IS NULL OR destairportid IN (SELECT airportid FROM clean_airports))
+),
+c_flights AS (
+    SELECT * FROM clean_flights
+    WHERE (routeid IS NULL OR routeid IN (SELECT routeid FROM c_routes))
+      AND (aircraftid IS NULL OR aircraftid IN (SELECT iatacode FROM clean_aircrafts))
+),
+c_tickets AS (
+    SELECT * FROM tickets
+    WHERE (flightid IS NULL OR flightid IN (SELECT flightid FROM c_flights))
+      AND (passid IS NULL OR passid IN (SELECT passid FROM clean_passengers))
+),
+c_memberships AS (
+    SELECT * FROM memberships WHERE passid IS NULL OR passid IN (SELECT passid FROM clean_passengers)
+)
+SELECT 'aircrafts' AS table_name, (SELECT count(*) FROM aircrafts) AS rows_in,
+       (SELECT count(*) FROM clean_aircrafts) AS rows_kept
+UNION ALL SELECT 'airlines', (SELECT count(*) FROM airlines), (SELECT count(*) FROM clean_airlines)
+UNION ALL SELECT 'airports', (SELECT count(*) FROM airports), (SELECT count(*) FROM clean_airports)
+UNION ALL SELECT 'passengers', (SELECT count(*) FROM passengers), (SELECT count(*) FROM clean_passengers)
+UNION ALL SELECT 'routes', (SELECT count(*) FROM routes), (SELECT count(*) FROM c_routes)
+UNION ALL SELECT 'flights', (SELECT count(*) FROM flights), (SELECT count(*) FROM c_flights)
+UNION ALL SELECT 'tickets', (SELECT count(*) FROM tickets), (SELECT count(*) FROM c_tickets)
+UNION ALL SELECT 'memberships', (SELECT count(*) FROM memberships), (SELECT count(*) FROM c_memberships)
+"""

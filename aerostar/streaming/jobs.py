@@ -153,3 +153,12 @@ def stream_membership_sales_fact(memberships_stream: DataFrame, raw: RawTables,
     writer = (groups.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", paths.checkpoint))
     return _run(writer, trigger_once)
+
+
+# -- SQL statements of the streams' final results, for checking in another engine -------
+# Over a whole stream the results equal the batch facts, whose statements live in
+# ``aerostar.plans.facts``; the cleaned-flights stream adds the rule's flag.
+
+CLEAN_FLIGHTS_STREAM_SQL = """
+SELECT *, coalesce(aircraftid NOT IN (SELECT iatacode FROM aircrafts), false) AS rejected FROM flights
+"""
