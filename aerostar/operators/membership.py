@@ -34,13 +34,12 @@ def not_in_predicate(child_key: Column, matched: Column, parent: DataFrame,
     """TRUE exactly where ``child_key NOT IN (parent.parent_key)`` is TRUE.
 
     ``matched`` must be TRUE when the child key equals some parent key and
-    NULL otherwise. The parent's row count and NULL-key count are scalar
-    subqueries, evaluated once per query.
+    NULL otherwise. The parent's row count and NULL-key count come from one
+    scalar subquery, evaluated once per query.
     """
-    stats = parent.select(F.count(F.lit(1)).alias("n"),
-                          F.count_if(F.col(parent_key).isNull()).alias("nulls"))
-    parent_rows = stats.select("n").scalar()
-    parent_nulls = stats.select("nulls").scalar()
+    stats = parent.select(F.struct(F.count(F.lit(1)).alias("n"),
+                                   F.count_if(F.col(parent_key).isNull()).alias("nulls"))).scalar()
+    parent_rows, parent_nulls = stats["n"], stats["nulls"]
     return ((parent_rows == 0)
             | (child_key.isNotNull() & (parent_nulls == 0) & matched.isNull()))
 

@@ -19,8 +19,9 @@ from __future__ import annotations
 
 import contextlib
 import io
-import re
+import posixpath
 import time
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -34,15 +35,22 @@ def _write(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def _normalized(path: str) -> str:
+    """A comparable form of a local path or a file-system URI."""
+    parts = urlparse(path)
+    if parts.scheme in ("", "file"):
+        return posixpath.normpath(parts.path)
+    return f"{parts.scheme}://{parts.netloc}{posixpath.normpath(parts.path or '/')}"
+
+
 def _check_target(raw: RawTables, target_dir: str) -> None:
-    sources = set()
+    """Refuse a target that is, or contains, a file of a raw table being read."""
+    target = _normalized(target_dir)
     for _, df in raw.items():
-        sources.update(f.rstrip("/") for f in df.inputFiles())
-    target = target_dir.rstrip("/")
-    for f in sources:
-        plain = re.sub(r"^file:", "", f)
-        if plain == target or plain.startswith(target + "/"):
-            raise ValueError(f"target {target_dir!r} holds a raw table being read ({f})")
+        for f in df.inputFiles():
+            source = _normalized(f)
+            if source == target or source.startswith(target.rstrip("/") + "/"):
+                raise ValueError(f"target {target_dir!r} holds a raw table being read ({f})")
 
 
 def build_warehouse(raw: RawTables, target_dir: str) -> DataFrame:
