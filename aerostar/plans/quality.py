@@ -220,7 +220,6 @@ def clean_cascade(raw: RawTables, materialize=None) -> CascadeResult:
             if checked.get(child) == seen:
                 continue
             if child not in counts:
-                current[child] = materialize(current[child])
                 counts[child] = current[child].count()
             filtered = current[child]
             for _, column, parent, parent_column in refs:
