@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerostar.operators.membership import distinct_keys, MATCH_FLAG
+from aerostar.operators.membership import MATCH_FLAG, distinct_keys
 
 
 def key_audit(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -48,12 +48,17 @@ def repeated_rows(df: DataFrame) -> DataFrame:
 
 def orphan_references(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """One row: child_rows, null_refs and orphan_rows (non-NULL references
-    equal to no parent value). The parent is reduced to distinct keys, so the
-    child is neither multiplied nor skewed by parent repeats."""
-    alias = f"__aerostar_ref_{parent_key}"
-    keys = distinct_keys(parent, parent_key, alias)
-    joined = child.select(child_key).join(keys, F.col(child_key) == F.col(alias), "left")
+    equal to no parent value).
+
+    The child is first reduced to one row per key value with its row count
+    (a partial aggregate, so a key holding a third of the rows costs one row
+    per task), and only those per-key counts meet the parent's distinct keys.
+    """
+    per_key = child.groupBy(F.col(child_key).alias("__key")).agg(F.count(F.lit(1)).alias("__n"))
+    keys = distinct_keys(parent, parent_key, "__key")
+    joined = per_key.join(keys, "__key", "left")
     return joined.agg(
-        F.count(F.lit(1)).alias("child_rows"),
-        F.count_if(F.col(child_key).isNull()).alias("null_refs"),
-        F.count_if(F.col(child_key).isNotNull() & F.col(MATCH_FLAG).isNull()).alias("orphan_rows"))
+        F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("child_rows"),
+        F.coalesce(F.sum(F.when(F.col("__key").isNull(), F.col("__n"))), F.lit(0)).cast("long").alias("null_refs"),
+        F.coalesce(F.sum(F.when(F.col("__key").isNotNull() & F.col(MATCH_FLAG).isNull(), F.col("__n"))),
+                   F.lit(0)).cast("long").alias("orphan_rows"))

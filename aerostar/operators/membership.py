@@ -69,15 +69,23 @@ def semi_join_keys(child: DataFrame, child_key: str, parent: DataFrame, parent_k
     return child.join(keys, F.col(child_key) == F.col(alias), "left_semi")
 
 
-def keep_referenced(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str) -> DataFrame:
+def keep_referenced(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str,
+                    split_hot_keys: bool = True) -> DataFrame:
     """Child rows whose key is NULL or equals some parent key.
 
     Rows whose non-NULL key matches no parent key are removed. The parent is
     reduced to distinct keys, so repeated parents neither multiply nor skew
-    the child.
+    the child; child keys holding a large share of the rows are salted.
     """
-    alias = f"__aerostar_ref_{parent_key}"
-    keys = distinct_keys(parent, parent_key, alias)
-    joined = child.join(keys, F.col(child_key) == F.col(alias), "left")
-    return (joined.where(F.col(child_key).isNull() | F.col(MATCH_FLAG).isNotNull())
-                  .drop(alias, MATCH_FLAG))
+    return (match_parent_keys(child, child_key, parent, parent_key, split_hot_keys)
+            .where(F.col(child_key).isNull() | F.col(MATCH_FLAG).isNotNull())
+            .drop(MATCH_FLAG))
+
+
+def match_parent_keys(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str,
+                      split_hot_keys: bool = True) -> DataFrame:
+    """Child rows with ``MATCH_FLAG`` TRUE where the key equals a parent key
+    and NULL otherwise; no child row is dropped or multiplied."""
+    from aerostar.operators.skew import lookup_join
+    keys = distinct_keys(parent, parent_key, child_key)
+    return lookup_join(child, keys, child_key, "left", split_hot_keys)

@@ -1,0 +1,77 @@
+"""Joins that spread hot keys over many tasks.
+
+A single key (a group-booking passenger, a popular flight) may hold a large
+share of a fact's rows, and a plain shuffle join sends all rows of a key to
+one task. Here the hot keys are found first by one distributed count per
+table; a key is hot when it holds at least ``min_share`` of the rows, so
+there are at most ``1 / min_share`` of them and only that bounded list of
+values reaches the driver. Rows of hot keys on the large side get a salt
+computed from their content (a retried task salts every row the same way),
+and the matching rows on the other side are copied once per salt value.
+Cold keys keep salt 0 and join as usual; with no hot key the join is the
+plain join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SALT = "__aerostar_salt"
+
+# Defaults for batch jobs: a key with at least this share of a table's rows is hot,
+# and its rows are spread over this many salts.
+DEFAULT_MIN_SHARE = 0.002
+DEFAULT_SALTS = 32
+
+
+def hot_key_values(df: DataFrame, keys: list[str], min_share: float = DEFAULT_MIN_SHARE) -> dict[str, list]:
+    """For each column in ``keys``, the non-NULL values held by at least
+    ``min_share`` of the rows (at most ``floor(1 / min_share)`` each).
+
+    One grouping-sets aggregate counts all columns in a single scan, with
+    map-side partial counts; only the hot values are collected.
+    """
+    width = len(keys)
+
+    def gid(i: int) -> int:
+        return (1 << width) - 1 - (1 << (width - 1 - i))
+
+    counts = (df.groupingSets([[F.col(k)] for k in keys], *[F.col(k) for k in keys])
+                .agg(F.count(F.lit(1)).alias("__n"), F.grouping_id().alias("__g")))
+    total = counts.where(F.col("__g") == gid(0)).select(F.sum("__n")).scalar()
+    hot = counts.where(F.col("__n") >= total * F.lit(min_share))
+    bound = int(1 / min_share) * width
+    found: dict[str, list] = {k: [] for k in keys}
+    for row in hot.select("__g", *keys).limit(bound).collect():
+        for i, k in enumerate(keys):
+            if row["__g"] == gid(i) and row[k] is not None:
+                found[k].append(row[k])
+    return found
+
+
+def salted_join(big: DataFrame, small: DataFrame, key: str, hot: list, salts: int = DEFAULT_SALTS,
+                how: str = "inner") -> DataFrame:
+    """``big.join(small, key, how)`` with the rows of the ``hot`` key values
+    spread over ``salts`` tasks; ``hot`` may be any subset of the real hot
+    keys without changing the result."""
+    if not hot:
+        return big.join(small, key, how)
+    is_hot = F.col(key).isin(hot)
+    content = F.xxhash64(*[F.col(c) for c in big.columns])
+    big_salted = big.withColumn(SALT, F.when(is_hot, F.pmod(content, F.lit(salts))).otherwise(F.lit(0)))
+    copies = (F.when(is_hot, F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long")))
+               .otherwise(F.array(F.lit(0).cast("long"))))
+    small_salted = small.withColumn(SALT, F.explode(copies))
+    return big_salted.join(small_salted, [key, SALT], how).drop(SALT)
+
+
+def lookup_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
+                split_hot_keys: bool = True, min_share: float = DEFAULT_MIN_SHARE,
+                salts: int = DEFAULT_SALTS) -> DataFrame:
+    """``big.join(small, key, how)``, salting the keys of ``big`` that hold at
+    least ``min_share`` of its rows when ``split_hot_keys`` is set."""
+    if not split_hot_keys:
+        return big.join(small, key, how)
+    hot = hot_key_values(big, [key], min_share)[key]
+    return salted_join(big, small, key, hot, salts, how)

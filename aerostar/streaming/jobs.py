@@ -103,7 +103,7 @@ def _staged_ticket_stream(tickets_stream: DataFrame, raw: RawTables) -> DataFram
     cleaned = clean(raw).tables
     legs = _materialize(facts.flight_legs(cleaned.flights, cleaned.routes, cleaned.airports, cleaned.airlines))
     passengers = _materialize(cleaned.passengers.select("passid", "age"))
-    return facts.stage_transactions_from_legs(tickets_stream, legs, passengers)
+    return facts.stage_transactions_from_legs(tickets_stream, legs, passengers, split_hot_keys=False)
 
 
 def stream_transaction_fact(tickets_stream: DataFrame, raw: RawTables, paths: StreamPaths,
@@ -143,7 +143,7 @@ def stream_membership_sales_fact(memberships_stream: DataFrame, raw: RawTables,
     with the same upsert-per-micro-batch scheme as the ticket fact."""
     passengers = _materialize(clean(raw).tables.passengers.select("passid", "age"))
     tiers = _materialize(raw.membership_types.select("membershiptypeid", "membershipfee"))
-    staged = facts.stage_memberships(memberships_stream, passengers, tiers)
+    staged = facts.stage_memberships(memberships_stream, passengers, tiers, split_hot_keys=False)
     groups = facts.membership_sales_fact(staged)
     table = VersionedTable(memberships_stream.sparkSession, paths.target, groups.schema)
 
