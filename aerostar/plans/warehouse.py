@@ -147,13 +147,19 @@ def plan_text(df: DataFrame, mode: str = "formatted") -> str:
     return buffer.getvalue()
 
 
+def _discard_rows(rows) -> None:
+    for _ in rows:
+        pass
+
+
 def plan_timings(marts, repeats: int = 1) -> DataFrame:
     """Run reports 3 to 6 with default joins and with sort-merge joins.
 
     Each run writes the report to the ``noop`` sink, so every column is
     computed and nothing is collected; an observation counts the rows. The
-    plan is recorded as ``explain`` shows it, with its join operators
-    counted. Returns one row per report and strategy with the best time.
+    executed adaptive plan is recorded as ``explain`` shows it, with its join
+    operators counted. Returns one row per report and strategy with the best
+    time.
     """
     spark: SparkSession = marts.spark if hasattr(marts, "spark") else None
     results = []
@@ -170,7 +176,12 @@ def plan_timings(marts, repeats: int = 1) -> DataFrame:
                 elapsed = time.perf_counter() - start
                 rows = obs.get["n"]
                 best = elapsed if best is None else min(best, elapsed)
+            # Running the frame's own plan once more makes explain show the
+            # adaptive plan as executed (isFinalPlan=true), not the initial one.
+            df.foreachPartition(_discard_rows)
             tree = plan_text(df, "simple")
+            if "== Final Plan ==" in tree:
+                tree = tree.split("== Final Plan ==", 1)[1].split("== Initial Plan ==", 1)[0]
             results.append((name, strategy or "default", float(best), int(rows),
                             tree.count("SortMergeJoin"), tree.count("BroadcastHashJoin"),
                             tree.count("Exchange hashpartitioning"), plan_text(df)))
