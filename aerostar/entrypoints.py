@@ -416,6 +416,17 @@ def reconcile_l0_l1_transactions(spark: SparkSession, source_dir: str) -> DataFr
                                                   facts.transaction_fact(m.staged_transactions))
 
 
+def ticket_channel_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    from aerostar.plans import analytics
+    return analytics.ticket_channel_monthly_revenue(load_raw_tables(spark, source_dir).tickets)
+
+
+def ticket_sale_lead_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    from aerostar.plans import analytics
+    m = _marts(spark, source_dir)
+    return analytics.ticket_sale_lead_time(m.raw.tickets, m.clean.flights)
+
+
 # -- batch runs ----------------------------------------------------------------------
 
 def build_warehouse(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:

@@ -191,6 +191,50 @@ def reconcile_l0_l1_transactions(l0_transaction_fact: DataFrame, transaction_fac
              mismatched.select("m").scalar().alias("mismatched_groups"))
 
 
+
+def _channel(col: str = "channel") -> F.Column:
+    """Sales channel with spelling variants folded: trimmed and lower case."""
+    return F.lower(F.trim(F.col(col)))
+
+
+def ticket_channel_monthly_revenue(tickets: DataFrame) -> DataFrame:
+    """Per sales channel and sale month (UTC 'YYYYMM'): tickets, refunds
+    (negative amounts), amount paid and average paid per ticket.
+
+    Every stored ticket row counts, repeats included; channel spellings such
+    as 'Web ' and 'web' fold together, and a NULL channel or sale month forms
+    its own group.
+    """
+    rows = tickets.select(_channel().alias("channel"), F.date_format("sold_at", "yyyyMM").alias("sale_month"),
+                          "totalpaid")
+    n = F.count(F.lit(1))
+    return rows.groupBy("channel", "sale_month").agg(
+        n.alias("tickets"),
+        F.count_if(F.col("totalpaid") < 0).alias("refunds"),
+        F.sum("totalpaid").cast("decimal(38,2)").alias("total_paid"),
+        F.try_divide(F.sum("totalpaid").cast("double"), n.cast("double")).alias("avg_paid"))
+
+
+def ticket_sale_lead_time(tickets: DataFrame, flights: DataFrame, split_hot_keys: bool = True) -> DataFrame:
+    """Per sales channel: tickets matched to a cleaned flight with a known
+    date, how many were sold after the flight's day, and the mean, least and
+    greatest number of days from the sale (UTC day) to the flight.
+
+    Popular flights are salted across tasks in the ticket-to-flight join.
+    """
+    from aerostar.operators.skew import lookup_join
+    sold = tickets.select("flightid", _channel().alias("channel"), F.to_date("sold_at").alias("__sold_on"))
+    dated = flights.where(F.col("flightdate").isNotNull()).select("flightid", "flightdate")
+    lead = F.datediff(F.col("flightdate"), F.col("__sold_on"))
+    matched = lookup_join(sold, dated, "flightid", "inner", split_hot_keys).withColumn("__lead", lead)
+    return matched.groupBy("channel").agg(
+        F.count(F.lit(1)).alias("tickets"),
+        F.count_if(F.col("__lead") < 0).alias("sold_after_flight"),
+        F.avg("__lead").alias("avg_lead_days"),
+        F.min("__lead").cast("int").alias("min_lead_days"),
+        F.max("__lead").cast("int").alias("max_lead_days"))
+
+
 # -- SQL statements of the analyses, for checking in another engine ---------------------
 
 _DATES = """,
@@ -339,3 +383,25 @@ SELECT (SELECT count(*) FROM l0_transaction_fact) AS l0_rows,
        (SELECT count(*) FROM cmp WHERE an IS NULL OR bn IS NULL OR an IS DISTINCT FROM bn
             OR ap IS DISTINCT FROM bp OR aa IS DISTINCT FROM ba OR apr IS DISTINCT FROM bpr) AS mismatched_groups
 """
+
+TICKET_CHANNEL_MONTHLY_REVENUE_SQL = """
+SELECT lower(trim(channel)) AS channel, strftime(sold_at, '%Y%m') AS sale_month, count(*) AS tickets,
+       count(*) FILTER (WHERE totalpaid < 0) AS refunds, CAST(sum(totalpaid) AS DECIMAL(38,2)) AS total_paid,
+       CAST(sum(totalpaid) AS DOUBLE) / count(*) AS avg_paid
+FROM tickets
+GROUP BY ALL
+"""
+
+TICKET_SALE_LEAD_TIME_SQL = f"""
+WITH {STAGING_SQL},
+matched AS (
+    SELECT lower(trim(t.channel)) AS channel, date_diff('day', CAST(t.sold_at AS DATE), f.flightdate) AS lead
+    FROM tickets t JOIN clean_flights f ON t.flightid = f.flightid
+    WHERE f.flightdate IS NOT NULL
+)
+SELECT channel, count(*) AS tickets, count(*) FILTER (WHERE lead < 0) AS sold_after_flight,
+       avg(lead) AS avg_lead_days, CAST(min(lead) AS INTEGER) AS min_lead_days,
+       CAST(max(lead) AS INTEGER) AS max_lead_days
+FROM matched
+GROUP BY channel
+"""
