@@ -478,13 +478,12 @@ def stream_clean_flights(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_transaction_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     from aerostar.streaming import jobs
-    from aerostar.streaming.versioned import VersionedTable
     paths = _stream_paths(spark, "stream-transaction-fact")
     raw = load_raw_tables(spark, source_dir)
     query = jobs.stream_transaction_fact(_stream_source(spark, source_dir, "tickets"), raw, paths)
     query.awaitTermination()
     schema = facts.transaction_fact(_marts(spark, source_dir).staged_transactions).schema
-    return VersionedTable(spark, paths.target, schema).read()
+    return jobs.transaction_fact_table(spark, paths.target, schema).read()
 
 
 def stream_l0_transaction_fact(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -497,10 +496,9 @@ def stream_l0_transaction_fact(spark: SparkSession, source_dir: str) -> DataFram
 
 def stream_membership_sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     from aerostar.streaming import jobs
-    from aerostar.streaming.versioned import VersionedTable
     paths = _stream_paths(spark, "stream-membership-sales-fact")
     raw = load_raw_tables(spark, source_dir)
     query = jobs.stream_membership_sales_fact(_stream_source(spark, source_dir, "memberships"), raw, paths)
     query.awaitTermination()
     schema = _marts(spark, source_dir).table("membership_sales_fact").schema
-    return VersionedTable(spark, paths.target, schema).read()
+    return jobs.membership_fact_table(spark, paths.target, schema).read()

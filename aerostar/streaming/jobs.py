@@ -12,7 +12,7 @@ from aerostar.operators.membership import MATCH_FLAG, distinct_keys
 from aerostar.plans import facts
 from aerostar.plans.quality import clean
 from aerostar.sources import RAW_SCHEMAS, RawTables
-from aerostar.streaming.versioned import VersionedTable, upsert
+from aerostar.streaming.upsert import PartitionedUpsertTable
 
 
 @dataclass(frozen=True)
@@ -106,21 +106,30 @@ def _staged_ticket_stream(tickets_stream: DataFrame, raw: RawTables) -> DataFram
     return facts.stage_transactions_from_legs(tickets_stream, legs, passengers, split_hot_keys=False)
 
 
+def transaction_fact_table(spark: SparkSession, target: str, schema) -> PartitionedUpsertTable:
+    """The saved aggregated ticket fact, partitioned by flight year and month
+    ('YYMM' taken from the 'DDMMYY' day key), where new and late tickets land."""
+    day = F.col("flightdateid")
+    month = F.concat(F.substring(day, 5, 2), F.substring(day, 3, 2))
+    return PartitionedUpsertTable(spark, target, schema, facts.TRANSACTION_KEYS, month)
+
+
 def stream_transaction_fact(tickets_stream: DataFrame, raw: RawTables, paths: StreamPaths,
                             trigger_once: bool = True) -> StreamingQuery:
     """Maintain the aggregated ticket fact while tickets arrive.
 
     A streaming aggregate (no watermark: a late ticket still updates its old
-    group) emits the changed groups of each micro-batch, which replace those
-    groups in the saved fact. Progress and aggregate state live in the
-    checkpoint; the saved fact is versioned by micro-batch id.
+    group) emits the changed groups of each micro-batch with their full
+    values; they replace those groups in the saved fact, rewriting only the
+    flight months they fall in. Progress and aggregate state live in the
+    checkpoint; the saved fact records applied micro-batch ids.
     """
     staged = _staged_ticket_stream(tickets_stream, raw)
     groups = facts.transaction_fact(staged)
-    table = VersionedTable(tickets_stream.sparkSession, paths.target, groups.schema)
+    table = transaction_fact_table(tickets_stream.sparkSession, paths.target, groups.schema)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        table.apply(batch_id, lambda base: upsert(base, batch, facts.TRANSACTION_KEYS))
+        table.apply(batch_id, batch)
 
     writer = (groups.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", paths.checkpoint))
@@ -137,18 +146,24 @@ def stream_l0_transaction_fact(tickets_stream: DataFrame, raw: RawTables, paths:
     return _run(writer, trigger_once)
 
 
+def membership_fact_table(spark: SparkSession, target: str, schema) -> PartitionedUpsertTable:
+    """The saved membership sales fact, partitioned by join year."""
+    year = F.substring(F.col("joindateid"), 1, 4)
+    return PartitionedUpsertTable(spark, target, schema, facts.MEMBERSHIP_KEYS, year)
+
+
 def stream_membership_sales_fact(memberships_stream: DataFrame, raw: RawTables, paths: StreamPaths,
                                  trigger_once: bool = True) -> StreamingQuery:
     """Maintain the aggregated membership sales fact while sign-ups arrive,
-    with the same upsert-per-micro-batch scheme as the ticket fact."""
+    with the same partition-wise upsert as the ticket fact."""
     passengers = _materialize(clean(raw).tables.passengers.select("passid", "age"))
     tiers = _materialize(raw.membership_types.select("membershiptypeid", "membershipfee"))
     staged = facts.stage_memberships(memberships_stream, passengers, tiers, split_hot_keys=False)
     groups = facts.membership_sales_fact(staged)
-    table = VersionedTable(memberships_stream.sparkSession, paths.target, groups.schema)
+    table = membership_fact_table(memberships_stream.sparkSession, paths.target, groups.schema)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        table.apply(batch_id, lambda base: upsert(base, batch, facts.MEMBERSHIP_KEYS))
+        table.apply(batch_id, batch)
 
     writer = (groups.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", paths.checkpoint))

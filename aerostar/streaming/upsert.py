@@ -1,0 +1,109 @@
+"""A saved table that micro-batches update in place, partition by partition.
+
+The table is partitioned by a coarse column derived from its key (a month or
+a year), so the groups a micro-batch changes fall in a few partitions. For
+batch ``n``:
+
+1. the new content of each touched partition (its current rows, less the
+   changed groups, plus the changed groups) is written to ``staged/batch=n``;
+2. those partitions of the live table are replaced from the staged copy with
+   dynamic partition overwrite, leaving every other partition untouched;
+3. ``n`` is appended to the commit log ``commits``.
+
+A batch found in the commit log is skipped. A batch replayed after a failure
+reuses its complete staged copy when one exists (so a failure in the middle
+of step 2 loses nothing) and otherwise recomputes it; both give the same
+partitions, because changed groups carry full values, not increments. The
+cost of a batch grows with the partitions it touches, not with the table.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    return cond
+
+
+def upsert(base: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of ``base`` whose key is not in ``updates``, plus ``updates``.
+
+    Keys compare NULL-safely, so a NULL key value forms its own group.
+    """
+    kept = base.join(updates, null_safe_keys(base, updates, keys), "left_anti")
+    return kept.unionByName(updates)
+
+
+class PartitionedUpsertTable:
+    """Upsert target for streaming aggregates (see the module notes).
+
+    ``schema`` is the table's schema, ``keys`` its group key and
+    ``partition`` an expression over the key naming the partition of a row.
+    """
+
+    PART = "part"
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: list[str],
+                 partition: Column):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.keys = keys
+        self.partition = partition
+        self.stored_schema = T.StructType(list(schema.fields) + [T.StructField(self.PART, T.StringType(), True)])
+
+    def _read_or_none(self, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+        try:
+            reader = self.spark.read
+            if schema is not None:
+                reader = reader.schema(schema)
+            df = reader.parquet(path)
+            df.schema
+            return df
+        except Exception:
+            return None
+
+    def committed(self) -> int | None:
+        """The highest committed batch id, or None before the first commit."""
+        commits = self._read_or_none(f"{self.path}/commits")
+        return None if commits is None else commits.agg(F.max("batch_id")).first()[0]
+
+    def _live(self) -> DataFrame | None:
+        return self._read_or_none(f"{self.path}/live", self.stored_schema)
+
+    def read(self) -> DataFrame:
+        """The current table (empty before the first commit)."""
+        live = self._live()
+        if live is None:
+            return self.spark.createDataFrame([], self.schema)
+        return live.select(*self.schema.fieldNames())
+
+    def apply(self, batch_id: int, changes: DataFrame) -> None:
+        """Upsert ``changes`` (full values of changed groups) as batch ``batch_id``."""
+        latest = self.committed()
+        if latest is not None and latest >= batch_id:
+            return
+        staged_path = f"{self.path}/staged/batch={batch_id}"
+        staged = self._read_or_none(staged_path, self.stored_schema)
+        if staged is None:
+            updates = changes.select(*self.schema.fieldNames()).withColumn(self.PART, self.partition)
+            live = self._live()
+            if live is None:
+                new_parts = updates
+            else:
+                touched = updates.select(self.PART).distinct()
+                current = live.join(touched, live[self.PART].eqNullSafe(touched[self.PART]), "left_semi")
+                new_parts = upsert(current, updates, self.keys)
+            new_parts.write.mode("overwrite").parquet(staged_path)
+            staged = self.spark.read.schema(self.stored_schema).parquet(staged_path)
+        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+               .partitionBy(self.PART).parquet(f"{self.path}/live"))
+        (self.spark.createDataFrame([(batch_id,)], "batch_id bigint")
+             .write.mode("append").parquet(f"{self.path}/commits"))

@@ -11,9 +11,9 @@ from aerostar.plans import facts
 from aerostar.plans.marts import SAVED_TABLES, Marts, SavedMarts
 from aerostar.plans.warehouse import build_warehouse, plan_text, rebuild_check, report_frames, run_reports
 from aerostar.sources import load_raw_tables
-from aerostar.streaming.jobs import (StreamPaths, read_stream, stream_l0_transaction_fact,
-                                     stream_membership_sales_fact, stream_transaction_fact)
-from aerostar.streaming.versioned import VersionedTable, upsert
+from aerostar.streaming.jobs import (StreamPaths, membership_fact_table, read_stream, stream_l0_transaction_fact,
+                                     stream_membership_sales_fact, stream_transaction_fact, transaction_fact_table)
+from aerostar.streaming.upsert import PartitionedUpsertTable
 
 
 def _multiset(df):
@@ -86,7 +86,7 @@ def test_ticket_fact_stream_survives_restart(spark, tiny_dir, scratch):
         os.rename(f, os.path.join(arriving, os.path.basename(f)))
     run_available()
     expected = facts.transaction_fact(Marts(raw).staged_transactions)
-    table = VersionedTable(spark, paths.target, expected.schema)
+    table = transaction_fact_table(spark, paths.target, expected.schema)
     assert table.committed() == 3
     assert _multiset(table.read()) == _multiset(expected)
     assert _multiset(spark.read.parquet(l0_paths.target)) == _multiset(Marts(raw).table("l0_transaction_fact"))
@@ -102,19 +102,24 @@ def test_membership_stream_matches_batch_fact(spark, tiny_dir, scratch):
     stream = read_stream(spark, "memberships", arriving, max_files_per_trigger=1)
     stream_membership_sales_fact(stream, raw, paths).awaitTermination()
     expected = Marts(raw).table("membership_sales_fact")
-    assert _multiset(VersionedTable(spark, paths.target, expected.schema).read()) == _multiset(expected)
-
-
-def test_versioned_table_replays_are_harmless(spark, scratch):
-    schema = "k string, v long"
-    table = VersionedTable(spark, scratch, spark.createDataFrame([], schema).schema)
-    first = spark.createDataFrame([("a", 1), (None, 2)], schema)
-    table.apply(0, lambda base: upsert(base, first, ["k"]))
-    second = spark.createDataFrame([(None, 5)], schema)
-    table.apply(1, lambda base: upsert(base, second, ["k"]))
-    # A replay of an already committed batch changes nothing.
-    table.apply(1, lambda base: upsert(base, second.withColumn("v", F.lit(99)), ["k"]))
-    assert sorted((repr(r["k"]), r["v"]) for r in table.read().collect()) == [("'a'", 1), ("None", 5)]
+    assert _multiset(membership_fact_table(spark, paths.target, expected.schema).read()) == _multiset(expected)
+
+
+def test_upsert_table_replays_and_partial_commits_are_harmless(spark, scratch):
+    schema = spark.createDataFrame([], "k string, v long").schema
+    table = PartitionedUpsertTable(spark, scratch, schema, ["k"], F.substring(F.col("k"), 1, 1))
+    table.apply(0, spark.createDataFrame([("a1", 1), ("b1", 2), (None, 3)], schema))
+    table.apply(1, spark.createDataFrame([("a1", 10), (None, 30)], schema))
+    # A replay of a committed batch changes nothing.
+    table.apply(1, spark.createDataFrame([("a1", 99)], schema))
+    assert sorted((repr(r["k"]), r["v"]) for r in table.read().collect()) == [("'a1'", 10), ("'b1'", 2), ("None", 30)]
+    # A batch whose staged copy was written but never committed is finished from that copy.
+    staged = spark.createDataFrame([("a1", 10, "a"), ("a2", 5, "a")], "k string, v long, part string")
+    staged.write.parquet(os.path.join(scratch, "staged", "batch=2"))
+    table.apply(2, spark.createDataFrame([("a2", 5)], schema))
+    assert table.committed() == 2
+    assert sorted((repr(r["k"]), r["v"]) for r in table.read().collect()) == [
+        ("'a1'", 10), ("'a2'", 5), ("'b1'", 2), ("None", 30)]
 
 
 def test_report_row_orders(spark, tiny_dir):
