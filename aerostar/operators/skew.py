@@ -14,6 +14,8 @@ plain join.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,18 +31,20 @@ def hot_key_values(df: DataFrame, keys: list[str], min_share: float = DEFAULT_MI
     """For each column in ``keys``, the non-NULL values held by at least
     ``min_share`` of the rows (at most ``floor(1 / min_share)`` each).
 
-    One grouping-sets aggregate counts all columns in a single scan, with
-    map-side partial counts; only the hot values are collected.
+    The row count (answered from file footers for a plain scan) sets the
+    threshold; one grouping-sets aggregate then counts all columns in a single
+    scan, with map-side partial counts, and only the hot values are collected.
     """
     width = len(keys)
 
     def gid(i: int) -> int:
         return (1 << width) - 1 - (1 << (width - 1 - i))
 
+    total = df.count()
+    threshold = max(1, math.ceil(total * min_share))
     counts = (df.groupingSets([[F.col(k)] for k in keys], *[F.col(k) for k in keys])
                 .agg(F.count(F.lit(1)).alias("__n"), F.grouping_id().alias("__g")))
-    total = counts.where(F.col("__g") == gid(0)).select(F.sum("__n")).scalar()
-    hot = counts.where(F.col("__n") >= total * F.lit(min_share))
+    hot = counts.where(F.col("__n") >= F.lit(threshold))
     bound = int(1 / min_share) * width
     found: dict[str, list] = {k: [] for k in keys}
     for row in hot.select("__g", *keys).limit(bound).collect():

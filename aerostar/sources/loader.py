@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,33 +38,39 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return df
 
 
-@dataclass(frozen=True)
 class RawTables:
-    """The twelve raw operational tables, typed and unchanged."""
-
-    airports: DataFrame
-    airlines: DataFrame
-    aircrafts: DataFrame
-    airline_services: DataFrame
-    provides: DataFrame
-    membership_types: DataFrame
-    promotions: DataFrame
-    passengers: DataFrame
-    routes: DataFrame
-    flights: DataFrame
-    tickets: DataFrame
-    memberships: DataFrame
+    """The twelve raw operational tables, typed and unchanged.
+
+    Tables are given directly or read on first use through ``loader``, so a
+    job reads (and checks) only the tables it needs.
+    """
+
+    def __init__(self, loader: Callable[[str], DataFrame] | None = None, **tables: DataFrame):
+        unknown = set(tables) - set(TABLE_NAMES)
+        if unknown:
+            raise KeyError(f"unknown raw tables: {sorted(unknown)}")
+        self._tables = dict(tables)
+        self._loader = loader
 
     def table(self, name: str) -> DataFrame:
-        return getattr(self, name)
+        if name not in TABLE_NAMES:
+            raise KeyError(f"unknown raw table {name!r}")
+        if name not in self._tables:
+            if self._loader is None:
+                raise KeyError(f"raw table {name!r} was not given")
+            self._tables[name] = self._loader(name)
+        return self._tables[name]
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name in TABLE_NAMES:
+            return self.table(name)
+        raise AttributeError(name)
 
     def items(self):
         return [(name, self.table(name)) for name in TABLE_NAMES]
 
     def replace(self, **tables: DataFrame) -> "RawTables":
-        values = {name: self.table(name) for name in TABLE_NAMES}
-        values.update(tables)
-        return RawTables(**values)
+        return RawTables(self._loader, **{**self._tables, **tables})
 
     def register_views(self, prefix: str = "") -> None:
         """Expose every table to SQL under its own name."""
@@ -74,15 +80,13 @@ class RawTables:
 
 def load_raw_tables(spark: SparkSession, source_dir: str,
                     layout: str = "{dir}/{name}.parquet") -> RawTables:
-    """Load the raw tables stored under ``source_dir``.
+    """The raw tables stored under ``source_dir``, each read on first use.
 
     ``layout`` maps a table name to its path; the default is one Parquet
     file or folder per table.
     """
     base = source_dir.rstrip("/")
-    tables = {name: read_table(spark, layout.format(dir=base, name=name), name)
-              for name in TABLE_NAMES}
-    return RawTables(**tables)
+    return RawTables(lambda name: read_table(spark, layout.format(dir=base, name=name), name))
 
 
 def source_inventory(raw: RawTables) -> DataFrame:
