@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from aerostar.functions import trimmed_length
 from aerostar.operators.membership import flag_not_in, keep_referenced
-from aerostar.operators.tables import union_all
+from aerostar.operators.tables import split_where, union_all
 from aerostar.sources import RawTables
 
 RULE_COLUMN = "__rule"
@@ -120,12 +120,11 @@ class Cleaning:
         return self._tagged[table]
 
     def kept(self, table: str) -> DataFrame:
-        return self._tagged[table].where(F.col(RULE_COLUMN).isNull()).drop(RULE_COLUMN)
+        return split_where(self._tagged[table], F.col(RULE_COLUMN).isNotNull()).kept.drop(RULE_COLUMN)
 
     def rejected(self, table: str, rule: int | None = None) -> DataFrame:
-        tagged = self._tagged[table]
         hit = F.col(RULE_COLUMN).isNotNull() if rule is None else (F.col(RULE_COLUMN) == rule)
-        return tagged.where(hit).drop(RULE_COLUMN)
+        return split_where(self._tagged[table], hit).rejected.drop(RULE_COLUMN)
 
     def rejected_tagged(self, table: str) -> DataFrame:
         """Rejected rows with the rule's order and name."""

@@ -118,7 +118,10 @@ def run_reports(spark: SparkSession, warehouse_dir: str, raw: RawTables | None =
     frames = report_frames(SavedMarts(spark, target))
     counts = []
     for name in REPORT_NAMES:
-        _write(frames[name], f"{target}/reports/{name}")
+        # A report's rows are bounded by its dimensions (airports, months,
+        # countries), and one file keeps the order in which the report sorts
+        # them: a folder of several files is read back largest file first.
+        _write(frames[name].coalesce(1), f"{target}/reports/{name}")
         counts.append((name, spark.read.parquet(f"{target}/reports/{name}").count()))
     return spark.createDataFrame(counts, "report_name string, rows bigint")
 

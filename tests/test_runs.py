@@ -40,6 +40,9 @@ def test_saved_warehouse_gives_same_reports_as_lazy(spark, tiny_dir, scratch):
         assert _multiset(lazy[name]) == _multiset(saved[name]), name
     ran = {r["report_name"]: r["rows"] for r in run_reports(spark, scratch).collect()}
     assert ran == {name: lazy[name].count() for name in lazy}
+    for name in ("report_flight_cube", "report_profit_cube", "report_new_members"):
+        saved_rows = [tuple(r) for r in spark.read.parquet(os.path.join(scratch, "reports", name)).collect()]
+        assert saved_rows == [tuple(r) for r in saved[name].collect()], name
 
 
 def test_rebuild_is_identical(spark, tiny_dir, scratch):
