@@ -1,4 +1,7 @@
-"""Dimensions, facts and reports on hand-built rows."""
+"""Dimensions, facts and reports on hand-built rows.
+
+All rows here (airlines, airports, tickets, passengers, sign-ups) are made up for the tests.
+"""
 
 import datetime
 from decimal import Decimal

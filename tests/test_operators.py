@@ -1,4 +1,7 @@
-"""Row-edit, lookup and cube operators on hand-built rows."""
+"""Row-edit, lookup and cube operators on hand-built rows.
+
+All rows here (airlines, airports, tickets, passengers, sign-ups) are made up for the tests.
+"""
 
 from pyspark.sql import functions as F
 

@@ -1,4 +1,7 @@
-"""Cleaning rules, NOT IN semantics and classifiers on hand-built rows."""
+"""Cleaning rules, NOT IN semantics and classifiers on hand-built rows.
+
+All rows here (airlines, airports, tickets, passengers, sign-ups) are made up for the tests.
+"""
 
 import datetime
 from decimal import Decimal
