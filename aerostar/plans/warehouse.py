@@ -21,6 +21,7 @@ import contextlib
 import io
 import posixpath
 import time
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -53,33 +54,51 @@ def _check_target(raw: RawTables, target_dir: str) -> None:
                 raise ValueError(f"target {target_dir!r} holds a raw table being read ({f})")
 
 
-def build_warehouse(raw: RawTables, target_dir: str) -> DataFrame:
+def _write_all(frames: dict[str, DataFrame], paths: dict[str, str], parallel: int) -> None:
+    """Write independent frames as concurrent Spark jobs (at most ``parallel``
+    at a time), so that small tables do not leave the cluster idle."""
+    if parallel <= 1:
+        for name, df in frames.items():
+            _write(df, paths[name])
+        return
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        for future in [pool.submit(_write, df, paths[name]) for name, df in frames.items()]:
+            future.result()
+
+
+def build_warehouse(raw: RawTables, target_dir: str, parallel: int = 4) -> DataFrame:
     """Clean the raw tables once, then build and save every mart table.
 
     Returns one row per saved mart table with its row count (read from the
     saved files). Earlier versions under ``target_dir`` are replaced; the
-    target must not hold any table being read.
+    target must not hold any table being read. Tables that do not depend on
+    each other are written by up to ``parallel`` concurrent jobs.
     """
     spark = raw.tickets.sparkSession
     target = target_dir.rstrip("/")
     _check_target(raw, target)
     cleaning = clean(raw)
+    first: dict[str, DataFrame] = {}
+    paths: dict[str, str] = {}
     for table in CLEANED_TABLES:
-        _write(cleaning.kept(table), f"{target}/clean/{table}")
-        _write(cleaning.rejected_tagged(table), f"{target}/rejects/{table}")
+        first[f"clean/{table}"] = cleaning.kept(table)
+        first[f"rejects/{table}"] = cleaning.rejected_tagged(table)
+    paths.update({name: f"{target}/{name}" for name in first})
+    _write_all(first, paths, parallel)
+
     cleaned = raw.replace(**{t: spark.read.parquet(f"{target}/clean/{t}") for t in CLEANED_TABLES})
     marts = Marts(raw, cleaning=cleaning, cleaned=cleaned)
     saved = SavedMarts(spark, target)
-    order = ["l0_transaction_fact"] + [t for t in SAVED_TABLES if t != "l0_transaction_fact"]
-    for name in order:
-        if name.startswith("l0_") and name[3:] in L0_COPIED_DIMS:
-            df = saved.table(name[3:])
-        elif name == "transaction_fact":
-            from aerostar.plans.facts import transaction_fact_from_rows
-            df = transaction_fact_from_rows(saved.table("l0_transaction_fact"))
-        else:
-            df = marts.table(name)
-        _write(df, f"{target}/marts/{name}")
+    copies = {f"l0_{t}" for t in L0_COPIED_DIMS}
+    later = copies | {"transaction_fact"}
+    built = {name: marts.table(name) for name in SAVED_TABLES if name not in later}
+    _write_all(built, {name: f"{target}/marts/{name}" for name in built}, parallel)
+
+    from aerostar.plans.facts import transaction_fact_from_rows
+    rolled = {name: saved.table(name[3:]) for name in copies}
+    rolled["transaction_fact"] = transaction_fact_from_rows(saved.table("l0_transaction_fact"))
+    _write_all(rolled, {name: f"{target}/marts/{name}" for name in rolled}, parallel)
+
     counts = [(name, saved.table(name).count()) for name in SAVED_TABLES]
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
