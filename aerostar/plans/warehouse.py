@@ -120,7 +120,8 @@ def report_frames(marts, join_strategy: str | None = None) -> dict[str, DataFram
     }
 
 
-def run_reports(spark: SparkSession, warehouse_dir: str, raw: RawTables | None = None) -> DataFrame:
+def run_reports(spark: SparkSession, warehouse_dir: str, raw: RawTables | None = None,
+                parallel: int = 4) -> DataFrame:
     """Answer the six reports from a saved warehouse and save each result
     under ``<warehouse>/reports/<name>``, sorted as the report orders it.
 
@@ -135,29 +136,31 @@ def run_reports(spark: SparkSession, warehouse_dir: str, raw: RawTables | None =
             raise
         build_warehouse(raw, target)
     frames = report_frames(SavedMarts(spark, target))
-    counts = []
-    for name in REPORT_NAMES:
-        # A report's rows are bounded by its dimensions (airports, months,
-        # countries), and one file keeps the order in which the report sorts
-        # them: a folder of several files is read back largest file first.
-        _write(frames[name].coalesce(1), f"{target}/reports/{name}")
-        counts.append((name, spark.read.parquet(f"{target}/reports/{name}").count()))
+    # A report's rows are bounded by its dimensions (airports, months,
+    # countries), and one file keeps the order in which the report sorts
+    # them: a folder of several files is read back largest file first.
+    _write_all({name: frames[name].coalesce(1) for name in REPORT_NAMES},
+               {name: f"{target}/reports/{name}" for name in REPORT_NAMES}, parallel)
+    counts = [(name, spark.read.parquet(f"{target}/reports/{name}").count()) for name in REPORT_NAMES]
     return spark.createDataFrame(counts, "report_name string, rows bigint")
 
 
-def rebuild_check(raw: RawTables, first_dir: str, second_dir: str) -> DataFrame:
+def rebuild_check(raw: RawTables, first_dir: str, second_dir: str, parallel: int = 4) -> DataFrame:
     """Build the warehouse twice into separate folders and compare each saved
     table as a multiset of rows (NULLs equal, order ignored)."""
     spark = raw.tickets.sparkSession
-    first = build_warehouse(raw, first_dir)
-    build_warehouse(raw, second_dir)
+    first = build_warehouse(raw, first_dir, parallel)
+    build_warehouse(raw, second_dir, parallel)
     a, b = SavedMarts(spark, first_dir), SavedMarts(spark, second_dir)
     rows = {r["table_name"]: r["rows"] for r in first.collect()}
-    out = []
-    for name in SAVED_TABLES:
+
+    def identical(name: str) -> bool:
         x, y = a.table(name), b.table(name)
-        same = x.exceptAll(y).isEmpty() and y.exceptAll(x).isEmpty()
-        out.append((name, rows[name], same))
+        return x.exceptAll(y).isEmpty() and y.exceptAll(x).isEmpty()
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        same = dict(zip(SAVED_TABLES, pool.map(identical, SAVED_TABLES)))
+    out = [(name, rows[name], same[name]) for name in SAVED_TABLES]
     return spark.createDataFrame(out, "table_name string, rows bigint, identical boolean")
 
 
