@@ -158,3 +158,8 @@ def test_scan_reads_only_needed_columns(spark, tiny_dir):
     for line in plan.splitlines():
         if "FileScan parquet" in line and "routes.parquet" in line:
             assert "equipment" not in line and "codeshare" not in line
+
+
+def test_top_k_keeps_only_the_top_rows_per_task_before_shuffling(spark, tiny_dir):
+    plan = plan_text(E.top_city_pairs_by_profit(spark, tiny_dir), "simple")
+    assert "WindowGroupLimit" in plan and "Partial" in plan
