@@ -44,10 +44,11 @@ def hot_key_values(df: DataFrame, keys: list[str], min_share: float = DEFAULT_MI
     threshold = max(1, math.ceil(total * min_share))
     counts = (df.groupingSets([[F.col(k)] for k in keys], *[F.col(k) for k in keys])
                 .agg(F.count(F.lit(1)).alias("__n"), F.grouping_id().alias("__g")))
+    # Each hot value holds at least ``threshold`` rows, so no column can have
+    # more than 1 / min_share of them: the collected list is small by construction.
     hot = counts.where(F.col("__n") >= F.lit(threshold))
-    bound = int(1 / min_share) * width
     found: dict[str, list] = {k: [] for k in keys}
-    for row in hot.select("__g", *keys).limit(bound).collect():
+    for row in hot.select("__g", *keys).collect():
         for i, k in enumerate(keys):
             if row["__g"] == gid(i) and row[k] is not None:
                 found[k].append(row[k])
