@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from aerostar.functions import trimmed_length
 from aerostar.operators.membership import flag_not_in, keep_referenced
+from aerostar.operators.skew import hot_key_values
 from aerostar.operators.tables import split_where, union_all
 from aerostar.sources import RawTables
 
@@ -221,8 +222,9 @@ def clean_cascade(raw: RawTables, materialize=None) -> CascadeResult:
             if child not in counts:
                 counts[child] = current[child].count()
             filtered = current[child]
+            hot = hot_key_values(filtered, [column for _, column, _, _ in refs])
             for _, column, parent, parent_column in refs:
-                filtered = keep_referenced(filtered, column, current[parent], parent_column)
+                filtered = keep_referenced(filtered, column, current[parent], parent_column, hot=hot[column])
             filtered = materialize(filtered)
             n = filtered.count()
             checked[child] = seen
