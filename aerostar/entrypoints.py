@@ -12,11 +12,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerostar.plans import dimensions as dims
-from aerostar.plans import facts, reports
+from aerostar.plans import analytics, facts, kpis, reports
+from aerostar.plans.audits import orphan_reference_audit, repeated_row_audit, source_key_audit
 from aerostar.plans.marts import Marts
+from aerostar.plans import quality, warehouse
 from aerostar.plans.quality import clean
+from aerostar.session import shared_dir
 from aerostar.sources import load_raw_tables, source_inventory
+from aerostar.streaming import jobs
+from aerostar.streaming.jobs import StreamPaths, read_stream
 
 
 def _marts(spark: SparkSession, source_dir: str) -> Marts:
@@ -166,14 +170,9 @@ def fact_l0_membership_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- reports ---------------------------------------------------------------------
 
 def report_top_airport_ages(spark: SparkSession, source_dir: str) -> DataFrame:
-    return run_top_airport_ages(_marts(spark, source_dir))
+    return reports.top_airport_ages_from_marts(_marts(spark, source_dir))
 
 
-def run_top_airport_ages(m, join_strategy: str | None = None, **params) -> DataFrame:
-    return reports.top_airport_ages(m.table("l0_transaction_fact"), m.table("l0_source_airport_dim"),
-                                    m.table("l0_source_city_dim"), m.table("l0_flight_class_dim"),
-                                    join_strategy=join_strategy, **params)
-
 
 def report_top_airport_ages_intended(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _marts(spark, source_dir)
@@ -182,13 +181,8 @@ def report_top_airport_ages_intended(spark: SparkSession, source_dir: str) -> Da
 
 
 def report_new_members(spark: SparkSession, source_dir: str) -> DataFrame:
-    return run_new_members(_marts(spark, source_dir))
-
+    return reports.new_members_from_marts(_marts(spark, source_dir))
 
-def run_new_members(m, join_strategy: str | None = None, **params) -> DataFrame:
-    return reports.new_members(m.table("l0_membership_sales_fact"), m.table("l0_membership_join_date_dim"),
-                               m.table("l0_passenger_dim"), m.table("l0_membership_type_dim"),
-                               join_strategy=join_strategy, **params)
 
 
 def report_new_members_intended(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -197,20 +191,13 @@ def report_new_members_intended(spark: SparkSession, source_dir: str) -> DataFra
                                         m.table("passenger_dim"), m.table("membership_type_dim"))
 
 
-def run_flight_cube(m, join_strategy: str | None = None) -> DataFrame:
-    return reports.flight_cube(m.table("transaction_fact"), m.table("source_airport_dim"),
-                               m.table("destination_airport_dim"), m.table("source_city_dim"),
-                               m.table("destination_city_dim"), m.table("flight_type_dim"),
-                               m.table("flight_class_dim"), m.table("flight_date_dim"),
-                               join_strategy=join_strategy)
-
 
 def report_flight_cube(spark: SparkSession, source_dir: str) -> DataFrame:
-    return run_flight_cube(_marts(spark, source_dir))
+    return reports.flight_cube_from_marts(_marts(spark, source_dir))
 
 
 def report_flight_cube_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    return run_flight_cube(_marts(spark, source_dir), join_strategy="merge")
+    return reports.flight_cube_from_marts(_marts(spark, source_dir), join_strategy="merge")
 
 
 def report_flight_cube_intended(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -219,31 +206,22 @@ def report_flight_cube_intended(spark: SparkSession, source_dir: str) -> DataFra
                                         m.table("flight_class_dim"), m.table("flight_date_dim"))
 
 
-def run_profit_cube(m, join_strategy: str | None = None) -> DataFrame:
-    return reports.profit_cube(m.table("transaction_fact"), m.table("airline_dim"), m.table("source_airport_dim"),
-                               m.table("destination_airport_dim"), join_strategy=join_strategy)
-
 
 def report_profit_cube(spark: SparkSession, source_dir: str) -> DataFrame:
-    return run_profit_cube(_marts(spark, source_dir))
+    return reports.profit_cube_from_marts(_marts(spark, source_dir))
 
 
 def report_profit_cube_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    return run_profit_cube(_marts(spark, source_dir), join_strategy="merge")
-
+    return reports.profit_cube_from_marts(_marts(spark, source_dir), join_strategy="merge")
 
-def run_membership_trend(m, join_strategy: str | None = None, **params) -> DataFrame:
-    return reports.membership_trend(m.table("membership_sales_fact"), m.table("membership_join_date_dim"),
-                                    m.table("membership_type_dim"), m.table("membership_discount_dim"),
-                                    join_strategy=join_strategy, **params)
 
 
 def report_membership_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return run_membership_trend(_marts(spark, source_dir))
+    return reports.membership_trend_from_marts(_marts(spark, source_dir))
 
 
 def report_membership_trend_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    return run_membership_trend(_marts(spark, source_dir), join_strategy="merge")
+    return reports.membership_trend_from_marts(_marts(spark, source_dir), join_strategy="merge")
 
 
 def report_membership_trend_intended(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -252,17 +230,13 @@ def report_membership_trend_intended(spark: SparkSession, source_dir: str) -> Da
                                              m.raw.promotions)
 
 
-def run_city_route_rank(m, join_strategy: str | None = None) -> DataFrame:
-    return reports.city_route_rank(m.table("route_fact"), m.table("destination_city_dim"),
-                                   join_strategy=join_strategy)
-
 
 def report_city_route_rank(spark: SparkSession, source_dir: str) -> DataFrame:
-    return run_city_route_rank(_marts(spark, source_dir))
+    return reports.city_route_rank_from_marts(_marts(spark, source_dir))
 
 
 def report_city_route_rank_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    return run_city_route_rank(_marts(spark, source_dir), join_strategy="merge")
+    return reports.city_route_rank_from_marts(_marts(spark, source_dir), join_strategy="merge")
 
 
 def report_city_route_rank_intended(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -273,70 +247,57 @@ def report_city_route_rank_intended(spark: SparkSession, source_dir: str) -> Dat
 # -- audits and cascading clean ----------------------------------------------------
 
 def audit_source_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    from aerostar.plans.audits import source_key_audit
     return source_key_audit(load_raw_tables(spark, source_dir))
 
 
 def audit_repeated_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    from aerostar.plans.audits import repeated_row_audit
     return repeated_row_audit(load_raw_tables(spark, source_dir))
 
 
 def audit_orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
-    from aerostar.plans.audits import orphan_reference_audit
     return orphan_reference_audit(load_raw_tables(spark, source_dir))
 
 
 def clean_cascade(spark: SparkSession, source_dir: str) -> DataFrame:
-    from aerostar.plans.quality import clean_cascade as cascade
-    return cascade(load_raw_tables(spark, source_dir)).summary
+    return quality.clean_cascade(load_raw_tables(spark, source_dir)).summary
 
 
 # -- headline measures -----------------------------------------------------------
 
 def kpi_avg_total_paid(spark: SparkSession, source_dir: str) -> DataFrame:
-    from aerostar.plans import kpis
     return kpis.avg_total_paid(_marts(spark, source_dir).table("transaction_fact"))
 
 
 def kpi_avg_agent_profit(spark: SparkSession, source_dir: str) -> DataFrame:
-    from aerostar.plans import kpis
     return kpis.avg_agent_profit(_marts(spark, source_dir).table("transaction_fact"))
 
 
 def kpi_avg_passenger_age(spark: SparkSession, source_dir: str) -> DataFrame:
-    from aerostar.plans import kpis
     return kpis.avg_passenger_age(_marts(spark, source_dir).table("transaction_fact"))
 
 
 def kpi_total_routes(spark: SparkSession, source_dir: str) -> DataFrame:
-    from aerostar.plans import kpis
     return kpis.total_routes(_marts(spark, source_dir).table("route_fact"))
 
 
 def kpi_avg_route_distance(spark: SparkSession, source_dir: str) -> DataFrame:
-    from aerostar.plans import kpis
     return kpis.avg_route_distance(_marts(spark, source_dir).table("route_fact"))
 
 
 def kpi_total_service_cost(spark: SparkSession, source_dir: str) -> DataFrame:
-    from aerostar.plans import kpis
     return kpis.total_service_cost(_marts(spark, source_dir).table("route_fact"))
 
 
 def kpi_avg_membership_sale(spark: SparkSession, source_dir: str) -> DataFrame:
-    from aerostar.plans import kpis
     return kpis.avg_membership_sale(_marts(spark, source_dir).table("membership_sales_fact"))
 
 
 def kpi_headline(spark: SparkSession, source_dir: str) -> DataFrame:
-    from aerostar.plans import kpis
     m = _marts(spark, source_dir)
     return kpis.headline(m.table("transaction_fact"), m.table("route_fact"), m.table("membership_sales_fact"))
 
 
 def kpi_monthly_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
-    from aerostar.plans import kpis
     m = _marts(spark, source_dir)
     return kpis.monthly_dashboard(m.table("l0_transaction_fact"), m.table("l0_flight_date_dim"))
 
@@ -344,33 +305,28 @@ def kpi_monthly_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- analyses ------------------------------------------------------------------------
 
 def discount_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
-    from aerostar.plans import analytics
     m = _marts(spark, source_dir)
     return analytics.discount_as_of(m.raw.memberships, m.table("membership_discount_dim"))
 
 
 def allocate_by_service(spark: SparkSession, source_dir: str) -> DataFrame:
-    from aerostar.plans import analytics
     m = _marts(spark, source_dir)
     return analytics.allocate_by_service(m.table("transaction_fact"), m.table("airline_dim"),
                                          m.table("airline_service_bridge"))
 
 
 def airline_monthly_profit_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    from aerostar.plans import analytics
     m = _marts(spark, source_dir)
     return analytics.airline_monthly_profit_trend(m.table("l0_transaction_fact"), m.table("l0_flight_date_dim"))
 
 
 def top_city_pairs_by_profit(spark: SparkSession, source_dir: str) -> DataFrame:
-    from aerostar.plans import analytics
     m = _marts(spark, source_dir)
     return analytics.top_city_pairs_by_profit(m.table("l0_transaction_fact"), m.table("l0_flight_date_dim"),
                                               m.clean.airports)
 
 
 def membership_net_sales_cube(spark: SparkSession, source_dir: str) -> DataFrame:
-    from aerostar.plans import analytics
     m = _marts(spark, source_dir)
     return analytics.membership_net_sales_cube(m.table("l0_membership_sales_fact"),
                                                m.table("l0_membership_join_date_dim"),
@@ -378,51 +334,43 @@ def membership_net_sales_cube(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def distinct_passengers_by_airline_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    from aerostar.plans import analytics
     m = _marts(spark, source_dir)
     return analytics.distinct_passengers_by_airline_month(m.table("l0_transaction_fact"),
                                                           m.table("l0_flight_date_dim"))
 
 
 def approx_distinct_passengers_by_airline_month(spark: SparkSession, source_dir: str) -> DataFrame:
-    from aerostar.plans import analytics
     m = _marts(spark, source_dir)
     return analytics.approx_distinct_passengers_by_airline_month(m.table("l0_transaction_fact"),
                                                                  m.table("l0_flight_date_dim"))
 
 
 def route_totals_by_country_pair(spark: SparkSession, source_dir: str) -> DataFrame:
-    from aerostar.plans import analytics
     m = _marts(spark, source_dir)
     return analytics.route_totals_by_country_pair(m.table("l0_route_fact"), m.clean.airports)
 
 
 def passenger_band_ticket_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    from aerostar.plans import analytics
     return analytics.passenger_band_ticket_profile(_marts(spark, source_dir).staged_transactions)
 
 
 def service_airline_counts(spark: SparkSession, source_dir: str) -> DataFrame:
-    from aerostar.plans import analytics
     m = _marts(spark, source_dir)
     return analytics.service_airline_counts(m.table("service_dim"), m.table("airline_dim"),
                                             m.table("airline_service_bridge"))
 
 
 def reconcile_l0_l1_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
-    from aerostar.plans import analytics
     m = _marts(spark, source_dir)
     return analytics.reconcile_l0_l1_transactions(m.table("l0_transaction_fact"),
                                                   facts.transaction_fact(m.staged_transactions))
 
 
 def ticket_channel_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
-    from aerostar.plans import analytics
     return analytics.ticket_channel_monthly_revenue(load_raw_tables(spark, source_dir).tickets)
 
 
 def ticket_sale_lead_time(spark: SparkSession, source_dir: str) -> DataFrame:
-    from aerostar.plans import analytics
     m = _marts(spark, source_dir)
     return analytics.ticket_sale_lead_time(m.raw.tickets, m.clean.flights)
 
@@ -430,46 +378,35 @@ def ticket_sale_lead_time(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- batch runs ----------------------------------------------------------------------
 
 def build_warehouse(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    from aerostar.plans.warehouse import build_warehouse as build
-    from aerostar.session import shared_dir
-    return build(load_raw_tables(spark, source_dir), target_dir or shared_dir(spark, "warehouse"))
+    return warehouse.build_warehouse(load_raw_tables(spark, source_dir), target_dir or shared_dir(spark, "warehouse"))
 
 
 def run_reports(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    from aerostar.plans.warehouse import run_reports as run
-    from aerostar.session import shared_dir
-    return run(spark, warehouse_dir or shared_dir(spark, "warehouse"), raw=load_raw_tables(spark, source_dir))
+    return warehouse.run_reports(spark, warehouse_dir or shared_dir(spark, "warehouse"), raw=load_raw_tables(spark, source_dir))
 
 
 def warehouse_rebuild_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    from aerostar.plans.warehouse import rebuild_check
-    from aerostar.session import shared_dir
-    return rebuild_check(load_raw_tables(spark, source_dir), shared_dir(spark, "rebuild-a"),
+    return warehouse.rebuild_check(load_raw_tables(spark, source_dir), shared_dir(spark, "rebuild-a"),
                          shared_dir(spark, "rebuild-b"))
 
 
 def report_plan_timings(spark: SparkSession, source_dir: str) -> DataFrame:
-    from aerostar.plans.warehouse import plan_timings
-    return plan_timings(_marts(spark, source_dir))
+    return warehouse.plan_timings(_marts(spark, source_dir))
 
 
 # -- streams -------------------------------------------------------------------------
 
 def _stream_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    from aerostar.streaming.jobs import read_stream
     base = source_dir.rstrip("/")
     return read_stream(spark, table, f"{base}/{table}.parquet*", base_path=base)
 
 
 def _stream_paths(spark: SparkSession, name: str):
-    from aerostar.session import shared_dir
-    from aerostar.streaming.jobs import StreamPaths
     root = shared_dir(spark, name)
     return StreamPaths(checkpoint=f"{root}/checkpoint", target=f"{root}/table")
 
 
 def stream_clean_flights(spark: SparkSession, source_dir: str) -> DataFrame:
-    from aerostar.streaming import jobs
     paths = _stream_paths(spark, "stream-clean-flights")
     raw = load_raw_tables(spark, source_dir)
     jobs.stream_clean_flights(_stream_source(spark, source_dir, "flights"), raw.aircrafts, paths).awaitTermination()
@@ -477,7 +414,6 @@ def stream_clean_flights(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_transaction_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    from aerostar.streaming import jobs
     paths = _stream_paths(spark, "stream-transaction-fact")
     raw = load_raw_tables(spark, source_dir)
     query = jobs.stream_transaction_fact(_stream_source(spark, source_dir, "tickets"), raw, paths)
@@ -487,7 +423,6 @@ def stream_transaction_fact(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stream_l0_transaction_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    from aerostar.streaming import jobs
     paths = _stream_paths(spark, "stream-l0-transaction-fact")
     raw = load_raw_tables(spark, source_dir)
     jobs.stream_l0_transaction_fact(_stream_source(spark, source_dir, "tickets"), raw, paths).awaitTermination()
@@ -495,7 +430,6 @@ def stream_l0_transaction_fact(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def stream_membership_sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    from aerostar.streaming import jobs
     paths = _stream_paths(spark, "stream-membership-sales-fact")
     raw = load_raw_tables(spark, source_dir)
     query = jobs.stream_membership_sales_fact(_stream_source(spark, source_dir, "memberships"), raw, paths)

@@ -362,6 +362,55 @@ def city_route_rank_intended(l0_route_fact: DataFrame, airports: DataFrame) -> D
         rank_by([F.col("number_incoming_routes").desc()], ["country"]).cast("int").alias("rank_by_country"))
 
 
+# -- the reports over a set of marts ------------------------------------------------
+# ``marts`` is anything with ``table(name)``: lazily built marts or a saved warehouse.
+
+def top_airport_ages_from_marts(marts, join_strategy: str | None = None, **params) -> DataFrame:
+    return top_airport_ages(marts.table("l0_transaction_fact"), marts.table("l0_source_airport_dim"),
+                            marts.table("l0_source_city_dim"), marts.table("l0_flight_class_dim"),
+                            join_strategy=join_strategy, **params)
+
+
+def new_members_from_marts(marts, join_strategy: str | None = None, **params) -> DataFrame:
+    return new_members(marts.table("l0_membership_sales_fact"), marts.table("l0_membership_join_date_dim"),
+                       marts.table("l0_passenger_dim"), marts.table("l0_membership_type_dim"),
+                       join_strategy=join_strategy, **params)
+
+
+def flight_cube_from_marts(marts, join_strategy: str | None = None) -> DataFrame:
+    return flight_cube(marts.table("transaction_fact"), marts.table("source_airport_dim"),
+                       marts.table("destination_airport_dim"), marts.table("source_city_dim"),
+                       marts.table("destination_city_dim"), marts.table("flight_type_dim"),
+                       marts.table("flight_class_dim"), marts.table("flight_date_dim"), join_strategy=join_strategy)
+
+
+def profit_cube_from_marts(marts, join_strategy: str | None = None) -> DataFrame:
+    return profit_cube(marts.table("transaction_fact"), marts.table("airline_dim"),
+                       marts.table("source_airport_dim"), marts.table("destination_airport_dim"),
+                       join_strategy=join_strategy)
+
+
+def membership_trend_from_marts(marts, join_strategy: str | None = None, **params) -> DataFrame:
+    return membership_trend(marts.table("membership_sales_fact"), marts.table("membership_join_date_dim"),
+                            marts.table("membership_type_dim"), marts.table("membership_discount_dim"),
+                            join_strategy=join_strategy, **params)
+
+
+def city_route_rank_from_marts(marts, join_strategy: str | None = None) -> DataFrame:
+    return city_route_rank(marts.table("route_fact"), marts.table("destination_city_dim"),
+                           join_strategy=join_strategy)
+
+
+STANDARD_REPORTS = {
+    "report_top_airport_ages": top_airport_ages_from_marts,
+    "report_new_members": new_members_from_marts,
+    "report_flight_cube": flight_cube_from_marts,
+    "report_profit_cube": profit_cube_from_marts,
+    "report_membership_trend": membership_trend_from_marts,
+    "report_city_route_rank": city_route_rank_from_marts,
+}
+
+
 # -- SQL statements of the reports, for checking in another engine ---------------------
 # Joins are written as the reports state them (city and history rows multiply), which
 # checks the weighted joins above against a plain reading.

@@ -109,15 +109,8 @@ REPORT_NAMES = ("report_top_airport_ages", "report_new_members", "report_flight_
 
 def report_frames(marts, join_strategy: str | None = None) -> dict[str, DataFrame]:
     """The six reports with default parameters over ``marts``."""
-    from aerostar import entrypoints as E
-    return {
-        "report_top_airport_ages": E.run_top_airport_ages(marts, join_strategy),
-        "report_new_members": E.run_new_members(marts, join_strategy),
-        "report_flight_cube": E.run_flight_cube(marts, join_strategy),
-        "report_profit_cube": E.run_profit_cube(marts, join_strategy),
-        "report_membership_trend": E.run_membership_trend(marts, join_strategy),
-        "report_city_route_rank": E.run_city_route_rank(marts, join_strategy),
-    }
+    from aerostar.plans.reports import STANDARD_REPORTS
+    return {name: STANDARD_REPORTS[name](marts, join_strategy) for name in REPORT_NAMES}
 
 
 def run_reports(spark: SparkSession, warehouse_dir: str, raw: RawTables | None = None,
@@ -214,3 +207,60 @@ def plan_timings(marts, repeats: int = 1) -> DataFrame:
     return spark.createDataFrame(results, "report_name string, join_strategy string, seconds double, rows bigint, "
                                           "sort_merge_joins int, broadcast_hash_joins int, "
                                           "shuffle_exchanges int, plan string")
+
+
+# -- SQL statements of the runs' row counts, for checking in another engine -------------
+
+def _saved_table_sources() -> dict[str, str]:
+    """For each saved table, the common table expression (of ``reports.MARTS_SQL``
+    plus the two below) whose rows it holds."""
+    own = {
+        "route_fact": "route_fact", "source_city_dim": "city_dim", "destination_city_dim": "city_dim",
+        "source_country_dim": "city_dim", "destination_country_dim": "city_dim", "airline_dim": "airline_dim",
+        "airline_service_bridge": "provides", "service_dim": "airline_services",
+        "source_airport_dim": "source_airport_dim", "destination_airport_dim": "destination_airport_dim",
+        "flight_type_dim": "flight_type_dim", "flight_class_dim": "flight_class_dim",
+        "flight_date_dim": "flight_date_dim", "transaction_fact": "transaction_fact", "passenger_dim": "passenger_dim",
+        "membership_type_dim": "membership_type_dim", "membership_discount_dim": "membership_discount_dim",
+        "membership_join_date_dim": "membership_join_date_dim", "membership_sales_fact": "membership_sales_fact",
+        "l0_route_fact": "l0_route_fact", "l0_transaction_fact": "l0_transaction_fact",
+        "l0_membership_discount_dim": "l0_discount_rows", "passenger_desc_dim": "passenger_ids",
+        "l0_membership_sales_fact": "l0_membership_sales_fact",
+    }
+    return {name: own.get(name) or own[name[3:]] for name in SAVED_TABLES}
+
+
+def _build_counts_sql(extra_column: str = "") -> str:
+    from aerostar.plans.reports import MARTS_SQL
+    sources = _saved_table_sources()
+    selects = "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, (SELECT count(*) FROM {sources[name]}) AS rows{extra_column}"
+        for name in SAVED_TABLES)
+    return f"""
+WITH {MARTS_SQL},
+l0_discount_rows AS (
+    SELECT m.membershiptypeid FROM memberships m JOIN promotions p ON m.promotion = p.promotionid
+),
+passenger_ids AS (SELECT DISTINCT passid FROM clean_passengers)
+{selects}
+"""
+
+
+WAREHOUSE_TABLE_COUNTS_SQL = _build_counts_sql()
+
+REBUILD_CHECK_SQL = _build_counts_sql(", true AS identical")
+
+
+def _report_counts_sql() -> str:
+    from aerostar.plans import reports
+    statements = {
+        "report_top_airport_ages": reports.TOP_AIRPORT_AGES_SQL, "report_new_members": reports.NEW_MEMBERS_SQL,
+        "report_flight_cube": reports.FLIGHT_CUBE_SQL, "report_profit_cube": reports.PROFIT_CUBE_SQL,
+        "report_membership_trend": reports.MEMBERSHIP_TREND_SQL,
+        "report_city_route_rank": reports.CITY_ROUTE_RANK_SQL,
+    }
+    return "\nUNION ALL\n".join(f"SELECT '{name}' AS report_name, (SELECT count(*) FROM ({statements[name]})) AS rows"
+                               for name in REPORT_NAMES)
+
+
+REPORT_COUNTS_SQL = _report_counts_sql()
