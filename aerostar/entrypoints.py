@@ -366,6 +366,11 @@ def reconcile_l0_l1_transactions(spark: SparkSession, source_dir: str) -> DataFr
                                                   facts.transaction_fact(m.staged_transactions))
 
 
+def airport_hub_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _marts(spark, source_dir)
+    return analytics.airport_hub_ranking(m.table("l0_route_fact"), m.clean.airports)
+
+
 def ticket_channel_monthly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.ticket_channel_monthly_revenue(load_raw_tables(spark, source_dir).tickets)
 
