@@ -3,9 +3,9 @@
 A single key (a group-booking passenger, a popular flight) may hold a large
 share of a fact's rows, and a plain shuffle join sends all rows of a key to
 one task. Here the hot keys are found first by one distributed count per
-table; a key is hot when it holds at least ``min_share`` of the rows, so
-there are at most ``1 / min_share`` of them and only that bounded list of
-values reaches the driver. Rows of hot keys on the large side get a salt
+table; a key is hot when it holds at least ``min_share`` of the rows (and
+enough rows to matter for one task), so there are at most ``1 / min_share``
+of them and only that bounded list of values reaches the driver. Rows of hot keys on the large side get a salt
 computed from their content (a retried task salts every row the same way),
 and the matching rows on the other side are copied once per salt value.
 Cold keys keep salt 0 and join as usual; with no hot key the join is the
@@ -21,15 +21,20 @@ from pyspark.sql import functions as F
 
 SALT = "__aerostar_salt"
 
-# Defaults for batch jobs: a key with at least this share of a table's rows is hot,
-# and its rows are spread over this many salts.
+# Defaults for batch jobs: a key holding at least this share of a table's rows, and at
+# least this many rows (fewer never overload one task), is hot; its rows are spread
+# over this many salts.
 DEFAULT_MIN_SHARE = 0.002
+DEFAULT_MIN_ROWS = 1_000_000
 DEFAULT_SALTS = 32
 
 
-def hot_key_values(df: DataFrame, keys: list[str], min_share: float = DEFAULT_MIN_SHARE) -> dict[str, list]:
+def hot_key_values(df: DataFrame, keys: list[str], min_share: float = DEFAULT_MIN_SHARE,
+                   min_rows: int = DEFAULT_MIN_ROWS) -> dict[str, list]:
     """For each column in ``keys``, the non-NULL values held by at least
-    ``min_share`` of the rows (at most ``floor(1 / min_share)`` each).
+    ``min_share`` of the rows and by at least ``min_rows`` rows (at most
+    ``floor(1 / min_share)`` values each). A table with fewer than
+    ``min_rows`` rows has no hot value and costs only its row count.
 
     The row count (answered from file footers for a plain scan) sets the
     threshold; one grouping-sets aggregate then counts all columns in a single
@@ -41,7 +46,9 @@ def hot_key_values(df: DataFrame, keys: list[str], min_share: float = DEFAULT_MI
         return (1 << width) - 1 - (1 << (width - 1 - i))
 
     total = df.count()
-    threshold = max(1, math.ceil(total * min_share))
+    threshold = max(1, math.ceil(total * min_share), min_rows)
+    if total < threshold:
+        return {k: [] for k in keys}
     counts = (df.groupingSets([[F.col(k)] for k in keys], *[F.col(k) for k in keys])
                 .agg(F.count(F.lit(1)).alias("__n"), F.grouping_id().alias("__g")))
     # Each hot value holds at least ``threshold`` rows, so no column can have
@@ -73,10 +80,10 @@ def salted_join(big: DataFrame, small: DataFrame, key: str, hot: list, salts: in
 
 def lookup_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
                 split_hot_keys: bool = True, min_share: float = DEFAULT_MIN_SHARE,
-                salts: int = DEFAULT_SALTS) -> DataFrame:
-    """``big.join(small, key, how)``, salting the keys of ``big`` that hold at
-    least ``min_share`` of its rows when ``split_hot_keys`` is set."""
+                salts: int = DEFAULT_SALTS, min_rows: int = DEFAULT_MIN_ROWS) -> DataFrame:
+    """``big.join(small, key, how)``, salting the hot keys of ``big`` (see
+    ``hot_key_values``) when ``split_hot_keys`` is set."""
     if not split_hot_keys:
         return big.join(small, key, how)
-    hot = hot_key_values(big, [key], min_share)[key]
+    hot = hot_key_values(big, [key], min_share, min_rows)[key]
     return salted_join(big, small, key, hot, salts, how)

@@ -56,13 +56,15 @@ def stage_transactions(tickets: DataFrame, flights: DataFrame, routes: DataFrame
     return stage_transactions_from_legs(tickets, legs, passengers)
 
 
-# A key holding at least this share of all tickets is spread over SKEW_SALTS tasks.
+# A key holding at least this share of all tickets, and at least SKEW_MIN_ROWS of
+# them, is spread over SKEW_SALTS tasks.
 SKEW_MIN_SHARE = 0.002
+SKEW_MIN_ROWS = 1_000_000
 SKEW_SALTS = 32
 
 
 def stage_transactions_from_legs(tickets: DataFrame, legs: DataFrame, passengers: DataFrame,
-                                 split_hot_keys: bool = True) -> DataFrame:
+                                 split_hot_keys: bool = True, hot_key_min_rows: int = SKEW_MIN_ROWS) -> DataFrame:
     """Ticket staging from prepared flight legs (see ``flight_legs``).
 
     With ``split_hot_keys`` (batch runs), flights and passengers holding a
@@ -73,7 +75,7 @@ def stage_transactions_from_legs(tickets: DataFrame, legs: DataFrame, passengers
     rows = tickets.select("flightid", "passid", "totalpaid")
     people = passengers.select("passid", "age")
     if split_hot_keys:
-        hot = hot_key_values(rows, ["flightid", "passid"], SKEW_MIN_SHARE)
+        hot = hot_key_values(rows, ["flightid", "passid"], SKEW_MIN_SHARE, hot_key_min_rows)
         joined = salted_join(rows, legs, "flightid", hot["flightid"], SKEW_SALTS)
         joined = salted_join(joined, people, "passid", hot["passid"], SKEW_SALTS)
     else:

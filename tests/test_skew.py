@@ -44,8 +44,10 @@ def _largest_task_share(df):
 
 def test_hot_keys_are_bounded_by_share(spark):
     tickets = _tickets(spark, 30_000)
-    assert hot_key_values(tickets, ["passid", "flightid"], 0.01) == {"passid": [0], "flightid": []}
-    assert hot_key_values(tickets, ["passid"], 0.5) == {"passid": []}
+    assert hot_key_values(tickets, ["passid", "flightid"], 0.01, min_rows=1) == {"passid": [0], "flightid": []}
+    assert hot_key_values(tickets, ["passid"], 0.5, min_rows=1) == {"passid": []}
+    # Below the row floor nothing is hot, whatever the share.
+    assert hot_key_values(tickets, ["passid"], 0.01) == {"passid": []}
 
 
 def test_salted_join_spreads_the_hot_passenger(spark):
@@ -55,8 +57,8 @@ def test_salted_join_spreads_the_hot_passenger(spark):
         tickets = _tickets(spark, n)
         passengers = spark.range(n).select(F.col("id").alias("passid"), F.lit(30).cast("long").alias("age"))
         plain = tickets.join(passengers, "passid")
-        salted = salted_join(tickets, passengers, "passid", hot_key_values(tickets, ["passid"], 0.01)["passid"],
-                             salts=32)
+        hot = hot_key_values(tickets, ["passid"], 0.01, min_rows=1)["passid"]
+        salted = salted_join(tickets, passengers, "passid", hot, salts=32)
         plain_share, plain_rows = _largest_task_share(plain)
         salted_share, salted_rows = _largest_task_share(salted)
         assert plain_rows == salted_rows == n
@@ -79,7 +81,7 @@ def test_ticket_staging_spreads_hot_passenger_and_flight(spark):
             F.lit(2).cast("long").alias("destairportid"), F.lit(3).cast("long").alias("airlineid"),
             F.lit("A").alias("sourcecountry"), F.lit("B").alias("destcountry"))
         passengers = spark.range(n).select(F.col("id").alias("passid"), F.lit(30).cast("long").alias("age"))
-        staged = facts.stage_transactions_from_legs(tickets, legs, passengers)
+        staged = facts.stage_transactions_from_legs(tickets, legs, passengers, hot_key_min_rows=1)
         share, rows = _largest_task_share(staged)
         assert rows == n
         assert share < 0.15
