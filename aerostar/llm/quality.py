@@ -34,7 +34,7 @@ def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     at, owners = [], []
     index = words.indices.to_numpy()
     for salt, names in enumerate((words.dictionary, shapes(words.dictionary))):
-        known = pd.util.hash_array(np.asarray(names.to_pylist(), dtype=object), categorize=False)
+        known = pd.util.hash_array(names.to_numpy(zero_copy_only=False), categorize=False)
         hashes = known[index] if len(index) else np.zeros(0, np.uint64)
         for size in (1, 2):
             found, owner = shingles(hashes, counts, size)

@@ -7,12 +7,22 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostar.llm import bpe, quality, toxicity
+from aerostar.llm import bpe, mixing, quality, toxicity
+from aerostar.llm.boilerplate import without_boilerplate
+from aerostar.llm.near_duplicates import near_duplicates
+from aerostar.llm.near_vectors import near_vectors
+from aerostar.llm.personal_data import KINDS, personal_data
+from aerostar.llm.url_filter import host, judge, path
 
 TOKENIZER = "word_bpe_49k.json"
 QUALITY_CUT = 0.5
 TOXICITY_CUT = 0.7
 
+# The tree of a training mix: kinds of sites, their languages and the sites themselves.
+REFERENCE_SITES = ["src1", "src2", "src3", "src4"]
+LEVELS = {"domain": F.when(F.col("source").isin(REFERENCE_SITES), "reference").otherwise("web"), "lang": F.col("lang"), "source": F.col("source")}
+WEIGHTS = {"domain": {"reference": 0.2, "web": 0.8}, "lang": {"en": 0.6, "de": 0.15, "fr": 0.15, "es": 0.1}}
+
 
 def read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{table}.parquet")
@@ -40,21 +50,71 @@ def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judged(docs, toxicity.score(F.col("text"), weights, letters, spark), TOXICITY_CUT)
 
 
+def quality_weights(docs: DataFrame, sf_dir: str):
+    return quality.fit(docs.select(F.col("doc_id").alias("id"), "text"), known_labels(docs.sparkSession, sf_dir, "quality"))
+
+
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's quality by its hashed word n-grams."""
     docs = read(spark, sf_dir, "documents")
-    return judged(docs, quality.score(F.col("text"), quality_weights(spark, sf_dir), spark), QUALITY_CUT)
+    return judged(docs, quality.score(F.col("text"), quality_weights(docs, sf_dir), spark), QUALITY_CUT)
 
 
-def quality_weights(spark: SparkSession, sf_dir: str):
-    docs = read(spark, sf_dir, "documents").select(F.col("doc_id").alias("id"), "text")
-    return quality.fit(docs, known_labels(spark, sf_dir, "quality"))
+def tokenizer(spark: SparkSession) -> bpe.Tokenizer:
+    return bpe.Tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
 
 
 def tokenized_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's token ids and their decoding, as digests."""
-    tokens = bpe.Tokenizer(spark, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    tokens = tokenizer(spark)
     ids = read(spark, sf_dir, "documents").select("doc_id", tokens.encode(F.col("text")).alias("ids"))
     return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                       F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                       F.sha2(tokens.spell(F.col("ids")), 256).alias("decoded_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document with the smallest id of its near duplicates; that one is kept."""
+    found = near_duplicates(read(spark, sf_dir, "documents"))
+    return found.select("doc_id", F.col("component").alias("component_id"), (F.col("doc_id") == F.col("component")).alias("kept"))
+
+
+def documents_without_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the lines that its source repeats on many documents."""
+    return without_boilerplate(read(spark, sf_dir, "documents"))
+
+
+def mixed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """As many tokens as the documents hold, dealt to sites and languages by their target weights."""
+    docs = read(spark, sf_dir, "documents")
+    supply = docs.agg(F.sum(mixing.tokens(F.col("text")))).first()[0] or 0
+    return mixing.mix(docs, LEVELS, WEIGHTS, budget=supply).select("doc_id", "lang", "source", "epoch", mixing.tokens(F.col("text")).alias("tokens"))
+
+
+ALLOWED_SITES = ["org/", "com/fr/"]
+BLOCKED_SITES = ["example.org/es/", "example.org/en/1", "com/de/"]
+# Marks that machine-made filler puts after its words.
+UNWANTED_SITES = r"(^|[.-])(casino|bets|pills|adult|spam|ads)([.-]|$)"
+FILLER = r"(\*\*\*|%%%|###|\$\$\$).*(\*\*\*|%%%|###|\$\$\$)"
+
+
+def judged_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every page's verdict: by the site rules, else by the list of addresses on unwanted sites or that served filler."""
+    pages = read(spark, sf_dir, "pages")
+    listed = pages.where(host(F.col("url")).rlike(UNWANTED_SITES) | F.col("html").rlike(FILLER)).select(host(F.col("url")).alias("host"), path(F.col("url")).alias("path"))
+    return judge(pages, listed, ALLOWED_SITES, BLOCKED_SITES)
+
+
+def documents_with_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's counts and places of personal data."""
+    found = personal_data(read(spark, sf_dir, "documents"))
+    listing = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, KINDS),
+                        F.sha2(listing("base"), 256).alias("base_sha256"), listing("spans").alias("spans"))
+
+
+def linked_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding with its number of near copies; the smallest id of each class is kept."""
+    found = near_vectors(read(spark, sf_dir, "embeddings"))
+    return found.select("vec_id", "n_links", F.col("component").alias("component_id"), (F.col("vec_id") == F.col("component")).alias("kept"))

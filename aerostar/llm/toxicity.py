@@ -106,7 +106,7 @@ def restore(texts: pa.Array, decoded: Callable[[str], str]) -> tuple[pa.Array, n
     split = pc.utf8_split_whitespace(pc.utf8_lower(texts))
     owner = np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy(zero_copy_only=False))
     words = split.flatten().dictionary_encode()
-    index, known = words.indices.to_numpy().copy(), words.dictionary.to_pylist()
+    index, known = words.indices.to_numpy().copy(), words.dictionary.to_numpy(zero_copy_only=False).tolist()
     for i in np.flatnonzero(pc.match_substring_regex(words.dictionary, SUSPICIOUS).to_numpy(zero_copy_only=False)):
         core = known[i].rstrip("!?.,;:")
         if len(core) <= LONGEST_RUN:
@@ -140,7 +140,7 @@ def stems(words: pa.Array, index: np.ndarray, owner: np.ndarray) -> tuple[np.nda
     keys = []
     for salt, size in enumerate((None, *PREFIXES)):
         spelled = names if size is None else pc.utf8_slice_codeunits(names, 0, size)
-        known = pd.util.hash_array(np.asarray(spelled.to_pylist(), dtype=object), categorize=False)
+        known = pd.util.hash_array(spelled.to_numpy(zero_copy_only=False), categorize=False)
         at = (mix(known + np.uint64(salt)) >> np.uint64(64 - linear.BITS)).astype(np.int64)
         keys.append((owner << linear.BITS) + at[place])
     keys = distinct(np.concatenate(keys))
@@ -182,7 +182,7 @@ def restored(text: Column, model: np.ndarray) -> Column:
         decoded, out = functools.lru_cache(100_000)(lambda run: decode(run, model)), []
         for part in slices(texts):
             words, index, owner = restore(part, decoded)
-            ends, spelled = np.searchsorted(owner, np.arange(len(part) + 1)), np.asarray(words.to_pylist(), dtype=object)[index]
+            ends, spelled = np.searchsorted(owner, np.arange(len(part) + 1)), words.to_numpy(zero_copy_only=False)[index]
             out += [" ".join(filter(None, spelled[a:b])) for a, b in zip(ends, ends[1:])]
         return pa.array(out, pa.string())
 

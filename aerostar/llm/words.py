@@ -44,7 +44,7 @@ def word_hashes(texts: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.nda
     split = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(pc.utf8_lower(texts) if lower else texts))
     counts = pc.list_value_length(split).to_numpy(zero_copy_only=False).astype(np.int64)
     words = split.flatten().dictionary_encode()
-    known = pd.util.hash_array(np.asarray(words.dictionary.to_pylist(), dtype=object), categorize=False)
+    known = pd.util.hash_array(words.dictionary.to_numpy(zero_copy_only=False), categorize=False)
     hashes = known[words.indices.to_numpy()] if len(words) else np.zeros(0, np.uint64)
     empty = pc.equal(pc.utf8_trim_whitespace(texts), "").to_numpy(zero_copy_only=False)
     if empty.any():  # the split of an empty text is one empty word
