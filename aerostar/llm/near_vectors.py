@@ -14,7 +14,6 @@ one by one.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerostar.llm.components import components
+from aerostar.llm.grouped import groups
 from aerostar.llm.lineage import cut
 from aerostar.llm.words import MIX, mix
 
@@ -145,27 +145,18 @@ def near_vectors(vectors: DataFrame, id_column: str = "vec_id", embedding: str =
     group = ["cell", "kind", "low", "high"]
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: pa.Table | None = None
-        for batch in chain(batches, [None]):
-            table = held if batch is None else pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
-            if table is None or not table.num_rows:
-                continue
-            table = table.combine_chunks()
-            keys = np.stack([table[c].to_numpy() for c in group])
-            edges = np.concatenate([[0], np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(0)) + 1, [table.num_rows]])
-            whole = len(edges) - 1 if batch is None else len(edges) - 2  # the last group may go on
-            found = []
-            for a, b in zip(edges[:whole], edges[1:whole + 1]):
-                if b - a > 1:
-                    part = table.slice(a, b - a)
-                    numbers = lambda c: part[c].combine_chunks().flatten().to_numpy().reshape(b - a, -1)
-                    places = numbers("cells")
-                    found.append(compare(keys[0, a], part["id"].to_numpy(), part["times"].to_numpy(), numbers("v").astype(np.float64),
-                                         places[:, :TABLES], places[:, TABLES:], part["block"].to_numpy(), keys[2, a] != keys[3, a], cosine))
-            held = table.slice(edges[whole])
-            if found:
-                ids, links, roots = map(np.concatenate, zip(*found))
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(links), pa.array(roots)], ["id", "links", "root"])
+        found, rows = [], 0
+        for (cell, _, low, high), part in groups(batches, group):
+            numbers = lambda c: part[c].combine_chunks().flatten().to_numpy().reshape(part.num_rows, -1)
+            places = numbers("cells")
+            found.append(compare(cell, part["id"].to_numpy(), part["times"].to_numpy(), numbers("v").astype(np.float64),
+                                 places[:, :TABLES], places[:, TABLES:], part["block"].to_numpy(), low != high, cosine))
+            rows += len(found[-1][0])
+            if rows > 50_000:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["id", "links", "root"])
+                found, rows = [], 0
+        if found:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], ["id", "links", "root"])
 
     met = cut(spread.select(*group, "id", "times", "v", "cells", "block").repartition(*group).sortWithinPartitions(*group)
               .mapInArrow(linked, "id long, links long, root long"))
