@@ -17,7 +17,7 @@ from aerostar.plans.audits import orphan_reference_audit, repeated_row_audit, so
 from aerostar.plans.marts import Marts
 from aerostar.plans import quality, warehouse
 from aerostar.plans.quality import clean
-from aerostar.session import shared_dir
+from aerostar.session import lasting_dir, shared_dir
 from aerostar.sources import load_raw_tables, source_inventory
 from aerostar.streaming import jobs
 from aerostar.streaming.jobs import StreamPaths, read_stream
@@ -387,7 +387,7 @@ def build_warehouse(spark: SparkSession, source_dir: str, target_dir: str | None
 
 
 def run_reports(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    return warehouse.run_reports(spark, warehouse_dir or shared_dir(spark, "warehouse"), raw=load_raw_tables(spark, source_dir))
+    return warehouse.run_reports(spark, warehouse_dir or lasting_dir(spark, "warehouse", source_dir), raw=load_raw_tables(spark, source_dir))
 
 
 def warehouse_rebuild_check(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -401,43 +401,45 @@ def report_plan_timings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- streams -------------------------------------------------------------------------
 
+# A backlog is worked off in micro-batches of so many files.
+FILES_PER_BATCH = 64
+
+
 def _stream_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     base = source_dir.rstrip("/")
-    return read_stream(spark, table, f"{base}/{table}.parquet*", base_path=base)
+    # The brackets make the table's own file or folder a pattern, which a stream may read.
+    return read_stream(spark, table, f"{base}/{table}.parque[t]", base_path=base, max_files_per_trigger=FILES_PER_BATCH)
 
 
-def _stream_paths(spark: SparkSession, name: str):
-    root = shared_dir(spark, name)
+def _stream_paths(spark: SparkSession, name: str, source_dir: str) -> StreamPaths:
+    """The same folders on every call, so that a stream goes on where it stopped."""
+    root = lasting_dir(spark, name, source_dir)
     return StreamPaths(checkpoint=f"{root}/checkpoint", target=f"{root}/table")
 
 
 def stream_clean_flights(spark: SparkSession, source_dir: str) -> DataFrame:
-    paths = _stream_paths(spark, "stream-clean-flights")
+    paths = _stream_paths(spark, "stream-clean-flights", source_dir)
     raw = load_raw_tables(spark, source_dir)
     jobs.stream_clean_flights(_stream_source(spark, source_dir, "flights"), raw.aircrafts, paths).awaitTermination()
     return jobs.read_clean_flights(spark, paths.target)
 
 
 def stream_transaction_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    paths = _stream_paths(spark, "stream-transaction-fact")
+    paths = _stream_paths(spark, "stream-transaction-fact", source_dir)
     raw = load_raw_tables(spark, source_dir)
-    query = jobs.stream_transaction_fact(_stream_source(spark, source_dir, "tickets"), raw, paths)
-    query.awaitTermination()
-    schema = facts.transaction_fact(_marts(spark, source_dir).staged_transactions).schema
-    return jobs.transaction_fact_table(spark, paths.target, schema).read()
+    jobs.stream_transaction_fact(_stream_source(spark, source_dir, "tickets"), raw, paths).awaitTermination()
+    return jobs.read_summed(spark, paths.target, facts.TRANSACTION_KEYS)
 
 
 def stream_l0_transaction_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    paths = _stream_paths(spark, "stream-l0-transaction-fact")
+    paths = _stream_paths(spark, "stream-l0-transaction-fact", source_dir)
     raw = load_raw_tables(spark, source_dir)
     jobs.stream_l0_transaction_fact(_stream_source(spark, source_dir, "tickets"), raw, paths).awaitTermination()
-    return spark.read.parquet(paths.target)
+    return jobs.read_rows(spark, paths.target)
 
 
 def stream_membership_sales_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    paths = _stream_paths(spark, "stream-membership-sales-fact")
+    paths = _stream_paths(spark, "stream-membership-sales-fact", source_dir)
     raw = load_raw_tables(spark, source_dir)
-    query = jobs.stream_membership_sales_fact(_stream_source(spark, source_dir, "memberships"), raw, paths)
-    query.awaitTermination()
-    schema = _marts(spark, source_dir).table("membership_sales_fact").schema
-    return jobs.membership_fact_table(spark, paths.target, schema).read()
+    jobs.stream_membership_sales_fact(_stream_source(spark, source_dir, "memberships"), raw, paths).awaitTermination()
+    return jobs.read_summed(spark, paths.target, facts.MEMBERSHIP_KEYS)

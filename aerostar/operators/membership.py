@@ -69,26 +69,12 @@ def semi_join_keys(child: DataFrame, child_key: str, parent: DataFrame, parent_k
     return child.join(keys, F.col(child_key) == F.col(alias), "left_semi")
 
 
-def keep_referenced(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str,
-                    split_hot_keys: bool = True, hot: list | None = None) -> DataFrame:
+def keep_referenced(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Child rows whose key is NULL or equals some parent key.
 
-    Rows whose non-NULL key matches no parent key are removed. The parent is
-    reduced to distinct keys, so repeated parents neither multiply nor skew
-    the child; child keys holding a large share of the rows are salted
-    (``hot`` may pass hot values already counted).
+    The parent is reduced to distinct keys, so repeated parents neither
+    multiply nor skew the child. Rows with a NULL key stay out of the join,
+    which would send them all to one task.
     """
-    return (match_parent_keys(child, child_key, parent, parent_key, split_hot_keys, hot)
-            .where(F.col(child_key).isNull() | F.col(MATCH_FLAG).isNotNull())
-            .drop(MATCH_FLAG))
-
-
-def match_parent_keys(child: DataFrame, child_key: str, parent: DataFrame, parent_key: str,
-                      split_hot_keys: bool = True, hot: list | None = None) -> DataFrame:
-    """Child rows with ``MATCH_FLAG`` TRUE where the key equals a parent key
-    and NULL otherwise; no child row is dropped or multiplied."""
-    from aerostar.operators.skew import lookup_join, salted_join
-    keys = distinct_keys(parent, parent_key, child_key)
-    if hot is not None:
-        return salted_join(child, keys, child_key, hot, how="left")
-    return lookup_join(child, keys, child_key, "left", split_hot_keys)
+    matched = semi_join_keys(child.where(F.col(child_key).isNotNull()), child_key, parent, parent_key)
+    return matched.unionByName(child.where(F.col(child_key).isNull()))

@@ -197,6 +197,11 @@ def _channel(col: str = "channel") -> F.Column:
     return F.lower(F.trim(F.col(col)))
 
 
+def _utc_day(timestamp: str) -> F.Column:
+    """The UTC day of an instant, whatever the session's time zone is."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / 86400).cast("int"))
+
+
 def ticket_channel_monthly_revenue(tickets: DataFrame) -> DataFrame:
     """Per sales channel and sale month (UTC 'YYYYMM'): tickets, refunds
     (negative amounts), amount paid and average paid per ticket.
@@ -205,7 +210,7 @@ def ticket_channel_monthly_revenue(tickets: DataFrame) -> DataFrame:
     as 'Web ' and 'web' fold together, and a NULL channel or sale month forms
     its own group.
     """
-    rows = tickets.select(_channel().alias("channel"), F.date_format("sold_at", "yyyyMM").alias("sale_month"),
+    rows = tickets.select(_channel().alias("channel"), F.date_format(_utc_day("sold_at"), "yyyyMM").alias("sale_month"),
                           "totalpaid")
     n = F.count(F.lit(1))
     return rows.groupBy("channel", "sale_month").agg(
@@ -215,18 +220,15 @@ def ticket_channel_monthly_revenue(tickets: DataFrame) -> DataFrame:
         F.try_divide(F.sum("totalpaid").cast("double"), n.cast("double")).alias("avg_paid"))
 
 
-def ticket_sale_lead_time(tickets: DataFrame, flights: DataFrame, split_hot_keys: bool = True) -> DataFrame:
+def ticket_sale_lead_time(tickets: DataFrame, flights: DataFrame) -> DataFrame:
     """Per sales channel: tickets matched to a cleaned flight with a known
     date, how many were sold after the flight's day, and the mean, least and
     greatest number of days from the sale (UTC day) to the flight.
-
-    Popular flights are salted across tasks in the ticket-to-flight join.
     """
-    from aerostar.operators.skew import lookup_join
-    sold = tickets.select("flightid", _channel().alias("channel"), F.to_date("sold_at").alias("__sold_on"))
+    sold = tickets.select("flightid", _channel().alias("channel"), _utc_day("sold_at").alias("__sold_on"))
     dated = flights.where(F.col("flightdate").isNotNull()).select("flightid", "flightdate")
     lead = F.datediff(F.col("flightdate"), F.col("__sold_on"))
-    matched = lookup_join(sold, dated, "flightid", "inner", split_hot_keys).withColumn("__lead", lead)
+    matched = sold.join(dated, "flightid").withColumn("__lead", lead)
     return matched.groupBy("channel").agg(
         F.count(F.lit(1)).alias("tickets"),
         F.count_if(F.col("__lead") < 0).alias("sold_after_flight"),
@@ -267,11 +269,6 @@ dates AS (
 history AS (
     SELECT DISTINCT m.membershiptypeid, p.startdate, p.enddate, p.discount
     FROM memberships m JOIN promotions p ON m.promotion = p.promotionid
-),
-airline_dim AS (
-    SELECT al.airlineid, al.name,
-           CASE WHEN count(pr.serviceid) = 0 THEN NULL ELSE 1.0::DOUBLE / count(pr.serviceid) END AS service_weight
-    FROM airlines al JOIN provides pr ON al.airlineid = pr.airlineid GROUP BY al.airlineid, al.name
 )"""
 
 DISCOUNT_AS_OF_SQL = f"""
@@ -283,15 +280,6 @@ SELECT m.passid, m.membershiptypeid, m.joindate, m.promotion,
 FROM memberships m
 """
 
-ALLOCATE_BY_SERVICE_SQL = f"""
-WITH {STAGING_SQL}{_DATES},
-profit AS (SELECT airlineid, sum(agent_profit) AS p FROM transaction_fact GROUP BY airlineid)
-SELECT b.serviceid, sum(CAST(pr.p AS DOUBLE) * a.service_weight) AS allocated_profit
-FROM provides b JOIN airline_dim a ON a.airlineid = b.airlineid JOIN profit pr ON pr.airlineid = b.airlineid
-WHERE b.serviceid IS NOT NULL AND a.service_weight IS NOT NULL AND pr.p IS NOT NULL
-GROUP BY b.serviceid
-"""
-
 AIRLINE_MONTHLY_PROFIT_TREND_SQL = f"""
 WITH {STAGING_SQL}{_DATES},
 monthly AS (
@@ -374,14 +362,6 @@ FROM staged_tickets
 GROUP BY ALL
 """
 
-SERVICE_AIRLINE_COUNTS_SQL = f"""
-WITH {STAGING_SQL}{_DATES}
-SELECT s.serviceid, s.name,
-       (SELECT count(DISTINCT b.airlineid) FROM provides b
-        WHERE b.serviceid = s.serviceid AND b.airlineid IN (SELECT airlineid FROM airline_dim)) AS airlines
-FROM airline_services s
-"""
-
 RECONCILE_L0_L1_TRANSACTIONS_SQL = f"""
 WITH {STAGING_SQL},
 rolled AS (

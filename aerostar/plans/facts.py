@@ -4,9 +4,9 @@ Staging is a lazy join tree; it is never stored. The ticket staging joins
 the large ticket table twice: once to the flight legs (flight, route, both
 airports and airline, themselves joined once per flight) on flightid, and
 once to passengers on passid. Popular flights and the group-booking
-passenger skew those keys; both joins salt the keys that hold a large share
-of the tickets (``aerostar.operators.skew``), so no task receives a whole
-hot key. The airport and airline sides are reference tables of fixed size,
+passenger skew those keys; adaptive execution measures each shuffle and deals
+a crowded partition to as many tasks as its size needs (see
+``aerostar.session``), so no task receives a whole hot key. The airport and airline sides are reference tables of fixed size,
 which the optimizer broadcasts by measured size.
 """
 
@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerostar.functions import age_band, day_key, fare_class, flight_type, month_key
-from aerostar.operators.skew import hot_key_values, lookup_join, salted_join
 from aerostar.plans.quality import CLEANED_TABLES_SQL as _CLEAN
 
 TRANSACTION_KEYS = ["flightdateid", "class_id", "flighttype_id", "sourceairportid", "destairportid", "airlineid"]
@@ -56,30 +55,10 @@ def stage_transactions(tickets: DataFrame, flights: DataFrame, routes: DataFrame
     return stage_transactions_from_legs(tickets, legs, passengers)
 
 
-# A key holding at least this share of all tickets, and at least SKEW_MIN_ROWS of
-# them, is spread over SKEW_SALTS tasks.
-SKEW_MIN_SHARE = 0.002
-SKEW_MIN_ROWS = 1_000_000
-SKEW_SALTS = 32
-
-
-def stage_transactions_from_legs(tickets: DataFrame, legs: DataFrame, passengers: DataFrame,
-                                 split_hot_keys: bool = True, hot_key_min_rows: int = SKEW_MIN_ROWS) -> DataFrame:
-    """Ticket staging from prepared flight legs (see ``flight_legs``).
-
-    With ``split_hot_keys`` (batch runs), flights and passengers holding a
-    large share of the tickets are salted across tasks in both joins; both
-    columns' hot keys come from one aggregate over the ticket scan. Streams
-    leave it off: each micro-batch is small.
-    """
-    rows = tickets.select("flightid", "passid", "totalpaid")
-    people = passengers.select("passid", "age")
-    if split_hot_keys:
-        hot = hot_key_values(rows, ["flightid", "passid"], SKEW_MIN_SHARE, hot_key_min_rows)
-        joined = salted_join(rows, legs, "flightid", hot["flightid"], SKEW_SALTS)
-        joined = salted_join(joined, people, "passid", hot["passid"], SKEW_SALTS)
-    else:
-        joined = rows.join(legs, "flightid", "inner").join(people, "passid", "inner")
+def stage_transactions_from_legs(tickets: DataFrame, legs: DataFrame, passengers: DataFrame) -> DataFrame:
+    """Ticket staging from prepared flight legs (see ``flight_legs``)."""
+    joined = (tickets.select("flightid", "passid", "totalpaid").join(legs, "flightid")
+              .join(passengers.select("passid", "age"), "passid"))
     return joined.select(
         "sourceairportid", "destairportid", day_key("flightdate").alias("flightdateid"),
         "totalpaid", "fare", "sourcecountry", "destcountry", "airlineid", "passid", "flightid", "age",
@@ -87,22 +66,20 @@ def stage_transactions_from_legs(tickets: DataFrame, legs: DataFrame, passengers
         flight_type(F.col("sourcecountry"), F.col("destcountry")).alias("flighttype_id"))
 
 
-def _matched_signups(memberships: DataFrame, passengers: DataFrame, membership_types: DataFrame,
-                     split_hot_keys: bool = True) -> DataFrame:
+def _matched_signups(memberships: DataFrame, passengers: DataFrame, membership_types: DataFrame) -> DataFrame:
     signups = memberships.select("passid", "membershiptypeid", "joindate", "promotion")
-    joined = (lookup_join(signups, passengers.select("passid", "age"), "passid", "inner", split_hot_keys)
+    joined = (signups.join(passengers.select("passid", "age"), "passid")
               .join(membership_types.select("membershiptypeid", "membershipfee"), "membershiptypeid", "inner"))
     return joined.select(month_key("joindate").alias("joindateid"), "age", "membershiptypeid",
                          "membershipfee", "passid", age_band(F.col("age")).alias("passenger_type_id"),
                          "promotion")
 
 
-def stage_memberships(memberships: DataFrame, passengers: DataFrame, membership_types: DataFrame,
-                      split_hot_keys: bool = True) -> DataFrame:
+def stage_memberships(memberships: DataFrame, passengers: DataFrame, membership_types: DataFrame) -> DataFrame:
     """Each sign-up joined to its cleaned passenger and its tier (raw tier
     table, so a tier listed twice doubles its sign-ups), with the month key
     and the passenger's age band. Promoted or not, every match is here."""
-    return _matched_signups(memberships, passengers, membership_types, split_hot_keys).drop("promotion")
+    return _matched_signups(memberships, passengers, membership_types).drop("promotion")
 
 
 def stage_l0_memberships(memberships: DataFrame, passengers: DataFrame, membership_types: DataFrame,

@@ -440,10 +440,6 @@ flight_date_dim AS (
     SELECT strftime(flightdate, '%d%m%y') AS timeid, strftime(flightdate, '%Y') AS flight_year
     FROM (SELECT DISTINCT flightdate FROM clean_flights)
 ),
-airline_dim AS (
-    SELECT al.airlineid, al.name FROM airlines al JOIN provides pr ON al.airlineid = pr.airlineid
-    GROUP BY al.airlineid, al.name
-),
 membership_type_dim AS (SELECT DISTINCT membershiptypeid, membershipname, membershipfee FROM membership_types),
 membership_discount_dim AS (
     SELECT DISTINCT m.membershiptypeid, p.startdate, p.enddate, p.discount
@@ -455,23 +451,6 @@ membership_join_date_dim AS (
     FROM memberships
 )"""
 
-TOP_AIRPORT_AGES_SQL = f"""
-WITH {MARTS_SQL},
-per_airport AS (
-    SELECT a.sourceairportid, sum(t.age) AS p, count(t.passid) AS q
-    FROM source_airport_dim a, city_dim c, l0_transaction_fact t, flight_class_dim fc
-    WHERE a.sourceairportid = t.sourceairportid AND t.class_id = fc.class_id AND a.city = c.city
-      AND c.country = 'Australia' AND fc.class_name = 'Business Class'
-    GROUP BY a.sourceairportid
-)
-SELECT sourceairportid,
-       CAST((20 * p + q) // (2 * q) AS DOUBLE) / 10 AS average_age,
-       CAST(rank() OVER (ORDER BY CAST(p AS DOUBLE) / q DESC NULLS FIRST) AS INTEGER) AS rankage
-FROM per_airport
-ORDER BY CAST(p AS DOUBLE) / q DESC NULLS FIRST, sourceairportid
-LIMIT 3
-"""
-
 TOP_AIRPORT_AGES_INTENDED_SQL = f"""
 WITH {MARTS_SQL},
 per_airport AS (
@@ -489,102 +468,8 @@ ORDER BY CAST(p AS DOUBLE) / q DESC, sourceairportid
 LIMIT 3
 """
 
-NEW_MEMBERS_SQL = f"""
-WITH {MARTS_SQL}
-SELECT mj.month, CAST(sum(ms.passid) AS BIGINT) AS newly_joined_member
-FROM membership_join_date_dim mj, l0_membership_sales_fact ms, passenger_dim p, membership_type_dim mt
-WHERE mj.joindateid = ms.joindateid AND p.pass_type_id = ms.passenger_type_id
-  AND ms.membershiptypeid = mt.membershiptypeid AND mt.membershipname = 'Gold'
-  AND p.pass_type_desc = 'Adult' AND CAST(mj.year AS INTEGER) = 2013
-GROUP BY mj.month
-ORDER BY sum(ms.passid), mj.month
-"""
-
-NEW_MEMBERS_INTENDED_SQL = f"""
-WITH {MARTS_SQL}
-SELECT mj.month, CAST(sum(ms.total_number_of_members) AS BIGINT) AS newly_joined_member
-FROM membership_join_date_dim mj, membership_sales_fact ms, passenger_dim p, membership_type_dim mt
-WHERE mj.joindateid = ms.joindateid AND p.pass_type_id = ms.passenger_type_id
-  AND ms.membershiptypeid = mt.membershiptypeid AND mt.membershipname = 'Gold'
-  AND p.pass_type_desc = 'Adult' AND CAST(mj.year AS INTEGER) = 2013
-GROUP BY mj.month
-ORDER BY mj.month
-"""
-
-_FLIGHT_CUBE_SELECT = """
-SELECT fd.flight_year,
-       CASE WHEN GROUPING(ft.typename) = 1 THEN 'ANY Types' ELSE ft.typename END AS flight_type,
-       CASE WHEN GROUPING(fc.class_name) = 1 THEN 'ANY Classes' ELSE fc.class_name END AS flight_class,
-       CASE WHEN GROUPING(sc_country) = 1 THEN 'Any Country' ELSE sc_country END AS sourcecountry,
-       CASE WHEN GROUPING(dc_country) = 1 THEN 'Any Country' ELSE dc_country END AS destinationcountry,
-       CAST(sum(t.total_number_of_transactions) AS BIGINT) AS number_of_transactions,
-       CAST(sign(sum(t.agent_profit)) * ((2 * abs(CAST(sum(t.agent_profit) * 100 AS HUGEINT))
-             + 10 * sum(t.total_number_of_transactions)) // (20 * sum(t.total_number_of_transactions)))
-            AS DOUBLE) / 10 AS average_agent_profit
-"""
-
-FLIGHT_CUBE_SQL = f"""
-WITH {MARTS_SQL}
-{_FLIGHT_CUBE_SELECT}
-FROM (SELECT t.*, sc.country AS sc_country, dc.country AS dc_country
-      FROM destination_airport_dim d, source_airport_dim s, city_dim sc, city_dim dc, transaction_fact t
-      WHERE d.destinationairportid = t.destairportid AND s.sourceairportid = t.sourceairportid
-        AND s.city = sc.city AND d.city = dc.city) t,
-     flight_type_dim ft, flight_class_dim fc, flight_date_dim fd
-WHERE t.flighttype_id = ft.flighttypeid AND t.class_id = fc.class_id AND fd.timeid = t.flightdateid
-GROUP BY fd.flight_year, CUBE(ft.typename, fc.class_name, sc_country, dc_country)
-ORDER BY fd.flight_year
-"""
-
-FLIGHT_CUBE_INTENDED_SQL = f"""
-WITH {MARTS_SQL}
-{_FLIGHT_CUBE_SELECT}
-FROM (SELECT t.*, s.country AS sc_country, d.country AS dc_country
-      FROM transaction_fact t
-      JOIN clean_airports s ON s.airportid = t.sourceairportid
-      JOIN clean_airports d ON d.airportid = t.destairportid) t,
-     flight_type_dim ft, flight_class_dim fc, flight_date_dim fd
-WHERE t.flighttype_id = ft.flighttypeid AND t.class_id = fc.class_id AND fd.timeid = t.flightdateid
-GROUP BY fd.flight_year, CUBE(ft.typename, fc.class_name, sc_country, dc_country)
-ORDER BY fd.flight_year
-"""
-
-PROFIT_CUBE_SQL = f"""
-WITH {MARTS_SQL}
-SELECT CASE WHEN GROUPING(a.name) = 1 THEN 'Any Airline' ELSE a.name END AS airline,
-       CASE WHEN GROUPING(s.name) = 1 THEN 'Any Source Airport' ELSE s.name END AS sourceairport,
-       CASE WHEN GROUPING(d.name) = 1 THEN 'Any Dest Airport' ELSE d.name END AS destairport,
-       CAST(sum(f.agent_profit) AS DECIMAL(38,2)) AS sales
-FROM transaction_fact f, airline_dim a, source_airport_dim s, destination_airport_dim d
-WHERE a.airlineid = f.airlineid AND f.sourceairportid = s.sourceairportid
-  AND f.destairportid = d.destinationairportid
-GROUP BY CUBE (a.name, s.name, d.name)
-ORDER BY CASE WHEN GROUPING(a.name) = 1 THEN NULL ELSE a.name END ASC NULLS LAST
-"""
-
 _MASK = "lpad(format('{{:,}}', CAST(round({x}, 0) AS BIGINT)), 14, ' ')"
 
-MEMBERSHIP_TREND_SQL = f"""
-WITH {MARTS_SQL},
-monthly AS (
-    SELECT t.membershipname, j.month,
-           sum(f.total_membership_sale * coalesce(d.discount, 1)) AS sales,
-           sum(f.total_membership_sale) AS kg
-    FROM membership_sales_fact f, membership_join_date_dim j, membership_type_dim t, membership_discount_dim d
-    WHERE f.membershiptypeid = t.membershiptypeid AND f.joindateid = j.joindateid
-      AND t.membershiptypeid = 'M2' AND d.membershiptypeid = t.membershiptypeid
-      AND CAST(j.year AS INTEGER) = 2009 AND CAST(strftime(d.startdate, '%y') AS INTEGER) = 9
-      AND d.membershiptypeid = 'M2'
-    GROUP BY t.membershipname, j.month
-)
-SELECT membershipname, month,
-       {_MASK.format(x="sales")} AS sales,
-       {_MASK.format(x="sum(kg) OVER (ORDER BY membershipname, month ROWS UNBOUNDED PRECEDING)")} AS cum_sales,
-       {_MASK.format(x="avg(kg) OVER (ORDER BY membershipname, month ROWS 2 PRECEDING)")} AS moving_month_avg
-FROM monthly
-ORDER BY membershipname, month
-"""
-
 MEMBERSHIP_TREND_INTENDED_SQL = f"""
 WITH {MARTS_SQL},
 monthly AS (
@@ -604,16 +489,6 @@ FROM monthly
 ORDER BY membershipname, month
 """
 
-CITY_ROUTE_RANK_SQL = f"""
-WITH {MARTS_SQL}
-SELECT dc.country, dc.city, CAST(sum(f.total_number_of_routes) AS BIGINT) AS number_incoming_routes,
-       CAST(rank() OVER (PARTITION BY dc.country ORDER BY sum(f.total_number_of_routes) DESC) AS INTEGER)
-           AS rank_by_country
-FROM route_fact f, city_dim dc
-WHERE f.source_cityid = dc.city
-GROUP BY dc.country, dc.city
-"""
-
 CITY_ROUTE_RANK_INTENDED_SQL = f"""
 WITH {MARTS_SQL}
 SELECT a.country, a.city, count(*) AS number_incoming_routes,

@@ -24,6 +24,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import urlparse
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,13 +46,15 @@ def _normalized(path: str) -> str:
 
 
 def _check_target(raw: RawTables, target_dir: str) -> None:
-    """Refuse a target that is, or contains, a file of a raw table being read."""
-    target = _normalized(target_dir)
-    for _, df in raw.items():
+    """Refuse a target that is, contains or lies in a raw table being read."""
+    target = _normalized(target_dir).rstrip("/") + "/"
+    for name, df in raw.items():
         for f in df.inputFiles():
             source = _normalized(f)
-            if source == target or source.startswith(target.rstrip("/") + "/"):
-                raise ValueError(f"target {target_dir!r} holds a raw table being read ({f})")
+            folder = posixpath.dirname(source) + "/"
+            inside = target.startswith(folder) and posixpath.basename(folder[:-1]) == f"{name}.parquet"
+            if (source + "/").startswith(target) or target.startswith(source + "/") or inside:
+                raise ValueError(f"target {target_dir!r} holds or lies in a raw table being read ({f})")
 
 
 def _write_all(frames: dict[str, DataFrame], paths: dict[str, str], parallel: int) -> None:
@@ -86,6 +89,11 @@ def build_warehouse(raw: RawTables, target_dir: str, parallel: int = 4) -> DataF
     paths.update({name: f"{target}/{name}" for name in first})
     _write_all(first, paths, parallel)
 
+    for table in CLEANED_TABLES:
+        kept, rejected = (spark.read.parquet(f"{target}/{part}/{table}").count() for part in ("clean", "rejects"))
+        if kept + rejected != (rows := raw.table(table).count()):
+            raise RuntimeError(f"cleaning {table} kept {kept} and rejected {rejected} of {rows} rows")
+
     cleaned = raw.replace(**{t: spark.read.parquet(f"{target}/clean/{t}") for t in CLEANED_TABLES})
     marts = Marts(raw, cleaning=cleaning, cleaned=cleaned)
     saved = SavedMarts(spark, target)
@@ -116,7 +124,8 @@ def report_frames(marts, join_strategy: str | None = None) -> dict[str, DataFram
 def run_reports(spark: SparkSession, warehouse_dir: str, raw: RawTables | None = None,
                 parallel: int = 4) -> DataFrame:
     """Answer the six reports from a saved warehouse and save each result
-    under ``<warehouse>/reports/<name>``, sorted as the report orders it.
+    under ``<warehouse>/reports/<name>`` with each row's ``position`` in the
+    report's order; ``read_report`` reads it back in that order.
 
     When the folder holds no saved warehouse and ``raw`` is given, the
     warehouse is built first. Returns one row per report with its row count.
@@ -124,20 +133,22 @@ def run_reports(spark: SparkSession, warehouse_dir: str, raw: RawTables | None =
     target = warehouse_dir.rstrip("/")
     try:
         spark.read.parquet(f"{target}/marts/transaction_fact").schema
-    except Exception:
-        if raw is None:
+    except AnalysisException as error:
+        if raw is None or error.getCondition() != "PATH_NOT_FOUND":
             raise
         build_warehouse(raw, target)
     frames = report_frames(SavedMarts(spark, target))
-    # A report's rows are bounded by its dimensions (airports, months,
-    # countries), and one file keeps the order in which the report sorts
-    # them: a folder of several files is read back largest file first.
-    _write_all({name: frames[name].coalesce(1) for name in REPORT_NAMES},
+    _write_all({name: frames[name].withColumn("position", F.monotonically_increasing_id()) for name in REPORT_NAMES},
                {name: f"{target}/reports/{name}" for name in REPORT_NAMES}, parallel)
     counts = [(name, spark.read.parquet(f"{target}/reports/{name}").count()) for name in REPORT_NAMES]
     return spark.createDataFrame(counts, "report_name string, rows bigint")
 
 
+def read_report(spark: SparkSession, warehouse_dir: str, name: str) -> DataFrame:
+    """A saved report in its own order."""
+    return spark.read.parquet(f"{warehouse_dir.rstrip('/')}/reports/{name}").orderBy("position").drop("position")
+
+
 def rebuild_check(raw: RawTables, first_dir: str, second_dir: str, parallel: int = 4) -> DataFrame:
     """Build the warehouse twice into separate folders and compare each saved
     table as a multiset of rows (NULLs equal, order ignored)."""
@@ -249,18 +260,3 @@ passenger_ids AS (SELECT DISTINCT passid FROM clean_passengers)
 WAREHOUSE_TABLE_COUNTS_SQL = _build_counts_sql()
 
 REBUILD_CHECK_SQL = _build_counts_sql(", true AS identical")
-
-
-def _report_counts_sql() -> str:
-    from aerostar.plans import reports
-    statements = {
-        "report_top_airport_ages": reports.TOP_AIRPORT_AGES_SQL, "report_new_members": reports.NEW_MEMBERS_SQL,
-        "report_flight_cube": reports.FLIGHT_CUBE_SQL, "report_profit_cube": reports.PROFIT_CUBE_SQL,
-        "report_membership_trend": reports.MEMBERSHIP_TREND_SQL,
-        "report_city_route_rank": reports.CITY_ROUTE_RANK_SQL,
-    }
-    return "\nUNION ALL\n".join(f"SELECT '{name}' AS report_name, (SELECT count(*) FROM ({statements[name]})) AS rows"
-                               for name in REPORT_NAMES)
-
-
-REPORT_COUNTS_SQL = _report_counts_sql()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -14,6 +15,8 @@ SCALE_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Also where later steps then need another shuffle: chained joins on skewed keys do.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128MB",
@@ -49,21 +52,25 @@ def build_session(master: str | None = None, app_name: str = "aerostar",
     return builder.getOrCreate()
 
 
-def shared_dir(spark: SparkSession, *parts: str) -> str:
-    """A fresh path under the cluster's shared checkpoint folder.
+def _base_dir(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder: ``spark.checkpoint.dir`` or the context's checkpoint directory.
 
-    The folder comes from ``spark.checkpoint.dir`` (or the context's
-    checkpoint directory). Jobs that must survive lost executors cut lineage
-    by writing there, never to a machine-local temporary folder.
+    Jobs that must survive lost executors write there, never to a machine-local temporary folder.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
+    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
             "(for example an object-store or HDFS path) before running this job")
-    base = base.rstrip("/")
-    tail = "/".join(p.strip("/") for p in parts if p)
-    leaf = f"{tail}-{uuid.uuid4().hex[:12]}" if tail else uuid.uuid4().hex[:12]
-    return f"{base}/aerostar/{leaf}"
+    return f"{base.rstrip('/')}/aerostar"
+
+
+def shared_dir(spark: SparkSession, name: str) -> str:
+    """A fresh path under the shared checkpoint folder."""
+    return f"{_base_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def lasting_dir(spark: SparkSession, name: str, source_dir: str) -> str:
+    """A path under the shared checkpoint folder that later calls for the same source find again."""
+    source = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{_base_dir(spark)}/{name}-{source}"

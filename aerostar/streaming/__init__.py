@@ -2,6 +2,6 @@
 
 Streams read arriving Parquet files of an activity table, join them to
 static cleaned reference data, and write results that survive stops and
-restarts: progress lives in a checkpoint folder, and every sink is either
-Spark's exactly-once file sink or an upsert keyed by micro-batch id.
+restarts: progress lives in a checkpoint folder, and every micro-batch has a
+folder of its own that a repeated run replaces.
 """

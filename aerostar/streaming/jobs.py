@@ -12,7 +12,6 @@ from aerostar.operators.membership import MATCH_FLAG, distinct_keys
 from aerostar.plans import facts
 from aerostar.plans.quality import clean
 from aerostar.sources import RAW_SCHEMAS, RawTables
-from aerostar.streaming.upsert import PartitionedUpsertTable
 
 
 @dataclass(frozen=True)
@@ -99,75 +98,65 @@ def read_clean_flights(spark: SparkSession, target: str) -> DataFrame:
 
 # -- ticket facts --------------------------------------------------------------------
 
-def _staged_ticket_stream(tickets_stream: DataFrame, raw: RawTables) -> DataFrame:
+def _write_batches(stream: DataFrame, rows_of, paths: StreamPaths, trigger_once: bool) -> StreamingQuery:
+    """Save ``rows_of(micro-batch)`` as ``<target>/batch=<n>`` for each micro-batch ``n``.
+
+    The joins run as ordinary batch jobs, so crowded partitions are split as
+    in any other job. A batch that was cut off is done again in whole and
+    replaces what it left, so each arriving row counts exactly once.
+    """
+    target = paths.target.rstrip("/")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        rows_of(batch).write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+
+    return _run(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", paths.checkpoint), trigger_once)
+
+
+def _ticket_staging(raw: RawTables):
     cleaned = clean(raw).tables
     legs = _materialize(facts.flight_legs(cleaned.flights, cleaned.routes, cleaned.airports, cleaned.airlines))
     passengers = _materialize(cleaned.passengers.select("passid", "age"))
-    return facts.stage_transactions_from_legs(tickets_stream, legs, passengers, split_hot_keys=False)
-
-
-def transaction_fact_table(spark: SparkSession, target: str, schema) -> PartitionedUpsertTable:
-    """The saved aggregated ticket fact, partitioned by flight year and month
-    ('YYMM' taken from the 'DDMMYY' day key), where new and late tickets land."""
-    day = F.col("flightdateid")
-    month = F.concat(F.substring(day, 5, 2), F.substring(day, 3, 2))
-    return PartitionedUpsertTable(spark, target, schema, facts.TRANSACTION_KEYS, month)
+    return lambda tickets: facts.stage_transactions_from_legs(tickets, legs, passengers)
 
 
 def stream_transaction_fact(tickets_stream: DataFrame, raw: RawTables, paths: StreamPaths,
                             trigger_once: bool = True) -> StreamingQuery:
     """Maintain the aggregated ticket fact while tickets arrive.
 
-    A streaming aggregate (no watermark: a late ticket still updates its old
-    group) emits the changed groups of each micro-batch with their full
-    values; they replace those groups in the saved fact, rewriting only the
-    flight months they fall in. Progress and aggregate state live in the
-    checkpoint; the saved fact records applied micro-batch ids.
+    Each micro-batch saves the fact of its own tickets; ``read_summed`` adds
+    them up. All measures are sums and counts, so a late ticket needs no state
+    and old groups are never rewritten.
     """
-    staged = _staged_ticket_stream(tickets_stream, raw)
-    groups = facts.transaction_fact(staged)
-    table = transaction_fact_table(tickets_stream.sparkSession, paths.target, groups.schema)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        table.apply(batch_id, batch)
-
-    writer = (groups.writeStream.outputMode("update").foreachBatch(write_batch)
-              .option("checkpointLocation", paths.checkpoint))
-    return _run(writer, trigger_once)
+    stage = _ticket_staging(raw)
+    return _write_batches(tickets_stream, lambda batch: facts.transaction_fact(stage(batch)), paths, trigger_once)
 
 
 def stream_l0_transaction_fact(tickets_stream: DataFrame, raw: RawTables, paths: StreamPaths,
                                trigger_once: bool = True) -> StreamingQuery:
-    """Append row-level ticket facts as tickets arrive, through Spark's
-    exactly-once Parquet file sink."""
-    rows = facts.l0_transaction_fact(_staged_ticket_stream(tickets_stream, raw))
-    writer = (rows.writeStream.format("parquet").outputMode("append")
-              .option("path", paths.target).option("checkpointLocation", paths.checkpoint))
-    return _run(writer, trigger_once)
-
-
-def membership_fact_table(spark: SparkSession, target: str, schema) -> PartitionedUpsertTable:
-    """The saved membership sales fact, partitioned by join year."""
-    year = F.substring(F.col("joindateid"), 1, 4)
-    return PartitionedUpsertTable(spark, target, schema, facts.MEMBERSHIP_KEYS, year)
+    """Save row-level ticket facts as tickets arrive; ``read_rows`` reads them."""
+    stage = _ticket_staging(raw)
+    return _write_batches(tickets_stream, lambda batch: facts.l0_transaction_fact(stage(batch)), paths, trigger_once)
 
 
 def stream_membership_sales_fact(memberships_stream: DataFrame, raw: RawTables, paths: StreamPaths,
                                  trigger_once: bool = True) -> StreamingQuery:
-    """Maintain the aggregated membership sales fact while sign-ups arrive,
-    with the same partition-wise upsert as the ticket fact."""
+    """Maintain the aggregated membership sales fact while sign-ups arrive, like the ticket fact."""
     passengers = _materialize(clean(raw).tables.passengers.select("passid", "age"))
     tiers = _materialize(raw.membership_types.select("membershiptypeid", "membershipfee"))
-    staged = facts.stage_memberships(memberships_stream, passengers, tiers, split_hot_keys=False)
-    groups = facts.membership_sales_fact(staged)
-    table = membership_fact_table(memberships_stream.sparkSession, paths.target, groups.schema)
+    return _write_batches(memberships_stream, lambda batch: facts.membership_sales_fact(
+        facts.stage_memberships(batch, passengers, tiers)), paths, trigger_once)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        table.apply(batch_id, batch)
 
-    writer = (groups.writeStream.outputMode("update").foreachBatch(write_batch)
-              .option("checkpointLocation", paths.checkpoint))
-    return _run(writer, trigger_once)
+def read_rows(spark: SparkSession, target: str) -> DataFrame:
+    """All rows that the micro-batches saved."""
+    return spark.read.parquet(target).drop("batch")
+
+
+def read_summed(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
+    """The fact over all micro-batches: the sums of their measures by ``keys``."""
+    parts = read_rows(spark, target)
+    return parts.groupBy(*keys).agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in parts.schema if f.name not in keys])
 
 
 # -- SQL statements of the streams' final results, for checking in another engine -------

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from aerostar.functions import age_band, fare_class, flight_type, grouped_integer_text, trimmed_length
+from aerostar.functions import age_band, fare_class, flight_type, grouped_integer_text, ratio_tenths, trimmed_length
 from aerostar.operators.membership import flag_not_in
 from aerostar.plans.quality import RULES, clean, clean_cascade
 from tests.builders import money, raw
@@ -124,7 +124,19 @@ def test_number_mask(spark):
     df = spark.createDataFrame([(Decimal("1234.5"),), (Decimal("0"),), (Decimal("-1234"),),
                                 (Decimal("12345678901"),), (None,)], "x decimal(20,2)")
     got = [r[0] for r in df.select(grouped_integer_text(F.col("x"))).collect()]
-    assert got == ["1,235".rjust(14), "0".rjust(14), "-1,234".rjust(14), "#" * 14, None]
+    assert got == ["1,235".rjust(14), "0".rjust(14), "-1,234".rjust(14), "12,345,678,901", None]
+
+
+def test_long_numbers_widen_the_text(spark):
+    df = spark.createDataFrame([(Decimal("-1234567890123"),)], "x decimal(20,2)")
+    assert df.select(grouped_integer_text(F.col("x"))).first()[0] == "-1,234,567,890,123"
+
+
+def test_tenths_of_ratios_are_exact(spark):
+    # Pairs whose quotient lies just below the half that would round up.
+    rows = [(700001, 2000003), (55555555, 123456789), (1, 4), (-1, 4), (5, 0), (None, 3)]
+    df = spark.createDataFrame(rows, "p long, q long")
+    assert [r[0] for r in df.select(ratio_tenths(F.col("p"), F.col("q"))).collect()] == [0.3, 0.4, 0.3, -0.3, None, None]
 
 
 def test_date_dimension_keys(spark):

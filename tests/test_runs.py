@@ -4,16 +4,14 @@ import os
 import shutil
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from aerostar import entrypoints as E
 from aerostar.plans import facts
 from aerostar.plans.marts import SAVED_TABLES, Marts, SavedMarts
-from aerostar.plans.warehouse import build_warehouse, plan_text, rebuild_check, report_frames, run_reports
+from aerostar.plans.warehouse import build_warehouse, plan_text, read_report, rebuild_check, report_frames, run_reports
 from aerostar.sources import load_raw_tables
-from aerostar.streaming.jobs import (StreamPaths, membership_fact_table, read_stream, stream_l0_transaction_fact,
-                                     stream_membership_sales_fact, stream_transaction_fact, transaction_fact_table)
-from aerostar.streaming.upsert import PartitionedUpsertTable
+from aerostar.streaming.jobs import (StreamPaths, read_rows, read_stream, read_summed, stream_l0_transaction_fact,
+                                     stream_membership_sales_fact, stream_transaction_fact)
 
 
 def _multiset(df):
@@ -41,7 +39,7 @@ def test_saved_warehouse_gives_same_reports_as_lazy(spark, tiny_dir, scratch):
     ran = {r["report_name"]: r["rows"] for r in run_reports(spark, scratch).collect()}
     assert ran == {name: lazy[name].count() for name in lazy}
     for name in ("report_flight_cube", "report_profit_cube", "report_new_members"):
-        saved_rows = [tuple(r) for r in spark.read.parquet(os.path.join(scratch, "reports", name)).collect()]
+        saved_rows = [tuple(r) for r in read_report(spark, scratch, name).collect()]
         assert saved_rows == [tuple(r) for r in saved[name].collect()], name
 
 
@@ -85,14 +83,32 @@ def test_ticket_fact_stream_survives_restart(spark, tiny_dir, scratch):
     for f in files[:2]:
         os.rename(f, os.path.join(arriving, os.path.basename(f)))
     run_available()
+    # A run that stopped while it wrote its third batch has left a folder without data.
+    for target in (paths.target, l0_paths.target):
+        os.makedirs(os.path.join(target, "batch=2", "_temporary"))
     for f in files[2:]:
         os.rename(f, os.path.join(arriving, os.path.basename(f)))
     run_available()
     expected = facts.transaction_fact(Marts(raw).staged_transactions)
-    table = transaction_fact_table(spark, paths.target, expected.schema)
-    assert table.committed() == 3
-    assert _multiset(table.read()) == _multiset(expected)
-    assert _multiset(spark.read.parquet(l0_paths.target)) == _multiset(Marts(raw).table("l0_transaction_fact"))
+    assert _multiset(read_summed(spark, paths.target, facts.TRANSACTION_KEYS)) == _multiset(expected)
+    assert _multiset(read_rows(spark, l0_paths.target)) == _multiset(Marts(raw).table("l0_transaction_fact"))
+
+
+def test_registered_stream_goes_on_where_it_stopped(spark, tiny_dir, scratch):
+    source = os.path.join(scratch, "source")
+    shutil.copytree(tiny_dir, source)
+    tickets = os.path.join(source, "tickets.parquet")
+    files = _split_into_files(tickets, scratch, 2)
+    os.remove(tickets)
+    os.makedirs(tickets)
+    os.chmod(source, 0o755)
+    shutil.copy(files[0], tickets)
+    first = E.stream_l0_transaction_fact(spark, source)
+    saved = {f for f in first.inputFiles()}
+    shutil.copy(files[1], tickets)
+    second = E.stream_l0_transaction_fact(spark, source)
+    assert saved < {f for f in second.inputFiles()}
+    assert _multiset(second) == _multiset(Marts(load_raw_tables(spark, tiny_dir)).table("l0_transaction_fact"))
 
 
 def test_membership_stream_matches_batch_fact(spark, tiny_dir, scratch):
@@ -105,24 +121,7 @@ def test_membership_stream_matches_batch_fact(spark, tiny_dir, scratch):
     stream = read_stream(spark, "memberships", arriving, max_files_per_trigger=1)
     stream_membership_sales_fact(stream, raw, paths).awaitTermination()
     expected = Marts(raw).table("membership_sales_fact")
-    assert _multiset(membership_fact_table(spark, paths.target, expected.schema).read()) == _multiset(expected)
-
-
-def test_upsert_table_replays_and_partial_commits_are_harmless(spark, scratch):
-    schema = spark.createDataFrame([], "k string, v long").schema
-    table = PartitionedUpsertTable(spark, scratch, schema, ["k"], F.substring(F.col("k"), 1, 1))
-    table.apply(0, spark.createDataFrame([("a1", 1), ("b1", 2), (None, 3)], schema))
-    table.apply(1, spark.createDataFrame([("a1", 10), (None, 30)], schema))
-    # A replay of a committed batch changes nothing.
-    table.apply(1, spark.createDataFrame([("a1", 99)], schema))
-    assert sorted((repr(r["k"]), r["v"]) for r in table.read().collect()) == [("'a1'", 10), ("'b1'", 2), ("None", 30)]
-    # A batch whose staged copy was written but never committed is finished from that copy.
-    staged = spark.createDataFrame([("a1", 10, "a"), ("a2", 5, "a")], "k string, v long, part string")
-    staged.write.parquet(os.path.join(scratch, "staged", "batch=2"))
-    table.apply(2, spark.createDataFrame([("a2", 5)], schema))
-    assert table.committed() == 2
-    assert sorted((repr(r["k"]), r["v"]) for r in table.read().collect()) == [
-        ("'a1'", 10), ("'a2'", 5), ("'b1'", 2), ("None", 30)]
+    assert _multiset(read_summed(spark, paths.target, facts.MEMBERSHIP_KEYS)) == _multiset(expected)
 
 
 def test_report_row_orders(spark, tiny_dir):

@@ -1,16 +1,18 @@
-"""A join key holding a third of all tickets is spread across tasks, not sent whole to one."""
+"""A passenger holding a third of all tickets is spread across tasks, however many tickets there are."""
 
 from pyspark.sql import functions as F
 
-from aerostar.operators.skew import hot_key_values, salted_join
 from aerostar.plans import facts
 
-NO_BROADCAST = {
+# Sizes as on a cluster, scaled down to small rows.
+SMALL_PARTITIONS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.skewJoin.enabled": "false",
-    "spark.sql.shuffle.partitions": "16",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8KB",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8KB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8KB",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    "spark.sql.shuffle.partitions": "160",
 }
 
 
@@ -30,60 +32,34 @@ def _with_settings(spark, settings, body):
 
 def _tickets(spark, n):
     # Made-up tickets: passenger 0 (a group booking) holds a third of them.
-    return (spark.range(n, numPartitions=16)
+    # More tickets come in more files, as they do in a stored table.
+    return (spark.range(n, numPartitions=n // 3000)
             .select(F.when(F.col("id") % 3 == 0, F.lit(0)).otherwise(F.col("id")).alias("passid"),
                     (F.col("id") % 500).alias("flightid"),
-                    (F.col("id") % 997).cast("decimal(12,2)").alias("totalpaid")))
+                    (F.xxhash64("id") % 1_000_000_000).cast("decimal(12,2)").alias("totalpaid")))
 
 
-def _largest_task_share(df):
-    per_task = df.groupBy(F.spark_partition_id().alias("task")).count().collect()
-    total = sum(r["count"] for r in per_task)
-    return max(r["count"] for r in per_task) / total, total
+def _largest_task(df):
+    # The amounts are summed so that the join carries them.
+    tasks = df.groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("n"), F.sum("totalpaid").alias("paid"))
+    return tasks.agg(F.max("n"), F.sum("n"), F.sum("paid")).first()[:2]
 
 
-def test_hot_keys_are_bounded_by_share(spark):
-    tickets = _tickets(spark, 30_000)
-    assert hot_key_values(tickets, ["passid", "flightid"], 0.01, min_rows=1) == {"passid": [0], "flightid": []}
-    assert hot_key_values(tickets, ["passid"], 0.5, min_rows=1) == {"passid": []}
-    # Below the row floor nothing is hot, whatever the share.
-    assert hot_key_values(tickets, ["passid"], 0.01) == {"passid": []}
-
-
-def test_salted_join_spreads_the_hot_passenger(spark):
-    n = 60_000
-
-    def body():
-        tickets = _tickets(spark, n)
-        passengers = spark.range(n).select(F.col("id").alias("passid"), F.lit(30).cast("long").alias("age"))
-        plain = tickets.join(passengers, "passid")
-        hot = hot_key_values(tickets, ["passid"], 0.01, min_rows=1)["passid"]
-        salted = salted_join(tickets, passengers, "passid", hot, salts=32)
-        plain_share, plain_rows = _largest_task_share(plain)
-        salted_share, salted_rows = _largest_task_share(salted)
-        assert plain_rows == salted_rows == n
-        assert plain_share >= 1 / 3
-        assert salted_share < 0.15
-        assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, salted.collect()))
-
-    _with_settings(spark, NO_BROADCAST, body)
-
-
-def test_ticket_staging_spreads_hot_passenger_and_flight(spark):
-    n = 60_000
-
-    def body():
-        tickets = _tickets(spark, n).withColumn(
-            "flightid", F.when(F.col("passid") % 2 == 1, F.lit(7)).otherwise(F.col("flightid")))
+def test_no_task_gets_far_more_than_an_even_share_at_either_size(spark):
+    def staged(n):
         legs = spark.range(500).select(
             F.col("id").alias("flightid"), F.lit(None).cast("date").alias("flightdate"),
             F.lit(80).cast("decimal(12,2)").alias("fare"), F.lit(1).cast("long").alias("sourceairportid"),
             F.lit(2).cast("long").alias("destairportid"), F.lit(3).cast("long").alias("airlineid"),
             F.lit("A").alias("sourcecountry"), F.lit("B").alias("destcountry"))
         passengers = spark.range(n).select(F.col("id").alias("passid"), F.lit(30).cast("long").alias("age"))
-        staged = facts.stage_transactions_from_legs(tickets, legs, passengers, hot_key_min_rows=1)
-        share, rows = _largest_task_share(staged)
-        assert rows == n
-        assert share < 0.15
+        return _largest_task(facts.stage_transactions_from_legs(_tickets(spark, n), legs, passengers))
+
+    def body():
+        small, rows = staged(60_000)
+        large, more_rows = staged(600_000)
+        assert (rows, more_rows) == (60_000, 600_000)
+        # An unsplit passenger would be 53 times an even share.
+        assert small < 4 * rows / 160 and large < 4 * more_rows / 160, (small, large)
 
-    _with_settings(spark, NO_BROADCAST, body)
+    _with_settings(spark, SMALL_PARTITIONS, body)
