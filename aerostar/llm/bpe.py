@@ -105,6 +105,20 @@ class Merges:
         yield from self.merge(held)
 
 
+class Pieces:
+    """Byte strings by number, joined for many numbers at once."""
+
+    def __init__(self, pieces: list[bytes]) -> None:
+        self.size = np.array([len(p) for p in pieces])
+        self.first = np.cumsum(self.size) - self.size
+        self.data = np.frombuffer(b"".join(pieces), np.uint8)
+
+    def join(self, ids: np.ndarray) -> bytes:
+        size = self.size[ids]
+        ends = np.cumsum(size)
+        return self.data[np.repeat(self.first[ids] - (ends - size), size) + np.arange(ends[-1] if len(ends) else 0)].tobytes()
+
+
 class Encoder:
     """Encode and decode with a vocabulary file of lower-case words with ends."""
 
@@ -152,19 +166,26 @@ class Encoder:
         return ids
 
     @functools.cached_property
-    def _pieces(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The bytes that each id appends to the listing of token names, end to end."""
-        names = [(self.names.get(i, "") + " ").encode() for i in range(max(self.names) + 1)]
-        sizes = np.array([len(n) for n in names])
-        return np.frombuffer(b"".join(names), np.uint8), np.concatenate([[0], np.cumsum(sizes)[:-1]]), sizes
+    def _listing(self) -> Pieces:
+        return Pieces([(self.names.get(i, "") + " ").encode() for i in range(max(self.names) + 1)])
+
+    @functools.cached_property
+    def _texts(self) -> Pieces:
+        """What each id stands for in bytes; a space follows words and special tokens."""
+        byte, end = {c: b for b, c in enumerate(self.letters)}, self.merges.word_end
+
+        def text(i: int) -> bytes:
+            name = self.names.get(i, "")
+            if name in self.special:
+                return name.encode() + b" "
+            ends = bool(end) and name.endswith(end)
+            return bytes(byte[c] for c in (name.removesuffix(end) if ends else name)) + b" " * ends
+
+        return Pieces([text(i) for i in range(max(self.names) + 1)])
 
     def spell(self, ids: np.ndarray) -> str:
         """Token names joined by spaces: this vocabulary's own decoding, which names no other decoder."""
-        data, first, sizes = self._pieces
-        size = sizes[ids]
-        ends = np.cumsum(size)
-        at = np.repeat(first[ids] - (ends - size), size) + np.arange(ends[-1] if len(ends) else 0)
-        return data[at].tobytes()[:-1].decode()
+        return self._listing.join(ids)[:-1].decode()
 
     def read(self, chunks: Iterable[Iterable[int]]) -> Iterator[str]:
         """Text from ids that arrive in chunks, words parted by single spaces.
@@ -172,28 +193,13 @@ class Encoder:
         A character whose bytes are spread over tokens appears when its last
         byte has arrived; bytes that form no character become U+FFFD.
         """
-        byte = {c: b for b, c in enumerate(self.letters)}
-        state = codecs.getincrementaldecoder("utf-8")("replace")
-        gap = ""
+        state, gap = codecs.getincrementaldecoder("utf-8")("replace"), ""
         for chunk in chunks:
-            out = []
-            for i in chunk:
-                name = self.names[int(i)]
-                if i in self.special.values():
-                    out.append(state.decode(b"", True) + gap + name)
-                    state.reset()
-                    gap = " "
-                    continue
-                ends = name.endswith(self.merges.word_end) and self.merges.word_end
-                piece = state.decode(bytes(byte[c] for c in (name.removesuffix(self.merges.word_end) if ends else name)), bool(ends))
-                if piece:
-                    out.append(gap + piece)
-                    gap = ""
-                if ends:
-                    state.reset()
-                    gap = " "
-            yield "".join(out)
-        yield state.decode(b"", True)
+            text = gap + state.decode(self._texts.join(np.asarray(chunk, np.int64)))
+            gap = " " if text.endswith(" ") else ""
+            yield text.removesuffix(" ")
+        rest = state.decode(b"", True)
+        yield gap + rest if rest else ""
 
 
 @functools.cache
