@@ -141,6 +141,19 @@ def test_boilerplate_is_judged_by_site(spark):
     assert without_boilerplate(df.limit(0)).count() == 0
 
 
+def test_large_groups_of_copies_keep_a_full_text(spark):
+    lines = [words(100 + i, 30) for i in range(6)]
+    near = ["\n".join(["menu", *lines[:i % 6], f"{lines[i % 6]} changed{i}", *lines[i % 6 + 1:]]) for i in range(60)]
+    exact = "\n".join(["menu", *(words(200 + i, 12) for i in range(6))])
+    texts = [f"menu\n{words(i, 30)}" for i in range(40)] + near + [exact] * 100
+    df = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    cleaned = without_boilerplate(df).drop("dropped_lines").localCheckpoint()
+    kept = near_duplicates(cleaned).where("doc_id = component").join(cleaned, "doc_id").select("doc_id", "text").collect()
+    assert all(r["text"] == texts[r["doc_id"]].removeprefix("menu\n") for r in kept if r["doc_id"] < 40)
+    assert sum(r["text"] in near for r in kept) == 1
+    assert [r["text"] for r in kept if r["doc_id"] >= 100] == [exact.removeprefix("menu\n")]
+
+
 def test_mixing_meets_weights_and_hands_shortages_to_siblings(spark):
     docs = [(i, words(i, 20), "web", "en") for i in range(600)] + [(i, words(i, 20), "web", "de") for i in range(600, 620)] + [
         (i, words(i, 20), "book", None) for i in range(620, 900)]
