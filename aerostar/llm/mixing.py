@@ -28,10 +28,11 @@ def tokens(text: Column) -> Column:
     return F.when(F.length(text) > 0, count).otherwise(0).cast("long")
 
 
-def siblings(leaves: DataFrame, levels: list[str], weights: dict[str, float]) -> DataFrame:
+def siblings(leaves: DataFrame, levels: list[str], weights: dict[str, float], keep_all: bool) -> DataFrame:
     """The nodes of the last of ``levels``: supply, and their weights among their siblings, which sum to 1.
 
     Values that ``weights`` does not list share what the listed ones leave of 1, by their supply.
+    With ``keep_all`` they get at least their part of the supply, even if the listed ones leave nothing.
     """
     *above, level = levels
     family = Window.partitionBy(*above)
@@ -41,7 +42,8 @@ def siblings(leaves: DataFrame, levels: list[str], weights: dict[str, float]) ->
         listed = F.try_element_at(F.create_map(*pairs), F.col(level))
     nodes = leaves.groupBy(*levels).agg(F.sum("supply").alias("supply")).withColumn("listed", listed)
     others = F.sum(F.when(F.col("listed").isNull(), F.col("supply"))).over(family)
-    left = F.greatest(1 - F.coalesce(F.sum("listed").over(family), F.lit(0.0)), F.lit(0.0))
+    least = others / F.greatest(F.sum("supply").over(family), F.lit(1)) if keep_all else F.lit(0.0)
+    left = F.greatest(1 - F.coalesce(F.sum("listed").over(family), F.lit(0.0)), least)
     nodes = nodes.withColumn("weight", F.coalesce("listed", left * F.col("supply") / F.greatest(others, F.lit(1)), F.lit(0.0)))
     return nodes.withColumn("weight", F.col("weight") / F.greatest(F.sum("weight").over(family), F.lit(1e-300))).drop("listed")
 
@@ -67,9 +69,10 @@ def budgets(leaves: DataFrame, levels: list[str], weights: list[dict[str, float]
     """Each leaf (levels, supply) with its ``budget`` of tokens.
 
     Without a ``budget`` the least one is taken that uses every document at
-    least once, with as many epochs as that needs.
+    least once, with as many epochs as that needs. Only values whose weight is
+    given as 0 are left out then.
     """
-    tiers = [cut(siblings(leaves, levels[:d + 1], weights[d])) for d in range(len(levels))]
+    tiers = [cut(siblings(leaves, levels[:d + 1], weights[d], budget is None)) for d in range(len(levels))]
     if budget is None:
         share = tiers[0].select(levels[0], F.col("weight").alias("share"), "supply")
         for d in range(1, len(levels)):

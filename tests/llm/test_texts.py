@@ -170,6 +170,13 @@ def test_mixing_meets_weights_and_hands_shortages_to_siblings(spark):
     assert mixing.mix(df.limit(0), levels, weights).count() == 0
 
 
+def test_mixing_without_a_budget_keeps_unlisted_values(spark):
+    langs = ["en"] * 50 + ["de"] * 30 + [None] * 5 + ["pt"] * 3
+    df = spark.createDataFrame([(i, words(i, 20), lang) for i, lang in enumerate(langs)], "doc_id long, text string, lang string")
+    mixed = mixing.mix(df, {"lang": F.col("lang")}, {"lang": {"en": 0.7, "de": 0.3}})
+    assert mixed.where("epoch = 0").count() == len(langs)
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng, docs = random.Random(5), []
     for group in range(12):
