@@ -1,10 +1,12 @@
 """Near-duplicate texts by ProbMinHash, banding and an exact check.
 
-Each text is a set of five-word shingles weighted by how often they occur. The
-signature keeps, for each register, the shingle that a random process reaches
-first; two texts agree in a register with their probability Jaccard
-similarity. Texts that agree in a whole band of registers are candidates, and
-only those whose shingle sets are at least 0.8 alike are linked.
+Each text is a set of five-word shingles. The signature keeps, for each
+register, the shingle that a random process reaches first; two texts agree in a
+register with their probability Jaccard similarity. All shingles weigh the
+same, however often they occur, which makes this the similarity of the sets.
+Texts that agree in a whole band of registers are candidates, and only those
+whose sets are at least 0.8 alike are linked. Of pairs just 0.8 alike, one in
+2,800 agrees in no band.
 
 No bucket of candidates is expanded into all its pairs. Equal texts count
 once. The members of a bucket are first compared with one of them and joined
@@ -73,8 +75,8 @@ def bands(text: Column) -> Column:
     def banded(texts: pa.Array) -> pa.Array:
         out = []
         for part in slices(texts):
-            hashes, counts, owner = weighted(part)
-            chosen = signatures(hashes, 1 + np.log(counts), owner, len(part), BANDS * ROWS).reshape(len(part), BANDS, ROWS)
+            hashes, _, owner = weighted(part)
+            chosen = signatures(hashes, np.ones(len(hashes)), owner, len(part), BANDS * ROWS).reshape(len(part), BANDS, ROWS)
             keys = np.zeros((len(part), BANDS), np.uint64)
             for row in range(ROWS):
                 keys = mix(keys * MIX + chosen[:, :, row])

@@ -197,6 +197,17 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates(spark.createDataFrame([], DOCS)).count() == 0
 
 
+def test_lines_repeated_in_one_copy_do_not_part_near_duplicates(spark):
+    docs = []
+    for i in range(60):
+        text, line = words(i, 204), words(1000 + i, 36)
+        docs += [text, " ".join([text] + [line] * 50)]
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, docs)]
+    assert all(len(a & b) >= 0.8 * len(a | b) for a, b in zip(sets[::2], sets[1::2]))
+    found = rows(near_duplicates(spark.createDataFrame(list(enumerate(docs)), DOCS)), "component")
+    assert [found[i] for i in range(len(docs))] == [i - i % 2 for i in range(len(docs))]
+
+
 def test_signatures_estimate_probability_jaccard():
     a, b = words(6, 400).split(), words(7, 100).split()
     hashes, counts, owner = weighted(pa.array([" ".join(a), " ".join(a[:300] + b)]))
