@@ -28,12 +28,13 @@ from aerostar.llm.words import mix, slices
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g",
               "@": "a", "$": "s", "!": "i", "|": "il", "€": "e", "+": "t"}
 SIGNS = "0-9@$!+€|"  # the same signs as a set in a pattern
-# Words that may be disguised: signs among or before letters, a letter three times, single letters with marks between.
-SUSPICIOUS = (rf"\p{{L}}[{SIGNS}]+\p{{L}}|^[{SIGNS}]+\p{{L}}{{2}}|" + "|".join(c * 3 for c in string.ascii_lowercase)
-              + r"|^\p{L}([.*_-]\p{L}){2,}[.]?$")
+# Words that may be disguised: signs among, before or after letters, a letter three times, single letters or signs with marks between.
+SUSPICIOUS = (rf"\p{{L}}[{SIGNS}]+\p{{L}}|^[{SIGNS}]+\p{{L}}{{2}}|\p{{L}}[{SIGNS}]*[0-9@$+€|][!?.,;:]*$|" + "|".join(c * 3 for c in string.ascii_lowercase)
+              + rf"|^[\p{{L}}{SIGNS}]([.*_-][\p{{L}}{SIGNS}]){{2,}}[!?.,;:]*$")
+GAPS = " .*_-"
 SPACED_LETTERS = 3
-LONGEST_RUN = 40
 ALPHABET = 64
+REMEMBERED_CHARS = 64  # longer runs are decoded anew each time
 # Costs in nats: reading a sign as a letter, dropping a repeated letter, closing a gap, keeping a sign.
 SWAP, DROP, CLOSE, KEEP = 1.0, 0.5, 0.3, 4.0
 PREFIXES = (4, 5, 6)
@@ -69,22 +70,20 @@ def decode(run: str, model: np.ndarray) -> str:
     """The most likely plain spelling of one suspicious run, by Viterbi search.
 
     A state is the last two letters' codes. Each character may stand for
-    itself, for a look-alike letter, or for nothing (a repeat or a gap).
+    itself, for a look-alike letter, or for nothing (a repeat or a gap). Paths
+    share their beginnings, so time and memory grow with the run's length only.
     """
-    best: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
-    gaps = all(c.isalpha() != (i % 2 == 1) for i, c in enumerate(run))
+    best: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
+    gaps = len(run) > 2 and all(c in GAPS if i % 2 else c.isalpha() or c in LOOKALIKES for i, c in enumerate(run))
     for i, c in enumerate(run):
-        choices = [(letter, SWAP) for letter in LOOKALIKES.get(c, "")]
-        if c.isalpha():
-            choices.append((c, 0.0))
-        elif not (gaps and c != " "):
-            choices.append((c, KEEP if not gaps else 0.0))
-        if gaps and not c.isalpha():
-            choices.append(("", CLOSE))
+        if gaps and i % 2:
+            choices = [("", CLOSE)] + [(" ", 0.0)] * (c == " ")
+        else:
+            choices = [(letter, SWAP) for letter in LOOKALIKES.get(c, "")] + [(c, 0.0 if c.isalpha() else KEEP)]
         if i and c == run[i - 1] and c.isalpha():
             choices.append(("", DROP))
-        after: dict[tuple[int, int], tuple[float, str]] = {}
-        for (a, b), (cost, text) in best.items():
+        after: dict[tuple[int, int], tuple[float, tuple | None]] = {}
+        for (a, b), (cost, path) in best.items():
             for letter, price in choices:
                 if letter:
                     code = ord(letter) - 96 if "a" <= letter <= "z" else ord(letter) - 196 if "ß" <= letter <= "ÿ" else 0
@@ -92,16 +91,26 @@ def decode(run: str, model: np.ndarray) -> str:
                 else:
                     state = (a, b)
                 if state not in after or cost + price < after[state][0]:
-                    after[state] = (cost + price, text + letter)
+                    after[state] = (cost + price, (path, letter) if letter else path)
         best = after
-    ends = [(cost - float(model[(a * ALPHABET + b) * ALPHABET]), text) for (a, b), (cost, text) in best.items()]
-    return min(ends)[1]
+    _, (_, path) = min(best.items(), key=lambda end: end[1][0] - float(model[(end[0][0] * ALPHABET + end[0][1]) * ALPHABET]))
+    plain = []
+    while path:
+        path, letter = path
+        plain.append(letter)
+    return "".join(reversed(plain))
+
+
+def decoder(model: np.ndarray) -> Callable[[str], str]:
+    """``decode`` with a memory of short runs."""
+    short = functools.lru_cache(100_000)(lambda run: decode(run, model))
+    return lambda run: short(run) if len(run) <= REMEMBERED_CHARS else decode(run, model)
 
 
 def restore(texts: pa.Array, decoded: Callable[[str], str]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The words of many texts with disguises decoded: distinct words, and for each place its word and its text.
 
-    Single letters in a row are decoded as one run; the run's other places get the empty word.
+    Single letters in a row, or signs that look like letters among them, are decoded as one run; the run's other places get the empty word.
     """
     split = pc.utf8_split_whitespace(pc.utf8_lower(texts))
     owner = np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy(zero_copy_only=False))
@@ -109,16 +118,18 @@ def restore(texts: pa.Array, decoded: Callable[[str], str]) -> tuple[pa.Array, n
     index, known = words.indices.to_numpy().copy(), words.dictionary.to_numpy(zero_copy_only=False).tolist()
     for i in np.flatnonzero(pc.match_substring_regex(words.dictionary, SUSPICIOUS).to_numpy(zero_copy_only=False)):
         core = known[i].rstrip("!?.,;:")
-        if len(core) <= LONGEST_RUN:
+        if any(map(str.isalpha, core)):
             known[i] = decoded(core) + known[i][len(core):]
-    letter = np.array([len(w) == 1 and w.isalpha() for w in known], bool)[index] if known else np.zeros(0, bool)
+    letter = np.array([len(w) == 1 and (w.isalpha() or w in LOOKALIKES) for w in known], bool)[index] if known else np.zeros(0, bool)
     edge = np.flatnonzero(np.diff(np.concatenate([[0], np.where(letter, owner + 1, 0), [0]])))
     empty = len(known)
     known.append("")
     for a, b in zip(edge, edge[1:]):
         if b - a >= SPACED_LETTERS and letter[a]:
             run = " ".join([known[i] for i in index[a:b]])
-            known.append(" ".join([decoded(run[k:k + LONGEST_RUN - 1]) for k in range(0, len(run), LONGEST_RUN)]))
+            if not any(map(str.isalpha, run)):
+                continue
+            known.append(decoded(run))
             index[a:b] = [len(known) - 1, *[empty] * (b - a - 1)]
     return pa.array(known, pa.string()), index, owner
 
@@ -155,7 +166,7 @@ class Restored:
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         if "decoded" not in self.__dict__:
-            self.decoded = functools.lru_cache(100_000)(lambda run: decode(run, self.model))
+            self.decoded = decoder(self.model)
         return stems(*restore(texts, self.decoded))
 
     def __getstate__(self) -> dict:
@@ -179,7 +190,7 @@ def restored(text: Column, model: np.ndarray) -> Column:
     """The whole text in lower case with its disguised words spelled out and single spaces; NULL becomes empty."""
     @F.arrow_udf("string")
     def plain(texts: pa.Array) -> pa.Array:
-        decoded, out = functools.lru_cache(100_000)(lambda run: decode(run, model)), []
+        decoded, out = decoder(model), []
         for part in slices(texts):
             words, index, owner = restore(part, decoded)
             ends, spelled = np.searchsorted(owner, np.arange(len(part) + 1)), words.to_numpy(zero_copy_only=False)[index]

@@ -88,6 +88,17 @@ def test_disguised_words_are_restored(spark):
     assert found == {1: "an idiot and idiot", 2: "clown, loser", 3: "stupid", 4: "", 5: "plain 2024 text"}
 
 
+def test_signs_and_long_runs_are_restored(spark):
+    """The disguised insults are made up for the test."""
+    corpus = spark.createDataFrame([("the stupid idiot said the clown is an ass and a loser " * 50,)], "text string")
+    letters = toxicity.count_trigrams(corpus, "text")
+    disguised = {"i d 1 o t": "idiot", "i.d.1.o.t": "idiot", "an a$$": "an ass", "stu" + "u" * 60 + "pid": "stupid",
+                 " ".join("theclownsaidtheidiotisaloser"): "theclownsaidtheidiotisaloser", "1 3 4 5": "1 3 4 5", "1.3.4.5": "1.3.4.5"}
+    df = spark.createDataFrame(list(enumerate(disguised)), DOCS)
+    found = rows(df.select("doc_id", toxicity.restored(F.col("text"), letters).alias("plain")), "plain")
+    assert [found[i].replace(" ", "") for i in range(len(disguised))] == [plain.replace(" ", "") for plain in disguised.values()]
+
+
 @pytest.mark.parametrize("kind", ["quality", "toxicity"])
 def test_classifiers_on_held_out_texts(spark, kind):
     rng = random.Random(4)
