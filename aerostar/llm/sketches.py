@@ -1,10 +1,11 @@
-"""Document fingerprints: scaled sketches of word shingles.
-
-A fingerprint keeps the hash of every five-word shingle that lies below a
-fixed fraction of the hash range. Its size follows the document's, so a short
-text can be sought inside a very long one, and the fingerprints of two parts
-merge into that of the whole. Short texts would keep too little, so the
-smallest hashes are kept in any case, up to ``LEAST`` of them.
+"""Document fingerprints: local minima of word shingles.
+
+A fingerprint keeps the smallest hash of every ``WINDOW`` five-word shingles in
+a row. Where a passage of ten words or more stands in a longer document, the
+document keeps every hash that the passage alone keeps, so a short text is
+found inside a very long one without fail. The fingerprints of two parts merge
+into that of the whole. Short texts would keep too little to compare them with
+each other, so up to ``LEAST`` shingles are kept whole.
 """
 
 from __future__ import annotations
@@ -19,9 +20,11 @@ from pyspark.sql import functions as F
 from aerostar.llm.words import shingles, slices, word_hashes
 
 SHINGLE_WORDS = 5
-FRACTION = 1 / 16
+WINDOW = 6
 LEAST = 32
-ENTIRE = np.uint64(2**64 - 1)
+# The two lowest bits of a hash say whether it is a local minimum, and whether its text's other hashes are kept too.
+MINIMUM, WHOLE = np.uint64(1), np.uint64(2)
+VALUE = ~(MINIMUM | WHOLE)
 
 
 def pack(hashes: np.ndarray) -> str:
@@ -32,29 +35,40 @@ def unpack(fingerprint: str) -> np.ndarray:
     return np.frombuffer(base64.b64decode(fingerprint), ">u8").astype(np.uint64)
 
 
-def kept(hashes: np.ndarray) -> np.ndarray:
-    """Of sorted distinct hashes, those below the fraction, or else the smallest ones."""
-    return hashes[:max(LEAST, int(np.searchsorted(hashes, np.uint64(int(FRACTION * 2**64)))))]
+def kept(every: np.ndarray, minima: np.ndarray) -> np.ndarray:
+    """Of a text's distinct hashes the local minima, or all if they are few."""
+    if len(every) > LEAST:
+        return minima | MINIMUM
+    return every | WHOLE | np.isin(every, minima).astype(np.uint64)
+
+
+def sketch(hashes: np.ndarray) -> np.ndarray:
+    """What is kept of a text's hashes, given in the order of the text."""
+    if not len(hashes):
+        return hashes
+    hashes = hashes & VALUE
+    minima = np.lib.stride_tricks.sliding_window_view(hashes, min(WINDOW, len(hashes))).min(1)
+    return kept(np.unique(hashes), np.unique(minima))
+
 
+def whole(hashes: np.ndarray) -> bool:
+    return not len(hashes) or bool(hashes[0] & WHOLE)
 
-def reach(hashes: np.ndarray) -> np.uint64:
-    """Up to which hash a fingerprint is complete. One with fewer than ``LEAST`` hashes holds them all."""
-    if len(hashes) < LEAST:
-        return ENTIRE
-    return max(hashes[-1], np.uint64(int(FRACTION * 2**64)))
+
+def minima_of(hashes: np.ndarray) -> np.ndarray:
+    return hashes[(hashes & MINIMUM) > 0] & VALUE
 
 
 def contained(a: str, b: str) -> float:
     """How much of the document with fewer shingles lies in the other, from 0 to 1.
 
-    Both fingerprints are cut to the range in which both are complete. Two
-    empty documents are alike; an empty one is unlike any other.
+    Two short texts are compared by all shingles, others by their local minima.
+    Two empty documents are alike; an empty one is unlike any other.
     """
     if a == b:
         return 1.0
     x, y = unpack(a), unpack(b)
-    both = min(reach(x), reach(y))
-    x, y = x[x <= both], y[y <= both]
+    x, y = (x & VALUE, y & VALUE) if whole(x) and whole(y) else (minima_of(x), minima_of(y))
     return len(np.intersect1d(x, y, assume_unique=True)) / max(min(len(x), len(y)), 1)
 
 
@@ -65,12 +79,8 @@ def fingerprint(text: Column) -> Column:
         out = []
         for part in slices(texts):
             hashes, owner = shingles(*word_hashes(part), SHINGLE_WORDS)
-            order = np.lexsort((hashes, owner))
-            hashes, owner = hashes[order], owner[order]
-            fresh = np.append(True, (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1]))[:len(hashes)]
-            hashes, owner = hashes[fresh], owner[fresh]
             ends = np.searchsorted(owner, np.arange(len(part) + 1))
-            out += [pack(kept(hashes[a:b])) for a, b in zip(ends, ends[1:])]
+            out += [pack(sketch(hashes[a:b])) for a, b in zip(ends, ends[1:])]
         return pa.array(out, pa.string())
 
     return sketched(text)
@@ -80,11 +90,11 @@ def merged(a: Column, b: Column) -> Column:
     """The fingerprint of two texts taken together (without shingles across the seam)."""
     @F.arrow_udf("string")
     def union(left: pa.Array, right: pa.Array) -> pa.Array:
-        whole = []
+        out = []
         for x, y in zip(map(unpack, left.to_pylist()), map(unpack, right.to_pylist())):
-            both = np.union1d(x, y)
-            whole.append(pack(kept(both[both <= min(reach(x), reach(y))])))
-        return pa.array(whole, pa.string())
+            minima = np.union1d(minima_of(x), minima_of(y))
+            out.append(pack(kept(np.union1d(x & VALUE, y & VALUE), minima) if whole(x) and whole(y) else minima | MINIMUM))
+        return pa.array(out, pa.string())
 
     return union(a, b)
 

@@ -71,6 +71,14 @@ def test_fingerprints_estimate_containment(spark):
     assert near[1] > 0.98 and near[2] == 1 and near[3] == 0 and near[4] == 1 and near[5] == 0
 
 
+def test_short_passages_are_found_in_long_documents(spark):
+    long = words(8, 5000).split()
+    passages = [" ".join(long[i * 90:i * 90 + size]) for i in range(50) for size in (10, 20, 30, 50)]
+    df = spark.createDataFrame([(p,) for p in passages], "p string").select(sketches.fingerprint(F.col("p")).alias("p"))
+    whole = spark.createDataFrame([(" ".join(long),)], "w string").select(sketches.fingerprint(F.col("w")).alias("w"))
+    assert {r[0] for r in df.crossJoin(whole).select(sketches.likeness(F.col("p"), F.col("w"))).collect()} == {1.0}
+
+
 def test_merged_fingerprints_equal_that_of_the_whole(spark):
     left, right = words(2, 3000), words(3, 40)
     df = spark.createDataFrame([(left, right)], "a string, b string")
