@@ -4,7 +4,7 @@ Addresses and numbers of a fixed form are found by pattern. They are the seeds
 of a bootstrap: the words around them become lexical patterns, patterns are
 scored by how purely they surround known identifiers of one kind, and the
 tokens that good patterns surround become identifiers themselves. Spark scores
-patterns and instances in turn for a few rounds.
+patterns and instances in turn until a round finds nothing new.
 
 Everything here is built from DataFrame functions. Positions are code points,
 the end exclusive.
@@ -32,7 +32,8 @@ KINDS = list(PATTERNS)
 # A token that could be an identifier: it holds a digit or an @.
 TOKEN = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
 CONTEXT_CHARS = 60
-ROUNDS = 3
+# These stand for the missing words before the start and after the end of a text.
+START, END = "\x02", "\x03"
 LEAST_SUPPORT = 5
 CONFIDENCE = 0.9
 
@@ -84,17 +85,19 @@ def base_spans(text: Column) -> Column:
 
 
 def surroundings(text: Column, start: Column, end: Column) -> Column:
-    """The two words before a span and the word after it, in small letters."""
+    """Two patterns in small letters: the two words before a span and the two after it, as far as they fit."""
     before = F.substring(text, F.greatest(start - CONTEXT_CHARS, F.lit(0)) + 1, F.least(start, F.lit(CONTEXT_CHARS)))
     after = F.substring(text, end + 1, F.lit(CONTEXT_CHARS))
-    return F.struct(F.lower(F.regexp_extract(before, r"(\S+\s+\S+)\s*$", 1)).alias("before"),
-                    F.lower(F.regexp_extract(after, r"^\s*(\S+)", 1)).alias("after"))
+    before = F.concat(F.when(start <= CONTEXT_CHARS, f"{START} {START} ").otherwise(""), before)
+    after = F.concat(after, F.when(F.length(text) - end <= CONTEXT_CHARS, f" {END} {END}").otherwise(""))
+    words = (F.regexp_extract(before, r"((?:\S+\s+)?\S+)\s*$", 1), F.regexp_extract(after, r"^\s*(\S+(?:\s+\S+)?)", 1))
+    return F.array(*[F.when(w != "", F.concat(F.lit(side), F.lower(w))).otherwise("") for side, w in zip("<>", words)])
 
 
 def bootstrap(seen: DataFrame) -> DataFrame:
     """Identifiers that only their surroundings give away: (value, kind).
 
-    ``seen`` has a row for each place of a token or seed: ``value``, ``kind``
+    ``seen`` has a row for each pattern around a token or seed: ``value``, ``kind``
     (NULL if unknown) and ``pattern``. In each round a pattern's confidence for
     a kind is the share of its distinct values known to be of that kind, and a
     value's is that of its best pattern. Values above ``CONFIDENCE`` join the
@@ -102,7 +105,7 @@ def bootstrap(seen: DataFrame) -> DataFrame:
     """
     graph = cut(seen.where("pattern != ''").groupBy("pattern", "value").agg(F.max("kind").alias("kind")))
     found = graph.select("value", "kind").limit(0)
-    for _ in range(ROUNDS):
+    while True:
         known = graph.join(found.withColumnRenamed("kind", "new_kind"), "value", "left").withColumn("kind", F.coalesce("kind", "new_kind")).drop("new_kind")
         sizes = known.groupBy("pattern", "kind").agg(F.count("*").alias("n"))
         totals = sizes.groupBy("pattern").agg(F.sum("n").alias("all"), F.max(F.when(F.col("kind").isNotNull(), F.struct("n", "kind"))).alias("best"))
@@ -110,9 +113,8 @@ def bootstrap(seen: DataFrame) -> DataFrame:
         fresh = known.where("kind is null").join(good, "pattern").groupBy("value").agg(F.max("new_kind").alias("kind"))
         grown = cut(found.union(fresh).distinct())
         if grown.count() == found.count():
-            break
+            return found
         found = grown
-    return found
 
 
 def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -127,12 +129,11 @@ def personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     free = F.filter("tokens", lambda t: ~F.exists("base", lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
     with_context = lambda spans, kind: F.transform(spans, lambda s: F.struct(
         kind(s).alias("kind"), s["value"].alias("value"), s["start"].alias("start"), s["end"].alias("end"),
-        surroundings(F.col("text"), s["start"], s["end"]).alias("context")))
+        surroundings(F.col("text"), s["start"], s["end"]).alias("patterns")))
     rows = cut(rows.select("id", "base", F.concat(with_context(F.col("base"), lambda s: s["kind"]),
                                                  with_context(free, lambda s: F.lit(None).cast("string"))).alias("places")))
     places = rows.select("id", F.explode("places").alias("p")).select("id", "p.*")
-    pattern = F.when(F.col("context.before") != "", F.col("context.before")).otherwise(F.lit(""))
-    found = bootstrap(places.select("value", "kind", pattern.alias("pattern")))
+    found = bootstrap(places.select("value", "kind", F.explode("patterns").alias("pattern")))
     added = (places.where("kind is null").drop("kind").join(found, "value").groupBy("id")
              .agg(F.collect_list(F.struct("kind", "value", "start", "end")).alias("added")))
     order = lambda a, b: F.when(rank(a) != rank(b), rank(a) - rank(b)).otherwise(a["start"] - b["start"])

@@ -149,6 +149,19 @@ def test_surroundings_reveal_identifiers_without_a_fixed_form(spark):
     assert found[13] == [] and len(found[0]) == 1
 
 
+def test_identifiers_at_the_start_and_after_many_rounds_are_found(spark):
+    """All addresses are made up for the test."""
+    name = lambda i: "".join(chr(97 + int(d)) for d in str(i))
+    texts = ["jo77(at)mail wrote back today"] + [f"yesterday {name(i)} user{i}@mail.example wrote back" for i in range(12)]
+    # Each group's surroundings are only sure once the value it shares with the group before is known.
+    for k in range(6):
+        values = [f"u{k}x{i}@mail.example" for i in range(18)] + [f"link{k}(at)mail"] + ([f"link{k - 1}(at)mail", f"rest{k}(at)mail"] if k else [])
+        texts += [f"group {name(k)} {v} {name(100 * k + i)} {name(i)}z more" for i, v in enumerate(values)]
+    found = rows(personal_data(spark.createDataFrame(list(enumerate(texts)), DOCS)), "spans")
+    assert [s["value"] for s in found[0]] == ["jo77(at)mail"]
+    assert all(len(spans) == 1 for spans in found.values())
+
+
 def test_boilerplate_is_judged_by_site(spark):
     docs = [(i, f"menu\nown text {i}\n\nmenu", "a" if i < 10 else None) for i in range(20)] + [(20, "menu\nother", "b"), (21, None, "a"), (22, "", "a")]
     df = spark.createDataFrame(docs, "doc_id long, text string, source string").withColumn("lines", F.lit(1)).withColumn("site", F.lit("x"))
