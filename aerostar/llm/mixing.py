@@ -85,12 +85,12 @@ def budgets(leaves: DataFrame, levels: list[str], weights: list[dict[str, float]
     return nodes.select(*levels, "supply", "budget")
 
 
-def mix(docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str, float]], budget: float | None = None,
+def mix(docs: DataFrame, levels: dict[str, str], weights: dict[str, dict[str, float]], budget: float | None = None,
         max_epochs: int = MAX_EPOCHS, seed: int = 0, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` repeated and thinned out to the target weights, with ``epoch`` from 0.
 
-    ``levels`` names the tree's levels from the root down and says how to find
-    them in a row; NULL counts as an empty name. ``weights`` holds, by level,
+    ``levels`` names the tree's levels from the root down and gives the SQL
+    expression that finds each in a row; NULL counts as an empty name. ``weights`` holds, by level,
     the weight of each value among its siblings. A document appears once in
     each epoch that its leaf completes, and in the last, partial one if it lies
     within the prefix that fits the budget. Which documents those are depends
@@ -101,7 +101,7 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str,
     budget ends, and only that slot's documents are put in order.
     """
     names = [f"_{name}" for name in levels]
-    leaf = [F.coalesce(c.cast("string"), F.lit("")).alias(n) for n, c in zip(names, levels.values())]
+    leaf = [F.coalesce(F.expr(e).cast("string"), F.lit("")).alias(n) for n, e in zip(names, levels.values())]
     place = F.xxhash64(F.lit(seed), id_column)
     slot, order = F.shiftrightunsigned(place, 64 - SLOT_BITS).alias("_slot"), F.shiftleft(place, SLOT_BITS).alias("_order")
     slots = cut(docs.select(*leaf, slot, tokens(F.col(text)).alias("size")).groupBy(*names, "_slot").agg(F.sum("size").alias("size")))

@@ -19,8 +19,7 @@ QUALITY_CUT = 0.5
 TOXICITY_CUT = 0.7
 
 # The tree of a training mix: kinds of sites, their languages and the sites themselves.
-REFERENCE_SITES = ["src1", "src2", "src3", "src4"]
-LEVELS = {"domain": F.when(F.col("source").isin(REFERENCE_SITES), "reference").otherwise("web"), "lang": F.col("lang"), "source": F.col("source")}
+LEVELS = {"domain": "CASE WHEN source IN ('src1', 'src2', 'src3', 'src4') THEN 'reference' ELSE 'web' END", "lang": "lang", "source": "source"}
 WEIGHTS = {"domain": {"reference": 0.2, "web": 0.8}, "lang": {"en": 0.6, "de": 0.15, "fr": 0.15, "es": 0.1}}
 
 

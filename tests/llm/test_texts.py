@@ -190,7 +190,7 @@ def test_mixing_meets_weights_and_hands_shortages_to_siblings(spark):
     docs = [(i, words(i, 20), "web", "en") for i in range(600)] + [(i, words(i, 20), "web", "de") for i in range(600, 620)] + [
         (i, words(i, 20), "book", None) for i in range(620, 900)]
     df = spark.createDataFrame(docs, "doc_id long, text string, kind string, lang string")
-    levels = {"kind": F.col("kind"), "lang": F.col("lang")}
+    levels = {"kind": "kind", "lang": "lang"}
     weights = {"kind": {"web": 0.5, "book": 0.5}, "lang": {"en": 0.5, "de": 0.5}}
     mixed = mixing.mix(df, levels, weights, budget=8000, max_epochs=2)
     tokens = {(r[0], r[1]): r[2] for r in mixed.groupBy("kind", "lang").agg(F.sum(mixing.tokens(F.col("text")))).collect()}
@@ -205,7 +205,7 @@ def test_mixing_meets_weights_and_hands_shortages_to_siblings(spark):
 def test_mixing_without_a_budget_keeps_unlisted_values(spark):
     langs = ["en"] * 50 + ["de"] * 30 + [None] * 5 + ["pt"] * 3
     df = spark.createDataFrame([(i, words(i, 20), lang) for i, lang in enumerate(langs)], "doc_id long, text string, lang string")
-    mixed = mixing.mix(df, {"lang": F.col("lang")}, {"lang": {"en": 0.7, "de": 0.3}})
+    mixed = mixing.mix(df, {"lang": "lang"}, {"lang": {"en": 0.7, "de": 0.3}})
     assert mixed.where("epoch = 0").count() == len(langs)
 
 
