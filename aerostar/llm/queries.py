@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerostar.llm import bpe, mixing, quality, toxicity
+from aerostar.llm import bpe, mixing, quality, ranked_search, toxicity
 from aerostar.llm.boilerplate import without_boilerplate
+from aerostar.llm.lineage import shared_folder
 from aerostar.llm.near_duplicates import near_duplicates
 from aerostar.llm.near_vectors import near_vectors
 from aerostar.llm.personal_data import KINDS, personal_data
+from aerostar.llm.token_files import read_token_files, write_token_files
 from aerostar.llm.url_filter import host, judge, path
+from aerostar.llm.vector_codes import compress
 
 TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT = 1
 QUALITY_CUT = 0.5
 TOXICITY_CUT = 0.7
 
@@ -117,3 +122,20 @@ def linked_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every embedding with its number of near copies; the smallest id of each class is kept."""
     found = near_vectors(read(spark, sf_dir, "embeddings"))
     return found.select("vec_id", "n_links", F.col("component").alias("component_id"), (F.col("vec_id") == F.col("component")).alias("kept"))
+
+
+def compressed_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding's short code and what it loses."""
+    return compress(read(spark, sf_dir, "embeddings")).drop("label")
+
+
+def ranked_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The best documents for every benchmark item."""
+    return ranked_search.search(ranked_search.index(read(spark, sf_dir, "documents")), read(spark, sf_dir, "benchmark"))
+
+
+def stored_token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's place and checksum in newly written token files."""
+    folder = f"{shared_folder(spark).rstrip('/')}/tokens-{uuid.uuid4().hex}"
+    write_token_files(read(spark, sf_dir, "documents"), folder, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER), END_OF_DOCUMENT)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
