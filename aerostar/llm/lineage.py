@@ -36,5 +36,5 @@ def stored(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it as Parquet in the shared checkpoint folder, where later steps read only what they need."""
     spark = df.sparkSession
     path = f"{shared_folder(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)

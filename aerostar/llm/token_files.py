@@ -7,8 +7,8 @@ document at once: a table gives the four lengths of each control byte, and
 their running sum the place of each value.
 
 A folder of token files holds two Parquet tables. ``tokens`` has one row for
-each document, ordered by ``part`` and then as stored: its id, the number of ids before it
-in its part, its number of ids, and both streams. ``ranks`` lists the
+each document, ordered by ``part`` and then as stored: the number of ids before it in
+its part, its id, its number of ids, and both streams. ``ranks`` lists the
 vocabulary's ids by frequency.
 """
 
@@ -33,9 +33,11 @@ LITTLE = np.dtype("<u4")
 # The lengths of the four values of each control byte, and the bits that values of a length fill.
 LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 BITS = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], LITTLE)
-# Remembered words, and their greatest length.
+# How many words are remembered, the first ones met, and their greatest length.
 KNOWN_WORDS = 500_000
 KNOWN_CHARS = 64
+# What the vocabulary adds to the last token of a word.
+WORD_END = "</w>"
 
 
 def pack(values: np.ndarray) -> tuple[bytes, bytes]:
@@ -56,38 +58,54 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
 
 
 class Words:
-    """A vocabulary of the tokenizers library that drops white space, with the ids of words met before.
+    """A vocabulary of the tokenizers library, with the ids of words met before.
 
-    No token of such a vocabulary reaches over white space, so a text's ids are
-    those of its words in turn. Each distinct word is encoded once.
+    The vocabulary ignores white space and the case of letters, and parts
+    letters from full stops and commas. So a text's ids are those of its words
+    in turn, and each distinct word is encoded once.
     """
 
     def __init__(self, path: str) -> None:
         self.library = Tokenizer.from_file(path)
         self.library.no_truncation()
         self.library.no_padding()
-        self.known: dict[str, np.ndarray] = {"": np.zeros(0, np.int32)}
-
-    def _ids(self, words: list[str]) -> list[np.ndarray]:
-        new = [w for w in words if w not in self.known]
-        found = {w: np.array(self.library.encode(w, add_special_tokens=False).ids, np.int32) for w in new}
-        ids = [self.known[w] if w in self.known else found[w] for w in words]
-        if len(self.known) + len(found) > KNOWN_WORDS:
-            self.known = {"": self.known[""]}
-        self.known.update((w, x) for w, x in found.items() if len(w) <= KNOWN_CHARS)
+        self.ends = np.zeros(self.library.get_vocab_size(), bool)
+        self.ends[[i for token, i in self.library.get_vocab().items() if token.endswith(WORD_END)]] = True
+        self.known: dict[str, bytes] = {}
+
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of new words. Those of small letters alone end with the first word end, so they share a call."""
+        plain = [w for w in words if w.isalpha() and w.islower()]
+        ids = np.array(self.library.encode(" ".join(plain), add_special_tokens=False).ids, LITTLE)
+        stops = ((np.flatnonzero(self.ends[ids]) + 1) * LITTLE.itemsize).tolist()
+        together = ids.tobytes()
+        self.known.update((w, together[a:b]) for w, a, b in zip(plain, [0, *stops], stops))
+        for word in words.difference(plain):
+            self.known[word] = np.array(self.library.encode(word, add_special_tokens=False).ids, LITTLE).tobytes()
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        # Special tokens keep their case, and so do letters that might join with a mark.
+        words = [w.lower() if w.isascii() and "<" not in w else w for w in words]
+        known = self.known
+        self._learn(new := {w for w in words if w not in known})
+        ids = [known[w] for w in words]
+        full = len(known) > KNOWN_WORDS
+        for word in new:
+            if full or len(word) > KNOWN_CHARS:
+                del known[word]
         return ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in turn, and how many each text has."""
         for space in "\n\t\r":
             texts = pc.replace_substring(texts, space, " ")
-        split = pc.split_pattern(texts, " ")
+        split = pc.split_pattern(pc.replace_substring_regex(texts, "([A-Za-z])([.,])", r"\1 \2"), " ")
         words = split.flatten().dictionary_encode()
         pieces, code = self._ids(words.dictionary.to_pylist()), words.indices.to_numpy()
-        size = np.array([len(p) for p in pieces], np.int64)
-        first = np.cumsum(size) - size
-        ends = np.cumsum(size[code])
-        ids = np.concatenate(pieces)[np.repeat(first[code] - ends + size[code], size[code]) + np.arange(ends[-1])]
+        size = np.fromiter(map(len, pieces), np.int32, len(pieces)) // LITTLE.itemsize
+        first, size = (np.cumsum(size) - size).astype(np.int32)[code], size[code]
+        ends = np.cumsum(size, dtype=np.int32)
+        ids = np.frombuffer(b"".join(pieces), LITTLE)[np.repeat(first - ends + size, size) + np.arange(ends[-1], dtype=np.int32)]
         return ids, np.diff(np.append(0, ends)[split.offsets.to_numpy() - split.offsets[0].as_py()])
 
 
@@ -96,26 +114,27 @@ def _words(name: str) -> Words:
     return Words(SparkFiles.get(name))
 
 
-def token_ids(text: Column, vocabulary: str, end: int) -> Column:
-    """Each whole text's ids and ``end`` as little-endian 32-bit numbers. NULL and empty texts have only ``end``."""
+def token_ids(text: Column, vocabulary: str, end: int, number: np.dtype) -> Column:
+    """Each whole text's ids and ``end`` as the bytes of ``number``. NULL and empty texts have only ``end``."""
     @F.arrow_udf("binary")
     def encoded(texts: pa.Array) -> pa.Array:
         out = []
         for part in slices(texts):
             ids, counts = _words(vocabulary).encode(part)
-            out += [np.append(x, end).astype(LITTLE).tobytes() for x in np.split(ids, np.cumsum(counts)[:-1])]
+            last = np.array(end, number).tobytes()
+            out += [x.tobytes() + last for x in np.split(ids.astype(number), np.cumsum(counts)[:-1])]
         return pa.array(out, pa.binary())
 
     return encoded(text)
 
 
-def ids_by_frequency(documents: DataFrame) -> np.ndarray:
+def ids_by_frequency(documents: DataFrame, number: np.dtype) -> np.ndarray:
     """All ids that occur, the most frequent first; there are no more than the vocabulary has."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
             for ids in batch.column(0):
-                count = np.bincount(np.frombuffer(ids.as_buffer(), LITTLE), minlength=len(total))
+                count = np.bincount(np.frombuffer(ids.as_buffer(), number), minlength=len(total))
                 count[:len(total)] += total
                 total = count
         yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(total)), pa.array(total[total > 0])], ["id", "times"])
@@ -132,8 +151,9 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end: int, i
     """
     spark = docs.sparkSession
     spark.sparkContext.addFile(vocabulary)
-    encoded = stored(docs.select(F.col(id_column).cast("long").alias("doc_id"), token_ids(F.col(text), os.path.basename(vocabulary), end).alias("ids")))
-    by_rank = ids_by_frequency(encoded)
+    number = np.dtype("<u2") if max(Tokenizer.from_file(vocabulary).get_vocab_size(), end) < 2**16 else LITTLE
+    encoded = stored(docs.select(F.col(id_column).cast("long").alias("doc_id"), token_ids(F.col(text), os.path.basename(vocabulary), end, number).alias("ids")))
+    by_rank = ids_by_frequency(encoded, number)
     spark.createDataFrame(list(enumerate(by_rank.tolist())), "rank long, id long").coalesce(1).write.parquet(f"{folder}/ranks")
     rank = np.zeros(int(by_rank.max(initial=0)) + 1, LITTLE)
     rank[by_rank] = np.arange(len(by_rank))
@@ -141,16 +161,18 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end: int, i
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, before = TaskContext.get().partitionId(), 0
         for batch in batches:
-            ids = [np.frombuffer(x.as_buffer(), LITTLE) for x in batch.column(1)]
+            ids = [np.frombuffer(x.as_buffer(), number) for x in batch["ids"]]
             counts = np.array([len(x) for x in ids], np.int64)
-            control, data = zip(*(pack(rank[x]) for x in ids)) if ids else ((), ())
+            streams = [pack(rank[x]) for x in ids]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(ids), part, np.int32)), batch.column(0), pa.array(before + np.cumsum(counts) - counts), pa.array(counts),
-                 pa.array(control, pa.binary()), pa.array(data, pa.binary())], ["part", "doc_id", "before", "n_tokens", "control", "data"])
+                [pa.array(np.full(len(ids), part, np.int32)), pa.array(before + np.cumsum(counts) - counts), batch["doc_id"], pa.array(counts),
+                 pa.array([control for control, _ in streams], pa.binary()), pa.array([data for _, data in streams], pa.binary())],
+                ["part", "before", "doc_id", "n_tokens", "control", "data"])
             before += int(counts.sum())
 
-    ordered = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(packed, "part int, doc_id long, before long, n_tokens long, control binary, data binary").write.parquet(f"{folder}/tokens")
+    (encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+     .mapInArrow(packed, "part int, before long, doc_id long, n_tokens long, control binary, data binary")
+     .write.option("compression", "zstd").parquet(f"{folder}/tokens"))
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
