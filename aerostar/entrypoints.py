@@ -12,9 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerostar.plans import analytics, facts, kpis, reports
+from aerostar.plans import analytics, arrivals, facts, journeys, kpis, links, members, refresh, repair, reports
 from aerostar.plans.audits import orphan_reference_audit, repeated_row_audit, source_key_audit
-from aerostar.plans.marts import Marts
+from aerostar.plans.marts import Marts, SavedMarts
 from aerostar.plans import quality, warehouse
 from aerostar.plans.quality import clean
 from aerostar.session import lasting_dir, shared_dir
@@ -380,12 +380,54 @@ def ticket_sale_lead_time(spark: SparkSession, source_dir: str) -> DataFrame:
     return analytics.ticket_sale_lead_time(m.raw.tickets, m.clean.flights)
 
 
+def ticket_profit_by_member_tier(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _marts(spark, source_dir)
+    legs = facts.flight_legs(m.clean.flights, m.clean.routes, m.clean.airports, m.clean.airlines)
+    return members.ticket_profit_by_member_tier(m.raw.tickets, legs, m.clean.passengers, m.raw.memberships, m.raw.membership_types)
+
+
+def membership_tier_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _marts(spark, source_dir)
+    return members.membership_tier_changes(m.raw.memberships, m.clean.passengers, m.raw.membership_types)
+
+
+def late_ticket_arrivals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return arrivals.late_ticket_arrivals(load_raw_tables(spark, source_dir).tickets)
+
+
+def shortest_trips_from_airport(spark: SparkSession, source_dir: str, origin: int | None = None) -> DataFrame:
+    m = _marts(spark, source_dir)
+    return journeys.shortest_trips(journeys.usable_hops(m.clean.routes, m.clean.airports), origin)
+
+
 # -- batch runs ----------------------------------------------------------------------
 
 def build_warehouse(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     return warehouse.build_warehouse(load_raw_tables(spark, source_dir), target_dir or shared_dir(spark, "warehouse"))
 
 
+def refresh_warehouse(spark: SparkSession, source_dir: str, since: str = "2014-01-01") -> DataFrame:
+    """Build a warehouse from the rows before ``since``, then add the later ones. Each saved table's rows before and after."""
+    earlier, arrived = refresh.split_by_day(load_raw_tables(spark, source_dir), since)
+    target = shared_dir(spark, "refreshed")
+    before = {r["table_name"]: r["rows"] for r in warehouse.build_warehouse(earlier, target).collect()}
+    refresh.refresh_warehouse(earlier, arrived, target, since)
+    after = refresh.table_sizes(spark, target)
+    return spark.createDataFrame([(name, before[name], after[name]) for name in after], "table_name string, rows_before bigint, rows_after bigint")
+
+
+def repair_sources(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    return repair.repair_sources(load_raw_tables(spark, source_dir), target_dir or shared_dir(spark, "repaired"))
+
+
+def check_mart_links(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Check a saved warehouse, or one built for the purpose."""
+    target = warehouse_dir or shared_dir(spark, "warehouse")
+    if warehouse_dir is None:
+        warehouse.build_warehouse(load_raw_tables(spark, source_dir), target)
+    return links.check_mart_links(SavedMarts(spark, target))
+
+
 def run_reports(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     return warehouse.run_reports(spark, warehouse_dir or lasting_dir(spark, "warehouse", source_dir), raw=load_raw_tables(spark, source_dir))
 

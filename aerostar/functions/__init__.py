@@ -5,12 +5,12 @@ whole-stage generated code; none is a Python UDF.
 """
 
 from aerostar.functions.text import trimmed_length
-from aerostar.functions.dates import day_key, day_of_month, month_key, month_name, month_number, year_text
+from aerostar.functions.dates import day_key, day_of_month, month_key, month_name, utc_day, year_text
 from aerostar.functions.numbers import grouped_integer_text, ratio_tenths
 from aerostar.functions.classify import age_band, fare_class, flight_type
 
 __all__ = [
-    "trimmed_length", "day_key", "day_of_month", "month_key", "month_name", "month_number",
+    "trimmed_length", "day_key", "day_of_month", "month_key", "month_name", "utc_day",
     "year_text", "grouped_integer_text", "ratio_tenths", "age_band",
     "fare_class", "flight_type",
 ]

@@ -34,11 +34,11 @@ def year_text(col: Column | str) -> Column:
     return F.date_format(_c(col), "yyyy")
 
 
-def month_number(col: Column | str) -> Column:
-    """'MM'."""
-    return F.date_format(_c(col), "MM")
-
-
 def month_key(col: Column | str) -> Column:
     """Month key 'YYYYMM'."""
     return F.date_format(_c(col), "yyyyMM")
+
+
+def utc_day(instant: Column | str) -> Column:
+    """The UTC day of an instant, whatever the session's time zone is."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(_c(instant)) / 86400).cast("int"))

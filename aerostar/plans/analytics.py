@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerostar.functions import age_band
+from aerostar.functions import age_band, utc_day
 from aerostar.operators.lookup import as_of_lookup
 from aerostar.operators.olap import labelled_cube, moving_avg, rank_by, running_sum
 from aerostar.plans.facts import STAGING_SQL, TRANSACTION_KEYS
@@ -197,11 +197,6 @@ def _channel(col: str = "channel") -> F.Column:
     return F.lower(F.trim(F.col(col)))
 
 
-def _utc_day(timestamp: str) -> F.Column:
-    """The UTC day of an instant, whatever the session's time zone is."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / 86400).cast("int"))
-
-
 def ticket_channel_monthly_revenue(tickets: DataFrame) -> DataFrame:
     """Per sales channel and sale month (UTC 'YYYYMM'): tickets, refunds
     (negative amounts), amount paid and average paid per ticket.
@@ -210,7 +205,7 @@ def ticket_channel_monthly_revenue(tickets: DataFrame) -> DataFrame:
     as 'Web ' and 'web' fold together, and a NULL channel or sale month forms
     its own group.
     """
-    rows = tickets.select(_channel().alias("channel"), F.date_format(_utc_day("sold_at"), "yyyyMM").alias("sale_month"),
+    rows = tickets.select(_channel().alias("channel"), F.date_format(utc_day("sold_at"), "yyyyMM").alias("sale_month"),
                           "totalpaid")
     n = F.count(F.lit(1))
     return rows.groupBy("channel", "sale_month").agg(
@@ -225,7 +220,7 @@ def ticket_sale_lead_time(tickets: DataFrame, flights: DataFrame) -> DataFrame:
     date, how many were sold after the flight's day, and the mean, least and
     greatest number of days from the sale (UTC day) to the flight.
     """
-    sold = tickets.select("flightid", _channel().alias("channel"), _utc_day("sold_at").alias("__sold_on"))
+    sold = tickets.select("flightid", _channel().alias("channel"), utc_day("sold_at").alias("__sold_on"))
     dated = flights.where(F.col("flightdate").isNotNull()).select("flightid", "flightdate")
     lead = F.datediff(F.col("flightdate"), F.col("__sold_on"))
     matched = sold.join(dated, "flightid").withColumn("__lead", lead)

@@ -123,4 +123,8 @@ class SavedMarts:
     def table(self, name: str) -> DataFrame:
         if name not in SAVED_TABLES:
             raise KeyError(f"unknown warehouse table {name!r}")
-        return self.spark.read.parquet(f"{self.path}/marts/{name}")
+        return self.read(f"marts/{name}")
+
+    def read(self, folder: str) -> DataFrame:
+        """All rows saved in ``folder``, those that later loads added included."""
+        return self.spark.read.option("recursiveFileLookup", True).parquet(f"{self.path}/{folder}")

@@ -468,8 +468,6 @@ ORDER BY CAST(p AS DOUBLE) / q DESC, sourceairportid
 LIMIT 3
 """
 
-_MASK = "lpad(format('{{:,}}', CAST(round({x}, 0) AS BIGINT)), 14, ' ')"
-
 MEMBERSHIP_TREND_INTENDED_SQL = f"""
 WITH {MARTS_SQL},
 monthly AS (

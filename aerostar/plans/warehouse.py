@@ -227,7 +227,7 @@ def _saved_table_sources() -> dict[str, str]:
     plus the two below) whose rows it holds."""
     own = {
         "route_fact": "route_fact", "source_city_dim": "city_dim", "destination_city_dim": "city_dim",
-        "source_country_dim": "city_dim", "destination_country_dim": "city_dim", "airline_dim": "airline_dim",
+        "source_country_dim": "city_dim", "destination_country_dim": "city_dim", "airline_dim": "airline_pairs",
         "airline_service_bridge": "provides", "service_dim": "airline_services",
         "source_airport_dim": "source_airport_dim", "destination_airport_dim": "destination_airport_dim",
         "flight_type_dim": "flight_type_dim", "flight_class_dim": "flight_class_dim",
@@ -252,7 +252,8 @@ WITH {MARTS_SQL},
 l0_discount_rows AS (
     SELECT m.membershiptypeid FROM memberships m JOIN promotions p ON m.promotion = p.promotionid
 ),
-passenger_ids AS (SELECT DISTINCT passid FROM clean_passengers)
+passenger_ids AS (SELECT DISTINCT passid FROM clean_passengers),
+airline_pairs AS (SELECT DISTINCT a.airlineid, a.name FROM airlines a JOIN provides p ON a.airlineid = p.airlineid)
 {selects}
 """
 
