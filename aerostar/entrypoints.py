@@ -10,13 +10,16 @@ is given.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from aerostar.plans import analytics, arrivals, facts, journeys, kpis, links, members, refresh, repair, reports
+from aerostar.plans import analytics, arrivals, facts, journeys, kpis, links, members, refresh, repair, reports, requests
 from aerostar.plans.audits import orphan_reference_audit, repeated_row_audit, source_key_audit
 from aerostar.plans.marts import Marts, SavedMarts
 from aerostar.plans import quality, warehouse
 from aerostar.plans.quality import clean
+from aerostar.plans.requests import DEFAULT_REQUESTS, Request
 from aerostar.session import lasting_dir, shared_dir
 from aerostar.sources import load_raw_tables, source_inventory
 from aerostar.streaming import jobs
@@ -196,8 +199,14 @@ def report_flight_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.flight_cube_from_marts(_marts(spark, source_dir))
 
 
-def report_flight_cube_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.flight_cube_from_marts(_marts(spark, source_dir), join_strategy="merge")
+def _merge_study(spark: SparkSession, source_dir: str, name: str, plan_dir: str | None) -> DataFrame:
+    """A report with sort-merge joins. The executed plan is saved as text, by default in the shared folder that later runs find again."""
+    report = reports.STANDARD_REPORTS[name](_marts(spark, source_dir), join_strategy="merge")
+    return warehouse.with_saved_plan(report, plan_dir or f"{lasting_dir(spark, 'plans', source_dir)}/{name}")
+
+
+def report_flight_cube_merge(spark: SparkSession, source_dir: str, plan_dir: str | None = None) -> DataFrame:
+    return _merge_study(spark, source_dir, "report_flight_cube", plan_dir)
 
 
 def report_flight_cube_intended(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -211,8 +220,8 @@ def report_profit_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.profit_cube_from_marts(_marts(spark, source_dir))
 
 
-def report_profit_cube_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.profit_cube_from_marts(_marts(spark, source_dir), join_strategy="merge")
+def report_profit_cube_merge(spark: SparkSession, source_dir: str, plan_dir: str | None = None) -> DataFrame:
+    return _merge_study(spark, source_dir, "report_profit_cube", plan_dir)
 
 
 
@@ -220,8 +229,8 @@ def report_membership_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.membership_trend_from_marts(_marts(spark, source_dir))
 
 
-def report_membership_trend_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.membership_trend_from_marts(_marts(spark, source_dir), join_strategy="merge")
+def report_membership_trend_merge(spark: SparkSession, source_dir: str, plan_dir: str | None = None) -> DataFrame:
+    return _merge_study(spark, source_dir, "report_membership_trend", plan_dir)
 
 
 def report_membership_trend_intended(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -235,8 +244,8 @@ def report_city_route_rank(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.city_route_rank_from_marts(_marts(spark, source_dir))
 
 
-def report_city_route_rank_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.city_route_rank_from_marts(_marts(spark, source_dir), join_strategy="merge")
+def report_city_route_rank_merge(spark: SparkSession, source_dir: str, plan_dir: str | None = None) -> DataFrame:
+    return _merge_study(spark, source_dir, "report_city_route_rank", plan_dir)
 
 
 def report_city_route_rank_intended(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -258,8 +267,11 @@ def audit_orphan_references(spark: SparkSession, source_dir: str) -> DataFrame:
     return orphan_reference_audit(load_raw_tables(spark, source_dir))
 
 
-def clean_cascade(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quality.clean_cascade(load_raw_tables(spark, source_dir)).summary
+def clean_cascade(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Save the cascaded tables and the rows that each pass removed, and return what was kept of each table."""
+    found = quality.clean_cascade(load_raw_tables(spark, source_dir))
+    found.save(target_dir or shared_dir(spark, "cascade"))
+    return found.summary
 
 
 # -- headline measures -----------------------------------------------------------
@@ -416,6 +428,14 @@ def refresh_warehouse(spark: SparkSession, source_dir: str, since: str = "2014-0
     return spark.createDataFrame([(name, before[name], after[name]) for name in after], "table_name string, rows_before bigint, rows_after bigint")
 
 
+def run_report_requests(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None,
+                        report_requests: Sequence[Request] = DEFAULT_REQUESTS) -> DataFrame:
+    """Answer the requests from a saved warehouse, which is built only if there is none."""
+    target = warehouse_dir or lasting_dir(spark, "warehouse", source_dir)
+    warehouse.ensure_warehouse(spark, target, load_raw_tables(spark, source_dir))
+    return requests.run_report_requests(SavedMarts(spark, target), report_requests)
+
+
 def repair_sources(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     return repair.repair_sources(load_raw_tables(spark, source_dir), target_dir or shared_dir(spark, "repaired"))
 

@@ -187,6 +187,14 @@ class CascadeResult:
     passes: list[dict[str, int]]
     summary: DataFrame
 
+    def save(self, target_dir: str) -> None:
+        """Write each table to ``<target>/tables``, and to ``<target>/passes`` how many rows each pass removed from which table."""
+        for name, table in self.tables.items():
+            table.write.mode("overwrite").parquet(f"{target_dir}/tables/{name}")
+        removed = [(number, name, rows) for number, found in enumerate(self.passes, 1) for name, rows in found.items()]
+        spark = self.summary.sparkSession
+        spark.createDataFrame(removed, "pass int, table_name string, removed_rows bigint").write.mode("overwrite").parquet(f"{target_dir}/passes")
+
 
 def clean_cascade(raw: RawTables, materialize=None) -> CascadeResult:
     """Remove rows whose references point only to removed or missing parents,

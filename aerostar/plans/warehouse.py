@@ -121,6 +121,16 @@ def report_frames(marts, join_strategy: str | None = None) -> dict[str, DataFram
     return {name: STANDARD_REPORTS[name](marts, join_strategy) for name in REPORT_NAMES}
 
 
+def ensure_warehouse(spark: SparkSession, warehouse_dir: str, raw: RawTables | None) -> None:
+    """Build the warehouse from ``raw`` if the folder holds none."""
+    try:
+        SavedMarts(spark, warehouse_dir).table("transaction_fact").schema
+    except AnalysisException as error:
+        if raw is None or error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        build_warehouse(raw, warehouse_dir)
+
+
 def run_reports(spark: SparkSession, warehouse_dir: str, raw: RawTables | None = None,
                 parallel: int = 4) -> DataFrame:
     """Answer the six reports from a saved warehouse and save each result
@@ -131,12 +141,7 @@ def run_reports(spark: SparkSession, warehouse_dir: str, raw: RawTables | None =
     warehouse is built first. Returns one row per report with its row count.
     """
     target = warehouse_dir.rstrip("/")
-    try:
-        spark.read.parquet(f"{target}/marts/transaction_fact").schema
-    except AnalysisException as error:
-        if raw is None or error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        build_warehouse(raw, target)
+    ensure_warehouse(spark, target, raw)
     frames = report_frames(SavedMarts(spark, target))
     _write_all({name: frames[name].withColumn("position", F.monotonically_increasing_id()) for name in REPORT_NAMES},
                {name: f"{target}/reports/{name}" for name in REPORT_NAMES}, parallel)
@@ -181,6 +186,19 @@ def _discard_rows(rows) -> None:
         pass
 
 
+def executed_plan(df: DataFrame) -> str:
+    """Run ``df`` once and return its plan as it was executed, after all changes at run time."""
+    df.foreachPartition(_discard_rows)
+    return plan_text(df)
+
+
+def with_saved_plan(report: DataFrame, target_dir: str) -> DataFrame:
+    """``report``, run once, with the plan that was executed saved as text in ``target_dir``."""
+    spark = report.sparkSession
+    spark.createDataFrame([(executed_plan(report),)], "plan string").coalesce(1).write.mode("overwrite").text(target_dir)
+    return report
+
+
 def plan_timings(marts, repeats: int = 1) -> DataFrame:
     """Run reports 3 to 6 with default joins and with sort-merge joins.
 
@@ -207,13 +225,13 @@ def plan_timings(marts, repeats: int = 1) -> DataFrame:
                 best = elapsed if best is None else min(best, elapsed)
             # Running the frame's own plan once more makes explain show the
             # adaptive plan as executed (isFinalPlan=true), not the initial one.
-            df.foreachPartition(_discard_rows)
+            plan = executed_plan(df)
             tree = plan_text(df, "simple")
             if "== Final Plan ==" in tree:
                 tree = tree.split("== Final Plan ==", 1)[1].split("== Initial Plan ==", 1)[0]
             results.append((name, strategy or "default", float(best), int(rows),
                             tree.count("SortMergeJoin"), tree.count("BroadcastHashJoin"),
-                            tree.count("Exchange hashpartitioning"), plan_text(df)))
+                            tree.count("Exchange hashpartitioning"), plan))
     spark = spark or marts.table("flight_type_dim").sparkSession
     return spark.createDataFrame(results, "report_name string, join_strategy string, seconds double, rows bigint, "
                                           "sort_merge_joins int, broadcast_hash_joins int, "

@@ -7,13 +7,16 @@ import random
 from collections import Counter
 
 import duckdb
+import pytest
 
 
+from aerostar import entrypoints as E
 from aerostar.operators import stored_order
 from aerostar.plans import links, members, refresh, repair
 from aerostar.plans.arrivals import late_ticket_arrivals
 from aerostar.plans.journeys import shortest_trips
 from aerostar.plans.marts import SAVED_TABLES, SavedMarts
+from aerostar.plans.requests import DEFAULT_REQUESTS, Request, run_report_requests
 from aerostar.plans.warehouse import build_warehouse
 from aerostar.sources import load_raw_tables
 from tests.builders import raw, table
@@ -125,3 +128,34 @@ def test_link_audit_counts_missing_and_repeated_matches(spark):
     dim = spark.createDataFrame([("a",), ("c",), ("c",), (None,), ("d",)], "key string")
     assert tuple(links.link_audit(fact, "k", dim, "key").first()) == (7, 1, 1, 3)
     assert tuple(links.link_audit(fact.limit(0), "k", dim, "key").first()) == (0, 0, 0, 0)
+
+
+def test_requests_are_answered_from_saved_tables_alone(spark, tiny_dir, scratch):
+    build_warehouse(load_raw_tables(spark, tiny_dir), scratch)
+    saved = SavedMarts(spark, scratch)
+    found = run_report_requests(saved, [*DEFAULT_REQUESTS, Request("kpi_total_routes", {"by": []}), Request("kpi_total_routes", {"by": ["airlineid", "dest_cityid"]})])
+    assert all(f"{scratch}/marts/" in file for file in found.inputFiles())
+    answers = {}
+    for r in found.collect():
+        answers.setdefault(r["request"], {})[r["label"]] = r["value"]
+    assert answers[7] == pytest.approx({str(r["serviceid"]): r["allocated_profit"] for r in E.allocate_by_service(spark, tiny_dir).collect()})
+    routes = saved.table("route_fact").collect()
+    by_city = Counter()
+    for r in routes:
+        by_city[r["dest_cityid"]] += r["total_number_of_routes"]
+    assert answers[5] == by_city and answers[8] == {None: by_city.total()} and sum(answers[9].values()) == by_city.total()
+    with pytest.raises(ValueError, match="request 1 names 'unheard_of'"):
+        run_report_requests(saved, [Request("unheard_of")])
+
+
+def test_merge_reports_save_a_plan_without_other_joins(spark, tiny_dir, scratch):
+    for study in (E.report_flight_cube_merge, E.report_profit_cube_merge, E.report_membership_trend_merge, E.report_city_route_rank_merge):
+        assert study(spark, tiny_dir, f"{scratch}/{study.__name__}").columns
+        plan = "\n".join(r[0] for r in spark.read.text(f"{scratch}/{study.__name__}").collect())
+        assert "isFinalPlan=true" in plan and "SortMergeJoin" in plan, study.__name__
+
+
+def test_cascade_saves_its_tables_and_passes(spark, tiny_dir, scratch):
+    kept = {r["table_name"]: (r["rows_in"], r["rows_kept"]) for r in E.clean_cascade(spark, tiny_dir, scratch).collect()}
+    assert {name: spark.read.parquet(f"{scratch}/tables/{name}").count() for name in kept} == {name: n for name, (_, n) in kept.items()}
+    assert spark.read.parquet(f"{scratch}/passes").where("removed_rows > 0").count() > 0
