@@ -1,11 +1,12 @@
-"""Document fingerprints: local minima of word shingles.
-
-A fingerprint keeps the smallest hash of every ``WINDOW`` five-word shingles in
-a row. Where a passage of ten words or more stands in a longer document, the
-document keeps every hash that the passage alone keeps, so a short text is
-found inside a very long one without fail. The fingerprints of two parts merge
-into that of the whole. Short texts would keep too little to compare them with
-each other, so up to ``LEAST`` shingles are kept whole.
+"""Document fingerprints: all word shingles whose hash lies below one fixed threshold.
+
+The threshold is the same for every document, so the same shingles are kept
+wherever they occur. The share of a short document's hashes that a long one
+also has then estimates how much of it lies there, however unequal they are,
+and the fingerprints of two parts merge into that of the whole.
+
+Half of all shingles are kept. A passage of 10 words leaves no trace in 2 of
+100 cases, one of 20 words in 2 of 100,000.
 """
 
 from __future__ import annotations
@@ -20,55 +21,31 @@ from pyspark.sql import functions as F
 from aerostar.llm.words import shingles, slices, word_hashes
 
 SHINGLE_WORDS = 5
-WINDOW = 6
-LEAST = 32
-# The two lowest bits of a hash say whether it is a local minimum, and whether its text's other hashes are kept too.
-MINIMUM, WHOLE = np.uint64(1), np.uint64(2)
-VALUE = ~(MINIMUM | WHOLE)
+# Hashes have 32 bits.
+THRESHOLD = 2**31
 
 
 def pack(hashes: np.ndarray) -> str:
-    return base64.b64encode(hashes.astype(">u8").tobytes()).decode()
+    return base64.b64encode(hashes.astype(">u4").tobytes()).decode()
 
 
 def unpack(fingerprint: str) -> np.ndarray:
-    return np.frombuffer(base64.b64decode(fingerprint), ">u8").astype(np.uint64)
-
-
-def kept(every: np.ndarray, minima: np.ndarray) -> np.ndarray:
-    """Of a text's distinct hashes the local minima, or all if they are few."""
-    if len(every) > LEAST:
-        return minima | MINIMUM
-    return every | WHOLE | np.isin(every, minima).astype(np.uint64)
-
+    return np.frombuffer(base64.b64decode(fingerprint), ">u4").astype(np.uint32)
 
-def sketch(hashes: np.ndarray) -> np.ndarray:
-    """What is kept of a text's hashes, given in the order of the text."""
-    if not len(hashes):
-        return hashes
-    hashes = hashes & VALUE
-    minima = np.lib.stride_tricks.sliding_window_view(hashes, min(WINDOW, len(hashes))).min(1)
-    return kept(np.unique(hashes), np.unique(minima))
 
-
-def whole(hashes: np.ndarray) -> bool:
-    return not len(hashes) or bool(hashes[0] & WHOLE)
-
-
-def minima_of(hashes: np.ndarray) -> np.ndarray:
-    return hashes[(hashes & MINIMUM) > 0] & VALUE
+def kept(hashes: np.ndarray) -> np.ndarray:
+    """Those of ascending hashes below the threshold. The smallest always stays, so that different texts without any differ."""
+    return hashes[:max(int(np.searchsorted(hashes, THRESHOLD)), 1)]
 
 
 def contained(a: str, b: str) -> float:
     """How much of the document with fewer shingles lies in the other, from 0 to 1.
 
-    Two short texts are compared by all shingles, others by their local minima.
     Two empty documents are alike; an empty one is unlike any other.
     """
     if a == b:
         return 1.0
     x, y = unpack(a), unpack(b)
-    x, y = (x & VALUE, y & VALUE) if whole(x) and whole(y) else (minima_of(x), minima_of(y))
     return len(np.intersect1d(x, y, assume_unique=True)) / max(min(len(x), len(y)), 1)
 
 
@@ -80,7 +57,8 @@ def fingerprint(text: Column) -> Column:
         for part in slices(texts):
             hashes, owner = shingles(*word_hashes(part), SHINGLE_WORDS)
             ends = np.searchsorted(owner, np.arange(len(part) + 1))
-            out += [pack(sketch(hashes[a:b])) for a, b in zip(ends, ends[1:])]
+            hashes = (hashes >> np.uint64(32)).astype(np.uint32)
+            out += [pack(kept(np.unique(hashes[a:b]))) for a, b in zip(ends, ends[1:])]
         return pa.array(out, pa.string())
 
     return sketched(text)
@@ -90,11 +68,7 @@ def merged(a: Column, b: Column) -> Column:
     """The fingerprint of two texts taken together (without shingles across the seam)."""
     @F.arrow_udf("string")
     def union(left: pa.Array, right: pa.Array) -> pa.Array:
-        out = []
-        for x, y in zip(map(unpack, left.to_pylist()), map(unpack, right.to_pylist())):
-            minima = np.union1d(minima_of(x), minima_of(y))
-            out.append(pack(kept(np.union1d(x & VALUE, y & VALUE), minima) if whole(x) and whole(y) else minima | MINIMUM))
-        return pa.array(out, pa.string())
+        return pa.array([pack(kept(np.union1d(unpack(x), unpack(y)))) for x, y in zip(left.to_pylist(), right.to_pylist())], pa.string())
 
     return union(a, b)
 

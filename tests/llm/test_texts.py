@@ -73,10 +73,32 @@ def test_fingerprints_estimate_containment(spark):
 
 def test_short_passages_are_found_in_long_documents(spark):
     long = words(8, 5000).split()
-    passages = [" ".join(long[i * 90:i * 90 + size]) for i in range(50) for size in (10, 20, 30, 50)]
-    df = spark.createDataFrame([(p,) for p in passages], "p string").select(sketches.fingerprint(F.col("p")).alias("p"))
+    passages = [(size, " ".join(long[i * 90:i * 90 + size])) for i in range(50) for size in (10, 20, 30, 50)]
+    df = spark.createDataFrame(passages, "size int, p string").select("size", sketches.fingerprint(F.col("p")).alias("p"))
     whole = spark.createDataFrame([(" ".join(long),)], "w string").select(sketches.fingerprint(F.col("w")).alias("w"))
-    assert {r[0] for r in df.crossJoin(whole).select(sketches.likeness(F.col("p"), F.col("w"))).collect()} == {1.0}
+    found = df.crossJoin(whole).select("size", sketches.likeness(F.col("p"), F.col("w"))).collect()
+    assert {near for size, near in found if size > 10} == {1.0}
+    # Six shingles all lie above the threshold in one of 64 cases.
+    assert sum(near == 1.0 for size, near in found if size == 10) >= 45
+
+
+def test_likeness_follows_the_true_containment(spark):
+    rng, pairs = random.Random(9), []
+    for i in range(200):
+        a, other = words(2 * i, rng.randrange(100, 600)).split(), words(2 * i + 1, 2000).split()
+        b = a[:rng.randrange(len(a) + 1)] + other[:rng.randrange(600, 2000)]
+        pairs.append((i, " ".join(a), " ".join(b)))
+    split = lambda text: {tuple(text.split()[j:j + 5]) for j in range(len(text.split()) - 4)}
+    true = {i: len(split(a) & split(b)) / min(len(split(a)), len(split(b))) for i, a, b in pairs}
+    df = spark.createDataFrame(pairs, "i int, a string, b string")
+    near = df.select("i", sketches.likeness(sketches.fingerprint(F.col("a")), sketches.fingerprint(F.col("b")))).collect()
+    assert max(abs(x - true[i]) for i, x in near) < 0.2 and sum(abs(x - true[i]) for i, x in near) / len(near) < 0.03
+
+
+def test_different_tiny_texts_are_not_alike(spark):
+    texts = [f"w{i}" for i in range(40)]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(sketches.fingerprint(F.col("t")))
+    assert len({r[0] for r in df.collect()}) == len(texts)
 
 
 def test_merged_fingerprints_equal_that_of_the_whole(spark):
