@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerostar.plans import analytics, arrivals, facts, journeys, kpis, links, members, refresh, repair, reports, requests
+from aerostar.plans import analytics, arrivals, facts, journeys, kpis, links, losses, members, refresh, repair, reports, requests
 from aerostar.plans.audits import orphan_reference_audit, repeated_row_audit, source_key_audit
 from aerostar.plans.marts import Marts, SavedMarts
 from aerostar.plans import quality, warehouse
@@ -436,6 +436,10 @@ def run_report_requests(spark: SparkSession, source_dir: str, warehouse_dir: str
     return requests.run_report_requests(SavedMarts(spark, target), report_requests)
 
 
+def explain_dropped_rows(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    return losses.explain_dropped_rows(clean(load_raw_tables(spark, source_dir)), target_dir or shared_dir(spark, "dropped"))
+
+
 def repair_sources(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     return repair.repair_sources(load_raw_tables(spark, source_dir), target_dir or shared_dir(spark, "repaired"))
 
