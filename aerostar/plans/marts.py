@@ -11,11 +11,12 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aerostar.plans import dimensions as dims
 from aerostar.plans import facts
 from aerostar.plans.quality import Cleaning, clean
-from aerostar.sources import RawTables, load_raw_tables
+from aerostar.sources import RAW_SCHEMAS, RawTables, load_raw_tables
 
 # Tables of the aggregated mart, in build order.
 AGGREGATED_TABLES: tuple[str, ...] = (
@@ -128,3 +129,13 @@ class SavedMarts:
     def read(self, folder: str) -> DataFrame:
         """All rows saved in ``folder``, those that later loads added included."""
         return self.spark.read.option("recursiveFileLookup", True).parquet(f"{self.path}/{folder}")
+
+    def judged(self, table: str) -> DataFrame:
+        """The declared columns of a cleaned table's rows, kept and rejected ones, with ``state``, ``rule_order`` and ``rule``."""
+        schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in RAW_SCHEMAS[table])
+        return (self.spark.read.schema(f"{schema}, rule_order int, rule string, load string, state string")
+                .parquet(f"{self.path}/cleaning/{table}").drop("load"))
+
+    def cleaned(self, table: str) -> DataFrame:
+        """The rows that cleaning kept."""
+        return self.judged(table).where(F.col("state") == "kept").drop("state", "rule_order", "rule")

@@ -126,13 +126,12 @@ class Cleaning:
         hit = F.col(RULE_COLUMN).isNotNull() if rule is None else (F.col(RULE_COLUMN) == rule)
         return split_where(self._tagged[table], hit).rejected.drop(RULE_COLUMN)
 
-    def rejected_tagged(self, table: str) -> DataFrame:
-        """Rejected rows with the rule's order and name."""
+    def judged(self, table: str) -> DataFrame:
+        """All rows with their ``state``, kept or rejected, and the order and name of the rule that rejected them."""
         names = F.create_map(*[x for r in RULES for x in (F.lit(r.order), F.lit(r.name))])
-        return (self._tagged[table].where(F.col(RULE_COLUMN).isNotNull())
-                .withColumn("rule_order", F.col(RULE_COLUMN).cast("int"))
-                .withColumn("rule", names[F.col(RULE_COLUMN)])
-                .drop(RULE_COLUMN))
+        rule = F.col(RULE_COLUMN)
+        return (self._tagged[table].withColumn("rule_order", rule.cast("int")).withColumn("rule", names[rule])
+                .withColumn("state", F.when(rule.isNull(), "kept").otherwise("rejected")).drop(RULE_COLUMN))
 
     @cached_property
     def tables(self) -> RawTables:

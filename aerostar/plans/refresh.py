@@ -27,6 +27,7 @@ from aerostar.plans.quality import CLEANED_TABLES, clean
 from aerostar.sources import RawTables
 
 LAST = "marts/l0_transaction_fact"
+FLIGHTS = "cleaning/flights"
 # The aggregated facts and their keys. All their measures are sums and counts.
 SUMMED = {"marts/transaction_fact": facts.TRANSACTION_KEYS, "marts/membership_sales_fact": facts.MEMBERSHIP_KEYS}
 
@@ -48,7 +49,7 @@ def summed(fact: DataFrame, more: DataFrame, keys: list[str]) -> DataFrame:
 def changes(earlier: RawTables, arrived: RawTables, spark: SparkSession, target: str) -> dict[str, DataFrame]:
     """By folder in ``target``: the rows to add, or for the aggregated facts all rows."""
     saved = SavedMarts(spark, target)
-    cleaned = {t: saved.read(f"clean/{t}") for t in CLEANED_TABLES}
+    cleaned = {t: saved.cleaned(t) for t in CLEANED_TABLES}
     judged = clean(arrived)
     new_flights = judged.kept("flights")
 
@@ -63,7 +64,7 @@ def changes(earlier: RawTables, arrived: RawTables, spark: SparkSession, target:
     months = unseen(dims.join_date_dim(arrived.memberships), "membership_join_date_dim")
     return {
         LAST: rows,
-        "clean/flights": new_flights, "rejects/flights": judged.rejected_tagged("flights"),
+        FLIGHTS: judged.judged("flights"),
         "marts/flight_date_dim": dates, "marts/l0_flight_date_dim": dates,
         "marts/membership_join_date_dim": months, "marts/l0_membership_join_date_dim": months,
         "marts/membership_discount_dim": unseen(dims.discount_history_dim(arrived.memberships, arrived.promotions), "membership_discount_dim"),
@@ -105,8 +106,11 @@ def refresh_warehouse(earlier: RawTables, arrived: RawTables, target_dir: str, l
         spark.createDataFrame([(folder,) for folder in [*found, "marts/transaction_fact"]], "folder string").write.mode("overwrite").parquet(f"{pending}/complete")
     folders = sorted((r["folder"] for r in spark.read.parquet(f"{pending}/complete").collect()), key=lambda folder: folder == LAST)
     for folder in folders:
-        part = "" if folder in SUMMED else f"/load-{load}"
-        spark.read.parquet(f"{pending}/{folder}").write.mode("overwrite").parquet(f"{target}/{folder}{part}")
+        rows = spark.read.parquet(f"{pending}/{folder}").write.mode("overwrite")
+        if folder == FLIGHTS:
+            rows.partitionBy("state").parquet(f"{target}/{folder}/load={load}")
+        else:
+            rows.parquet(f"{target}/{folder}" if folder in SUMMED else f"{target}/{folder}/load-{load}")
 
 
 def table_sizes(spark: SparkSession, target_dir: str) -> dict[str, int]:

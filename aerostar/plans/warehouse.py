@@ -3,8 +3,8 @@ check that a rebuild reproduces it, and compare join strategies.
 
 Layout of a warehouse folder::
 
-    <target>/clean/<table>     cleaned raw tables (the six cleaned ones)
-    <target>/rejects/<table>   rejected rows with rule_order and rule
+    <target>/cleaning/<table>  the six cleaned tables, parted by load and state: kept, or
+                               rejected with rule_order and rule
     <target>/marts/<table>     every aggregated and row-level mart table
     <target>/reports/<name>    saved report results (written by run_reports)
 
@@ -21,6 +21,7 @@ import contextlib
 import io
 import posixpath
 import time
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import urlparse
 
@@ -33,8 +34,8 @@ from aerostar.plans.quality import CLEANED_TABLES, clean
 from aerostar.sources import RawTables
 
 
-def _write(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").parquet(path)
+def _write(df: DataFrame, path: str, parted_by: Sequence[str] = ()) -> None:
+    df.write.mode("overwrite").partitionBy(*parted_by).parquet(path)
 
 
 def _normalized(path: str) -> str:
@@ -57,15 +58,15 @@ def _check_target(raw: RawTables, target_dir: str) -> None:
                 raise ValueError(f"target {target_dir!r} holds or lies in a raw table being read ({f})")
 
 
-def _write_all(frames: dict[str, DataFrame], paths: dict[str, str], parallel: int) -> None:
+def _write_all(frames: dict[str, DataFrame], paths: dict[str, str], parallel: int, parted_by: Sequence[str] = ()) -> None:
     """Write independent frames as concurrent Spark jobs (at most ``parallel``
     at a time), so that small tables do not leave the cluster idle."""
     if parallel <= 1:
         for name, df in frames.items():
-            _write(df, paths[name])
+            _write(df, paths[name], parted_by)
         return
     with ThreadPoolExecutor(max_workers=parallel) as pool:
-        for future in [pool.submit(_write, df, paths[name]) for name, df in frames.items()]:
+        for future in [pool.submit(_write, df, paths[name], parted_by) for name, df in frames.items()]:
             future.result()
 
 
@@ -81,22 +82,15 @@ def build_warehouse(raw: RawTables, target_dir: str, parallel: int = 4) -> DataF
     target = target_dir.rstrip("/")
     _check_target(raw, target)
     cleaning = clean(raw)
-    first: dict[str, DataFrame] = {}
-    paths: dict[str, str] = {}
-    for table in CLEANED_TABLES:
-        first[f"clean/{table}"] = cleaning.kept(table)
-        first[f"rejects/{table}"] = cleaning.rejected_tagged(table)
-    paths.update({name: f"{target}/{name}" for name in first})
-    _write_all(first, paths, parallel)
-
+    saved = SavedMarts(spark, target)
+    _write_all({table: cleaning.judged(table).withColumn("load", F.lit("first")) for table in CLEANED_TABLES},
+               {table: f"{target}/cleaning/{table}" for table in CLEANED_TABLES}, parallel, ["load", "state"])
     for table in CLEANED_TABLES:
-        kept, rejected = (spark.read.parquet(f"{target}/{part}/{table}").count() for part in ("clean", "rejects"))
-        if kept + rejected != (rows := raw.table(table).count()):
-            raise RuntimeError(f"cleaning {table} kept {kept} and rejected {rejected} of {rows} rows")
+        if (judged := saved.judged(table).count()) != (rows := raw.table(table).count()):
+            raise RuntimeError(f"cleaning {table} kept or rejected {judged} of {rows} rows")
 
-    cleaned = raw.replace(**{t: spark.read.parquet(f"{target}/clean/{t}") for t in CLEANED_TABLES})
+    cleaned = raw.replace(**{t: saved.cleaned(t) for t in CLEANED_TABLES})
     marts = Marts(raw, cleaning=cleaning, cleaned=cleaned)
-    saved = SavedMarts(spark, target)
     copies = {f"l0_{t}" for t in L0_COPIED_DIMS}
     later = copies | {"transaction_fact"}
     built = {name: marts.table(name) for name in SAVED_TABLES if name not in later}

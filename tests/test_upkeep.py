@@ -38,8 +38,9 @@ def test_refreshed_warehouse_equals_a_full_rebuild(spark, odd_dir, scratch):
     refresh.refresh_warehouse(earlier, arrived, f"{scratch}/refreshed", "2012-06-01")
     build_warehouse(whole, f"{scratch}/rebuilt")
     refreshed, rebuilt = SavedMarts(spark, f"{scratch}/refreshed"), SavedMarts(spark, f"{scratch}/rebuilt")
-    for folder in [f"marts/{name}" for name in SAVED_TABLES] + ["clean/flights", "rejects/flights"]:
-        assert rows(refreshed.read(folder)) == rows(rebuilt.read(folder)), folder
+    for name in SAVED_TABLES:
+        assert rows(refreshed.table(name)) == rows(rebuilt.table(name)), name
+    assert rows(refreshed.judged("flights")) == rows(rebuilt.judged("flights"))
     before = files_under(scratch)
     refresh.refresh_warehouse(earlier, arrived, f"{scratch}/refreshed", "2012-06-01")
     assert files_under(scratch) == before
