@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aerostar.operators.tables import add_null_column
 from aerostar.plans.facts import STAGING_SQL
 from aerostar.plans.quality import RULE_COLUMN, Cleaning
 
@@ -25,8 +26,8 @@ def referred(rows: DataFrame, column: str, name: str, parents: DataFrame, key: s
             .withColumn("reason", F.coalesce("reason", state)).drop("__key", "__kept"))
 
 
-def _unjudged(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("reason", F.lit(None).cast("string"))
+def _with_reason(rows: DataFrame) -> DataFrame:
+    return add_null_column(rows, "reason", "string")
 
 
 def ticket_losses(cleaning: Cleaning) -> DataFrame:
@@ -35,15 +36,15 @@ def ticket_losses(cleaning: Cleaning) -> DataFrame:
     What lies behind a flight is judged once for each flight, not for each ticket.
     """
     tagged = cleaning.tagged
-    routes = _unjudged(tagged("routes").select("routeid", "sourceairportid", "destairportid", "airlineid"))
+    routes = _with_reason(tagged("routes").select("routeid", "sourceairportid", "destairportid", "airlineid"))
     for column, name, parents, key in (("sourceairportid", "source airport", "airports", "airportid"),
                                        ("destairportid", "destination airport", "airports", "airportid"), ("airlineid", "airline", "airlines", "airlineid")):
         routes = referred(routes, column, name, tagged(parents), key)
     behind = routes.select(F.col("routeid").alias("__route"), F.col("reason").alias("__behind"))
-    flights = referred(_unjudged(tagged("flights").where(F.col(RULE_COLUMN).isNull()).select("flightid", "routeid")), "routeid", "route", tagged("routes"), "routeid")
+    flights = referred(_with_reason(tagged("flights").where(F.col(RULE_COLUMN).isNull()).select("flightid", "routeid")), "routeid", "route", tagged("routes"), "routeid")
     flights = (flights.join(behind, F.col("routeid") == F.col("__route"), "left")
                .select(F.col("flightid").alias("__flight"), F.coalesce("reason", "__behind").alias("__behind")))
-    tickets = referred(_unjudged(cleaning.raw.tickets), "flightid", "flight", tagged("flights"), "flightid")
+    tickets = referred(_with_reason(cleaning.raw.tickets), "flightid", "flight", tagged("flights"), "flightid")
     tickets = (tickets.join(flights, F.col("flightid") == F.col("__flight"), "left")
                .withColumn("reason", F.coalesce("reason", "__behind")).drop("__flight", "__behind"))
     return referred(tickets, "passid", "passenger", tagged("passengers"), "passid")
@@ -59,7 +60,7 @@ def route_losses(cleaning: Cleaning) -> DataFrame:
 def signup_losses(cleaning: Cleaning) -> DataFrame:
     """Each raw sign-up with its ``reason``."""
     tiers = cleaning.raw.membership_types.withColumn(RULE_COLUMN, F.lit(None).cast("int"))
-    signups = referred(_unjudged(cleaning.raw.memberships), "passid", "passenger", cleaning.tagged("passengers"), "passid")
+    signups = referred(_with_reason(cleaning.raw.memberships), "passid", "passenger", cleaning.tagged("passengers"), "passid")
     return referred(signups, "membershiptypeid", "tier", tiers, "membershiptypeid")
 
 

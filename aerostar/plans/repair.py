@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerostar.operators.stored_order import with_stored_place
+from aerostar.operators.tables import update_where
 from aerostar.sources import TABLE_NAMES, RawTables
 
 CODES = ("iata", "iatacode", "icao", "aircraftid", "membershiptypeid", "promotionid", "promotion")
@@ -43,8 +44,8 @@ def mended(df: DataFrame) -> DataFrame:
         found = spelling_corrections(out, column)
         if (n := found.count()) == 0:
             continue
-        out = (out.join(F.broadcast(found) if n <= SENT_SPELLINGS else found, F.col(column) == F.col("spelling"), "left")
-               .withColumn(column, F.coalesce("chosen", column)).drop("spelling", "chosen"))
+        out = out.join(F.broadcast(found) if n <= SENT_SPELLINGS else found, F.col(column) == F.col("spelling"), "left")
+        out = update_where(out, column, F.col("chosen"), F.col("chosen").isNotNull()).drop("spelling", "chosen")
     changed = F.lit(False)
     for column in texts:
         changed = changed | ~F.col(column).eqNullSafe(F.col(f"__raw_{column}"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +14,9 @@ from aerostar.plans import facts
 from aerostar.plans.quality import clean
 from aerostar.sources import RAW_SCHEMAS, RawTables
 
+# Micro-batches between two merges of a summed fact.
+MERGE_EVERY = 100
+
 
 @dataclass(frozen=True)
 class StreamPaths:
@@ -98,9 +102,13 @@ def read_clean_flights(spark: SparkSession, target: str) -> DataFrame:
 
 # -- ticket facts --------------------------------------------------------------------
 
-def _write_batches(stream: DataFrame, rows_of, paths: StreamPaths, trigger_once: bool) -> StreamingQuery:
+def _write_batches(stream: DataFrame, rows_of, paths: StreamPaths, trigger_once: bool, keys: list[str] | None = None) -> StreamingQuery:
     """Save ``rows_of(micro-batch)`` as ``<target>/batch=<n>`` for each micro-batch ``n``.
 
+    With ``keys`` the rows are sums by those keys. Every ``MERGE_EVERY``
+    micro-batches, the fact merged last takes in the batches since, and is saved
+    as the next version in ``<target>_merged``.
+
     The joins run as ordinary batch jobs, so crowded partitions are split as
     in any other job. A batch that was cut off is done again in whole and
     replaces what it left, so each arriving row counts exactly once.
@@ -109,6 +117,10 @@ def _write_batches(stream: DataFrame, rows_of, paths: StreamPaths, trigger_once:
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows_of(batch).write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+        if keys and (batch_id + 1) % MERGE_EVERY == 0:
+            # Made only of finished versions and batches, so a repeated run writes the same rows.
+            merged = read_summed(batch.sparkSession, paths.target, keys, before=batch_id)
+            merged.write.mode("overwrite").parquet(f"{target}_merged/upto={batch_id}")
 
     return _run(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", paths.checkpoint), trigger_once)
 
@@ -124,12 +136,12 @@ def stream_transaction_fact(tickets_stream: DataFrame, raw: RawTables, paths: St
                             trigger_once: bool = True) -> StreamingQuery:
     """Maintain the aggregated ticket fact while tickets arrive.
 
-    Each micro-batch saves the fact of its own tickets; ``read_summed`` adds
-    them up. All measures are sums and counts, so a late ticket needs no state
-    and old groups are never rewritten.
+    Each micro-batch saves the fact of its own tickets, and from time to time
+    these are merged into the saved fact; ``read_summed`` reads it. All measures
+    are sums and counts, so a late ticket needs no state.
     """
     stage = _ticket_staging(raw)
-    return _write_batches(tickets_stream, lambda batch: facts.transaction_fact(stage(batch)), paths, trigger_once)
+    return _write_batches(tickets_stream, lambda batch: facts.transaction_fact(stage(batch)), paths, trigger_once, facts.TRANSACTION_KEYS)
 
 
 def stream_l0_transaction_fact(tickets_stream: DataFrame, raw: RawTables, paths: StreamPaths,
@@ -145,7 +157,7 @@ def stream_membership_sales_fact(memberships_stream: DataFrame, raw: RawTables,
     passengers = _materialize(clean(raw).tables.passengers.select("passid", "age"))
     tiers = _materialize(raw.membership_types.select("membershiptypeid", "membershipfee"))
     return _write_batches(memberships_stream, lambda batch: facts.membership_sales_fact(
-        facts.stage_memberships(batch, passengers, tiers)), paths, trigger_once)
+        facts.stage_memberships(batch, passengers, tiers)), paths, trigger_once, facts.MEMBERSHIP_KEYS)
 
 
 def read_rows(spark: SparkSession, target: str) -> DataFrame:
@@ -153,9 +165,24 @@ def read_rows(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(target).drop("batch")
 
 
-def read_summed(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
-    """The fact over all micro-batches: the sums of their measures by ``keys``."""
-    parts = read_rows(spark, target)
+def read_summed(spark: SparkSession, target: str, keys: list[str], before: int | None = None) -> DataFrame:
+    """The fact over all micro-batches: the version merged last, with the batches since added.
+
+    With ``before``, it is the fact right after that batch, from versions merged earlier.
+    """
+    parts = spark.read.parquet(target)
+    parts = parts if before is None else parts.where(F.col("batch") <= before)
+    try:
+        versions = spark.read.parquet(f"{target.rstrip('/')}_merged")
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+    else:
+        versions = versions if before is None else versions.where(F.col("upto") < before)
+        last = versions.agg(F.max("upto")).first()[0]
+        if last is not None:
+            parts = parts.where(F.col("batch") > last).drop("batch").unionByName(versions.where(F.col("upto") == last).drop("upto"))
+    parts = parts.drop("batch")
     return parts.groupBy(*keys).agg(*[F.sum(f.name).cast(f.dataType).alias(f.name) for f in parts.schema if f.name not in keys])
 
 

@@ -10,6 +10,7 @@ from aerostar.plans import facts
 from aerostar.plans.marts import SAVED_TABLES, Marts, SavedMarts
 from aerostar.plans.warehouse import build_warehouse, plan_text, read_report, rebuild_check, report_frames, run_reports
 from aerostar.sources import load_raw_tables
+from aerostar.streaming import jobs
 from aerostar.streaming.jobs import (StreamPaths, read_rows, read_stream, read_summed, stream_l0_transaction_fact,
                                      stream_membership_sales_fact, stream_transaction_fact)
 
@@ -66,7 +67,8 @@ def test_build_refuses_a_target_holding_raw_tables(spark, tiny_dir, scratch):
         raise AssertionError(f"build_warehouse accepted {target}, which holds its own input")
 
 
-def test_ticket_fact_stream_survives_restart(spark, tiny_dir, scratch):
+def test_ticket_fact_stream_survives_restart(spark, tiny_dir, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "MERGE_EVERY", 2)
     raw = load_raw_tables(spark, tiny_dir)
     arriving = os.path.join(scratch, "arriving")
     os.makedirs(arriving)
@@ -90,6 +92,9 @@ def test_ticket_fact_stream_survives_restart(spark, tiny_dir, scratch):
         os.rename(f, os.path.join(arriving, os.path.basename(f)))
     run_available()
     expected = facts.transaction_fact(Marts(raw).staged_transactions)
+    merged = spark.read.parquet(f"{paths.target}_merged")
+    assert {r["upto"] for r in merged.select("upto").distinct().collect()} == {1, 3}
+    assert _multiset(merged.where("upto = 3").drop("upto")) == _multiset(expected)
     assert _multiset(read_summed(spark, paths.target, facts.TRANSACTION_KEYS)) == _multiset(expected)
     assert _multiset(read_rows(spark, l0_paths.target)) == _multiset(Marts(raw).table("l0_transaction_fact"))
 
