@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aerostar.plans import analytics, arrivals, facts, journeys, kpis, links, losses, members, refresh, repair, reports, requests
+from aerostar.plans import analytics, arrivals, facts, journeys, kpis, links, losses, members, repair, reports, requests
 from aerostar.plans.audits import orphan_reference_audit, repeated_row_audit, source_key_audit
 from aerostar.plans.marts import Marts, SavedMarts
 from aerostar.plans import quality, warehouse
@@ -418,16 +418,6 @@ def build_warehouse(spark: SparkSession, source_dir: str, target_dir: str | None
     return warehouse.build_warehouse(load_raw_tables(spark, source_dir), target_dir or shared_dir(spark, "warehouse"))
 
 
-def refresh_warehouse(spark: SparkSession, source_dir: str, since: str = "2014-01-01") -> DataFrame:
-    """Build a warehouse from the rows before ``since``, then add the later ones. Each saved table's rows before and after."""
-    earlier, arrived = refresh.split_by_day(load_raw_tables(spark, source_dir), since)
-    target = shared_dir(spark, "refreshed")
-    before = {r["table_name"]: r["rows"] for r in warehouse.build_warehouse(earlier, target).collect()}
-    refresh.refresh_warehouse(earlier, arrived, target, since)
-    after = refresh.table_sizes(spark, target)
-    return spark.createDataFrame([(name, before[name], after[name]) for name in after], "table_name string, rows_before bigint, rows_after bigint")
-
-
 def run_report_requests(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None,
                         report_requests: Sequence[Request] = DEFAULT_REQUESTS) -> DataFrame:
     """Answer the requests from a saved warehouse, which is built only if there is none."""

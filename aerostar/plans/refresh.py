@@ -15,16 +15,16 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerostar.functions import utc_day
 from aerostar.plans import dimensions as dims
 from aerostar.plans import facts
-from aerostar.plans.marts import SAVED_TABLES, SavedMarts
+from aerostar.plans.marts import SavedMarts
 from aerostar.plans.quality import CLEANED_TABLES, clean
 from aerostar.sources import RawTables
+from aerostar.sources.saved import read_if_saved
 
 LAST = "marts/l0_transaction_fact"
 FLIGHTS = "cleaning/flights"
@@ -74,16 +74,6 @@ def changes(earlier: RawTables, arrived: RawTables, spark: SparkSession, target:
     }
 
 
-def _written(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-    except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return False
-    return True
-
-
 def refresh_warehouse(earlier: RawTables, arrived: RawTables, target_dir: str, load: str) -> None:
     """Add the flights, tickets and sign-ups of ``arrived`` to the warehouse built from ``earlier``.
 
@@ -92,10 +82,10 @@ def refresh_warehouse(earlier: RawTables, arrived: RawTables, target_dir: str, l
     would give. Readers should wait until the refresh has ended.
     """
     spark, target = arrived.tickets.sparkSession, target_dir.rstrip("/")
-    if _written(spark, f"{target}/{LAST}/load-{load}"):
+    if read_if_saved(spark, f"{target}/{LAST}/load-{load}") is not None:
         return
     pending = f"{target}/{LAST}/_pending-{load}"
-    if not _written(spark, f"{pending}/complete"):
+    if read_if_saved(spark, f"{pending}/complete") is None:
         found = changes(earlier, arrived, spark, target)
         for folder, rows in found.items():
             rows.write.mode("overwrite").parquet(f"{pending}/{folder}")
@@ -111,9 +101,3 @@ def refresh_warehouse(earlier: RawTables, arrived: RawTables, target_dir: str, l
             rows.partitionBy("state").parquet(f"{target}/{folder}/load={load}")
         else:
             rows.parquet(f"{target}/{folder}" if folder in SUMMED else f"{target}/{folder}/load-{load}")
-
-
-def table_sizes(spark: SparkSession, target_dir: str) -> dict[str, int]:
-    """The number of rows of every saved mart table."""
-    saved = SavedMarts(spark, target_dir)
-    return {name: saved.table(name).count() for name in SAVED_TABLES}

@@ -25,13 +25,13 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import urlparse
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from aerostar.plans.marts import L0_COPIED_DIMS, SAVED_TABLES, Marts, SavedMarts
 from aerostar.plans.quality import CLEANED_TABLES, clean
 from aerostar.sources import RawTables
+from aerostar.sources.saved import read_if_saved
 
 
 def _write(df: DataFrame, path: str, parted_by: Sequence[str] = ()) -> None:
@@ -117,12 +117,11 @@ def report_frames(marts, join_strategy: str | None = None) -> dict[str, DataFram
 
 def ensure_warehouse(spark: SparkSession, warehouse_dir: str, raw: RawTables | None) -> None:
     """Build the warehouse from ``raw`` if the folder holds none."""
-    try:
-        SavedMarts(spark, warehouse_dir).table("transaction_fact").schema
-    except AnalysisException as error:
-        if raw is None or error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        build_warehouse(raw, warehouse_dir)
+    if read_if_saved(spark, f"{warehouse_dir.rstrip('/')}/marts/transaction_fact") is not None:
+        return
+    if raw is None:
+        raise FileNotFoundError(f"no warehouse in {warehouse_dir}, and no raw tables to build one from")
+    build_warehouse(raw, warehouse_dir)
 
 
 def run_reports(spark: SparkSession, warehouse_dir: str, raw: RawTables | None = None,

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +12,7 @@ from aerostar.operators.membership import MATCH_FLAG, distinct_keys
 from aerostar.plans import facts
 from aerostar.plans.quality import clean
 from aerostar.sources import RAW_SCHEMAS, RawTables
+from aerostar.sources.saved import read_if_saved
 
 # Micro-batches between two merges of a summed fact.
 MERGE_EVERY = 100
@@ -172,12 +172,8 @@ def read_summed(spark: SparkSession, target: str, keys: list[str], before: int |
     """
     parts = spark.read.parquet(target)
     parts = parts if before is None else parts.where(F.col("batch") <= before)
-    try:
-        versions = spark.read.parquet(f"{target.rstrip('/')}_merged")
-    except AnalysisException as error:
-        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-    else:
+    versions = read_if_saved(spark, f"{target.rstrip('/')}_merged")
+    if versions is not None:
         versions = versions if before is None else versions.where(F.col("upto") < before)
         last = versions.agg(F.max("upto")).first()[0]
         if last is not None:

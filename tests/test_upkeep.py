@@ -12,7 +12,7 @@ import pytest
 
 from aerostar import entrypoints as E
 from aerostar.operators import stored_order
-from aerostar.plans import links, members, refresh, repair
+from aerostar.plans import links, members, publish, refresh, repair
 from aerostar.plans.arrivals import late_ticket_arrivals
 from aerostar.plans.journeys import shortest_trips
 from aerostar.plans.marts import SAVED_TABLES, SavedMarts
@@ -160,3 +160,15 @@ def test_cascade_saves_its_tables_and_passes(spark, tiny_dir, scratch):
     kept = {r["table_name"]: (r["rows_in"], r["rows_kept"]) for r in E.clean_cascade(spark, tiny_dir, scratch).collect()}
     assert {name: spark.read.parquet(f"{scratch}/tables/{name}").count() for name in kept} == {name: n for name, (_, n) in kept.items()}
     assert spark.read.parquet(f"{scratch}/passes").where("removed_rows > 0").count() > 0
+
+
+def test_a_refused_load_changes_nothing_for_readers(spark, tiny_dir, scratch):
+    whole = load_raw_tables(spark, tiny_dir)
+    assert publish.published(spark, scratch) is None
+    first = publish.publish_load(whole, scratch, 1)
+    seen = publish.published(spark, scratch)
+    # A delivery without tickets, made up for the test.
+    second = publish.publish_load(whole.replace(tickets=whole.tickets.limit(0)), scratch, 2)
+    assert first.failed == [] and second.failed == ["transaction_fact is empty", "l0_transaction_fact is empty"]
+    assert publish.published(spark, scratch).path == seen.path and publish.table_sizes(seen) == first.rows
+    assert {r["check"] for r in spark.read.parquet(f"{scratch}/failed").collect()} == set(second.failed)
