@@ -1,8 +1,12 @@
 """A passenger holding a third of all tickets is spread across tasks, however many tickets there are."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from aerostar.plans import facts
+from aerostar.plans.marts import Marts
+from aerostar.plans.warehouse import plan_text
 
 # Sizes as on a cluster, scaled down to small rows.
 SMALL_PARTITIONS = {
@@ -63,3 +67,12 @@ def test_no_task_gets_far_more_than_an_even_share_at_either_size(spark):
         assert small < 4 * rows / 160 and large < 4 * more_rows / 160, (small, large)
 
     _with_settings(spark, SMALL_PARTITIONS, body)
+
+
+def test_tables_that_grow_are_never_sent_whole_through_the_driver(spark, tiny_dir):
+    # These small tables would be, if their size decided.
+    marts = Marts.from_dir(spark, tiny_dir)
+    for staged, keys in ((marts.staged_transactions, ("passid", "flightid", "routeid")), (marts.staged_memberships, ("passid",))):
+        plan = plan_text(staged, "simple")
+        for key in keys:
+            assert re.search(rf"ShuffledHashJoin \[{key}#", plan), (key, plan)
