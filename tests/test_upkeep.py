@@ -15,9 +15,9 @@ from aerostar.operators import stored_order
 from aerostar.plans import links, members, publish, refresh, repair
 from aerostar.plans.arrivals import late_ticket_arrivals
 from aerostar.plans.journeys import shortest_trips
-from aerostar.plans.marts import SAVED_TABLES, SavedMarts
+from aerostar.plans.marts import SAVED_TABLES, Marts, SavedMarts
 from aerostar.plans.requests import DEFAULT_REQUESTS, Request, run_report_requests
-from aerostar.plans.warehouse import build_warehouse
+from aerostar.plans.warehouse import build_warehouse, plan_text, report_frames
 from aerostar.sources import load_raw_tables
 from tests.builders import raw, table
 from tests.compare import normalized
@@ -172,3 +172,18 @@ def test_a_refused_load_changes_nothing_for_readers(spark, tiny_dir, scratch):
     assert first.failed == [] and second.failed == ["transaction_fact is empty", "l0_transaction_fact is empty"]
     assert publish.published(spark, scratch).path == seen.path and publish.table_sizes(seen) == first.rows
     assert {r["check"] for r in spark.read.parquet(f"{scratch}/failed").collect()} == set(second.failed)
+
+
+def test_plan_study_runs_each_report_once_and_shares_the_facts(spark, tiny_dir):
+    runs = E.report_plan_timings(spark, tiny_dir).collect()
+    rows = {name: report.count() for name, report in report_frames(Marts.from_dir(spark, tiny_dir)).items()}
+    assert len(runs) == 8 and all(r["rows"] == rows[r["report_name"]] for r in runs)
+    for r in runs:
+        assert "isFinalPlan=true" in r["plan"] and "tickets.parquet" not in r["plan"], r["report_name"]
+        assert r["join_strategy"] == "default" or r["sort_merge_joins"], r["report_name"]
+
+
+def test_a_merge_report_is_not_run_again_for_its_rows(spark, tiny_dir, scratch):
+    report = E.report_profit_cube_merge(spark, tiny_dir, scratch)
+    assert "Join" not in plan_text(report, "simple")
+    assert Counter(report.collect()) == Counter(E.report_profit_cube(spark, tiny_dir).collect())
