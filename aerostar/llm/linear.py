@@ -19,6 +19,8 @@ from aerostar.llm.words import slices
 BITS = 20
 SAMPLE_ROWS = 16_384
 SHARD_ROWS = 8_192
+# Bytes of text whose features are worked out at once. They take about fifty times as much memory.
+SLICE_BYTES = 1_000_000
 
 # Of many texts: feature numbers, values, and the text that each belongs to, in order.
 Features = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]]
@@ -65,7 +67,7 @@ def fit(texts: DataFrame, labels: DataFrame, features: Features, sample: int = S
         rows = []
         for batch in batches:
             labels, done = batch.column("label").to_numpy(zero_copy_only=False), 0
-            for texts in slices(batch.column("text")):
+            for texts in slices(batch.column("text"), SLICE_BYTES):
                 at, x, owner = features(texts)
                 order = np.argsort(owner, kind="stable")
                 at, x, owner = at[order], x[order], owner[order]
@@ -95,7 +97,7 @@ def score(text: Column, features: Features, weights: np.ndarray, spark) -> Colum
     @F.arrow_udf("double")
     def scored(texts: pa.Array) -> pa.Array:
         w, parts = shared.value, []
-        for part in slices(texts):
+        for part in slices(texts, SLICE_BYTES):
             at, x, owner = features(part)
             sums = np.bincount(owner, w[at] * x, len(part)) + w[-1]
             parts.append(1 / (1 + np.exp(-np.clip(sums, -35, 35))))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer as Library
 
-from aerostar.llm import bpe, mixing, quality, sketches, toxicity
+from aerostar.llm import bpe, linear, mixing, quality, sketches, toxicity
 from aerostar.llm.boilerplate import without_boilerplate
 from aerostar.llm.near_duplicates import near_duplicates, signatures, weighted
 from aerostar.llm.personal_data import base_spans, personal_data
@@ -149,6 +149,17 @@ def test_classifiers_on_held_out_texts(spark, kind):
     assert sum(right) >= 0.97 * len(right)
 
 
+def test_features_of_few_texts_are_in_memory_at_once(spark):
+    def features(texts):
+        assert texts.nbytes < 1_100_000
+        return quality.ngrams(texts)
+
+    texts = spark.createDataFrame([(i, "word " * 20_000) for i in range(30)], DOCS).coalesce(1)  # 3 MB in one batch
+    labels = texts.select(F.col("doc_id").alias("id"), (F.col("doc_id") % 2).alias("label"))
+    weights = linear.fit(texts.select(F.col("doc_id").alias("id"), "text"), labels, features)
+    assert texts.select(linear.score(F.col("text"), features, weights, spark).alias("score")).where("score between 0 and 1").count() == 30
+
+
 def test_personal_data_equals_plain_patterns(spark):
     texts = [*ODD_TEXTS, "mail a.b@c.d_e@f.gh, x@y", "ip 1.2.3.4.5 256.1.1.1 0010.0.0.1", "card 4111 1111 1111 1111 and 4111-1111-1111-1112",
              "tel +1 (555) 555-1234. +12", "1 " * 5000, "é 9.9.9.9 " * 3]
