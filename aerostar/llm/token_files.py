@@ -73,22 +73,29 @@ class Words:
         self.ends[[i for token, i in self.library.get_vocab().items() if token.endswith(WORD_END)]] = True
         self.known: dict[str, bytes] = {}
 
+    def _library_ids(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text, without the places of tokens, which cost the library more time than the ids."""
+        return [np.array(found.ids, LITTLE) for found in self.library.encode_batch_fast(texts, add_special_tokens=False)]
+
     def _learn(self, words: set[str]) -> None:
-        """Remember the ids of new words. Those of small letters alone end with the first word end, so they share a call."""
+        """Remember the ids of new words. Those of small letters alone end with the first word end, so they share a text."""
         plain = [w for w in words if w.isalpha() and w.islower()]
-        ids = np.array(self.library.encode(" ".join(plain), add_special_tokens=False).ids, LITTLE)
+        others = list(words.difference(plain))
+        ids, *apart = self._library_ids([" ".join(plain), *others])
         stops = ((np.flatnonzero(self.ends[ids]) + 1) * LITTLE.itemsize).tolist()
         together = ids.tobytes()
         self.known.update((w, together[a:b]) for w, a, b in zip(plain, [0, *stops], stops))
-        for word in words.difference(plain):
-            self.known[word] = np.array(self.library.encode(word, add_special_tokens=False).ids, LITTLE).tobytes()
+        self.known.update((w, found.tobytes()) for w, found in zip(others, apart))
 
     def _ids(self, words: list[str]) -> list[bytes]:
-        # Special tokens keep their case, and so do letters that might join with a mark.
-        words = [w.lower() if w.isascii() and "<" not in w else w for w in words]
         known = self.known
-        self._learn(new := {w for w in words if w not in known})
-        ids = [known[w] for w in words]
+        ids = list(map(known.get, words))
+        missing = [i for i, found in enumerate(ids) if found is None]
+        # Special tokens keep their case, and so do letters that might join with a mark.
+        small = [w.lower() if w.isascii() and "<" not in w else w for w in map(words.__getitem__, missing)]
+        self._learn(new := {w for w in small if w not in known})
+        for i, word in zip(missing, small):
+            ids[i] = known[word]
         full = len(known) > KNOWN_WORDS
         for word in new:
             if full or len(word) > KNOWN_CHARS:
@@ -101,16 +108,16 @@ class Words:
             texts = pc.replace_substring(texts, space, " ")
         split = pc.split_pattern(pc.replace_substring_regex(texts, "([A-Za-z])([.,])", r"\1 \2"), " ")
         words = split.flatten().dictionary_encode()
-        pieces, code = self._ids(words.dictionary.to_pylist()), words.indices.to_numpy()
-        size = np.fromiter(map(len, pieces), np.int32, len(pieces)) // LITTLE.itemsize
-        first, size = (np.cumsum(size) - size).astype(np.int32)[code], size[code]
-        ends = np.cumsum(size, dtype=np.int32)
-        ids = np.frombuffer(b"".join(pieces), LITTLE)[np.repeat(first - ends + size, size) + np.arange(ends[-1], dtype=np.int32)]
-        return ids, np.diff(np.append(0, ends)[split.offsets.to_numpy() - split.offsets[0].as_py()])
+        pieces = self._ids(words.dictionary.to_pylist())
+        ends = np.cumsum(np.fromiter(map(len, pieces), np.int32, len(pieces)) // LITTLE.itemsize, dtype=np.int32)
+        by_word = pa.ListArray.from_arrays(np.append(np.int32(0), ends), pa.array(np.frombuffer(b"".join(pieces), LITTLE)))
+        ids = by_word.take(words.indices)
+        return ids.flatten().to_numpy(), np.diff(ids.offsets.to_numpy()[split.offsets.to_numpy() - split.offsets[0].as_py()])
 
 
 @functools.cache
 def _words(name: str) -> Words:
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
     return Words(SparkFiles.get(name))
 
 

@@ -9,6 +9,7 @@ import tempfile
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -143,6 +144,26 @@ def test_token_files_hold_the_librarys_ids_in_order(spark):
     assert size < 2 * start
 
 
+def test_new_words_share_a_call_of_the_library():
+    words, calls = token_files.Words(VOCABULARY), []
+
+    class Counted:
+        def __init__(self, library):
+            self.library = library
+
+        def __getattr__(self, name):
+            calls.append(name)
+            return getattr(self.library, name)
+
+    library, words.library = words.library, Counted(words.library)
+    texts = ["Tea 4 two, A1 b2 it's", "", "É <|endoftext|> A1 tea", " ".join(f"x{i}" for i in range(300))]
+    for _ in range(2):  # with new words, and with known ones
+        ids, counts = words.encode(pa.array(texts))
+        expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+        assert ids.tolist() == sum(expected, []) and counts.tolist() == list(map(len, expected))
+    assert len(calls) <= 2
+
+
 def test_token_files_of_no_documents(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/tokens"
     token_files.write_token_files(spark.createDataFrame([], "doc_id long, text string"), folder, VOCABULARY, 1)
