warehouse_rebuild_check: compare each rebuilt table in one pass

Symptom: the rebuild check read and shuffled every saved table of both builds twice.
Evidence: each direction of the comparison was a query of its own (a minus b, then b minus a); for the row-level ticket fact of 4.2 million rows each shuffled 349 MB.
Fix: count each distinct row up for one build and down for the other, so that a single aggregate finds surplus rows on either side.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2499 -> 2170 s, shuffle 16.35 -> 11.23 GB, spill 0.00 -> 0.00 GB, read 7.87 -> 5.70 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 15513 -> 11806 s, shuffle 95.23 -> 66.10 GB, spill 52.43 -> 26.65 GB, read 47.56 -> 34.43 GB, longest task 66 -> 60 s, peak JVM execution memory of a task 1141 -> 973 MB; with hot keys, at 1 GB of input CPU 2333 -> 1862 s, shuffle 14.16 -> 9.93 GB, spill 0.00 -> 0.00 GB, read 7.03 -> 5.16 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -147,6 +147,12 @@ def read_report(spark: SparkSession, warehouse_dir: str, name: str) -> DataFrame
     return spark.read.parquet(f"{warehouse_dir.rstrip('/')}/reports/{name}").orderBy("position").drop("position")
 
 
+def same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """Whether both tables hold each row equally often (NULLs equal, order ignored)."""
+    sides = a.withColumn("__side", F.lit(1)).union(b.withColumn("__side", F.lit(-1)))
+    return sides.groupBy(*a.columns).agg(F.sum("__side").alias("__surplus")).where("__surplus <> 0").isEmpty()
+
+
 def rebuild_check(raw: RawTables, first_dir: str, second_dir: str, parallel: int = 4) -> DataFrame:
     """Build the warehouse twice into separate folders and compare each saved
     table as a multiset of rows (NULLs equal, order ignored)."""
@@ -156,12 +162,8 @@ def rebuild_check(raw: RawTables, first_dir: str, second_dir: str, parallel: int
     a, b = SavedMarts(spark, first_dir), SavedMarts(spark, second_dir)
     rows = {r["table_name"]: r["rows"] for r in first.collect()}
 
-    def identical(name: str) -> bool:
-        x, y = a.table(name), b.table(name)
-        return x.exceptAll(y).isEmpty() and y.exceptAll(x).isEmpty()
-
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        same = dict(zip(SAVED_TABLES, pool.map(identical, SAVED_TABLES)))
+        same = dict(zip(SAVED_TABLES, pool.map(lambda name: same_rows(a.table(name), b.table(name)), SAVED_TABLES)))
     out = [(name, rows[name], same[name]) for name in SAVED_TABLES]
     return spark.createDataFrame(out, "table_name string, rows bigint, identical boolean")
 

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 from aerostar import entrypoints as E
 from aerostar.plans import facts
 from aerostar.plans.marts import SAVED_TABLES, Marts, SavedMarts
-from aerostar.plans.warehouse import build_warehouse, plan_text, read_report, rebuild_check, report_frames, run_reports
+from aerostar.plans.warehouse import build_warehouse, plan_text, read_report, rebuild_check, report_frames, run_reports, same_rows
 from aerostar.sources import load_raw_tables
 from aerostar.streaming import jobs
 from aerostar.streaming.jobs import (StreamPaths, read_rows, read_stream, read_summed, stream_l0_transaction_fact,
@@ -51,6 +51,19 @@ def test_rebuild_is_identical(spark, tiny_dir, scratch):
     assert all(r["identical"] for r in result)
 
 
+def test_same_rows_counts_repeats_and_nulls_on_both_sides(spark):
+    def table(*rows):
+        return spark.createDataFrame(rows, "id int, name string")
+
+    whole = table((1, None), (1, None), (None, "a"))
+    assert same_rows(whole, table((None, "a"), (1, None), (1, None)))
+    for other in (table((1, None), (None, "a")), table((1, None), (None, "a"), (None, "a")), table()):
+        assert not same_rows(whole, other) and not same_rows(other, whole)
+    assert same_rows(table(), table())
+    compared = whole.join(table((1, None)), "id", "left_semi")
+    assert same_rows(compared, compared)
+
+
 def test_build_refuses_a_target_holding_raw_tables(spark, tiny_dir, scratch):
     # The raw tables are copied into the scratch folder, which is then given as the target.
     source = os.path.join(scratch, "source")
