@@ -171,7 +171,11 @@ def test_a_refused_load_changes_nothing_for_readers(spark, tiny_dir, scratch):
     second = publish.publish_load(whole.replace(tickets=whole.tickets.limit(0)), scratch, 2)
     assert first.failed == [] and second.failed == ["transaction_fact is empty", "l0_transaction_fact is empty"]
     assert publish.published(spark, scratch).path == seen.path and publish.table_sizes(seen) == first.rows
-    assert {r["check"] for r in spark.read.parquet(f"{scratch}/failed").collect()} == set(second.failed)
+    failed = spark.read.parquet(f"{scratch}/failed").collect()
+    assert {r["check"] for r in failed} == set(second.failed)
+    # Rows are counted while they are written, those of empty tables too.
+    assert publish.table_sizes(SavedMarts(spark, failed[0]["folder"])) == second.rows
+    assert publish.table_sizes(seen, ["transaction_fact"]) == {"transaction_fact": first.rows["transaction_fact"]}
 
 
 def test_plan_study_runs_each_report_once_and_shares_the_facts(spark, tiny_dir):
